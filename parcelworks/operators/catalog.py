@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions.codes import (brand_code, brand_or_house, classification_code,
                                          generated_sku)
-from parcelworks.functions.text import (base10_integer, blank_as_null, is_blank,
+from parcelworks.session import ensure_lineage_dir
+from parcelworks.functions.text import (base10_integer, is_blank,
                                         parse_available_from, plain_decimal)
 
 # Catalog field ids: the name field marks an entry as a product.
@@ -177,6 +178,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> Dat
     placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
+    ensure_lineage_dir(df.sparkSession)
     placed = placed.checkpoint(eager=True)
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -254,7 +256,3 @@ def sku_collisions(rows: DataFrame) -> DataFrame:
 def with_generated_sku(items: DataFrame) -> DataFrame:
     return items.withColumn("generated_sku", generated_sku(
         F.col("description"), F.col("brand_name"), F.col("category_name")))
-
-
-def blank_or(c: Column, other: Column) -> Column:
-    return F.coalesce(blank_as_null(c), other)

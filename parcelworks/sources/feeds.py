@@ -46,8 +46,9 @@ def feed_rows(feed: DataFrame) -> DataFrame:
     return data.join(headers, on="file_name", how="left")
 
 
-def first_field_blank(fields: Column = F.col("fields")) -> Column:
-    return is_blank(F.get(fields, 0))
+def first_field_blank(fields: Column | None = None) -> Column:
+    """True when the row's first field is empty or '0' (or the row has none)."""
+    return is_blank(F.get(F.col("fields") if fields is None else fields, 0))
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:

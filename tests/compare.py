@@ -31,12 +31,12 @@ def _norm(v):
         return f"{v:.6f}"
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return str(v)
 
 
