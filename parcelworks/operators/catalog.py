@@ -196,8 +196,8 @@ def _running():
 
 
 def catalog_sort_order() -> list[Column]:
-    """Name lower-cased, then product id, then source option id (NULL first)."""
-    return [F.lower(F.col("name")).asc(), F.col("product_id").asc(),
+    """Name lower-cased, then product id, then source option id (NULLs first)."""
+    return [F.lower(F.col("name")).asc_nulls_first(), F.col("product_id").asc(),
             F.col("source_option_id").asc_nulls_first()]
 
 

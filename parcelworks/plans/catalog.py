@@ -159,7 +159,7 @@ def numbered_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NUMBERED_CATALOG_SQL = "WITH " + _SQL_ITEMS + """
 SELECT product_id, source_option_id,
-  row_number() OVER (ORDER BY lower(name), product_id, source_option_id NULLS FIRST) AS row_no
+  row_number() OVER (ORDER BY lower(name) NULLS FIRST, product_id, source_option_id NULLS FIRST) AS row_no
 FROM sellable"""
 
 
@@ -212,7 +212,7 @@ def export_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_CATALOG_SQL = "WITH " + _SQL_ITEMS + """,
 named AS (SELECT s.*, b.brand_name, c.category_name,
             CASE WHEN coalesce(b.brand_name, '') IN ('', '0') THEN 'House' ELSE b.brand_name END AS brand_x,
-            row_number() OVER (ORDER BY lower(name), product_id, source_option_id NULLS FIRST) AS row_no,
+            row_number() OVER (ORDER BY lower(name) NULLS FIRST, product_id, source_option_id NULLS FIRST) AS row_no,
             """ + _SQL_DEC.format(c="price", p=18, s=2) + """ AS price_v,
             """ + _SQL_DEC.format(c="customs_price", p=18, s=2) + """ AS cost_v
           FROM sellable s LEFT JOIN brands b USING (brand_id) LEFT JOIN categories c USING (category_id)),

@@ -131,8 +131,8 @@ _SQL_TOTALS = """
 dl AS (SELECT DISTINCT * FROM order_lines),
 firsts AS (
   SELECT order_id,
-    arg_min(amount, line_no) FILTER (WHERE product_id = 'shipping') AS ship,
-    arg_min(amount, line_no) FILTER (WHERE product_id = 'discount') AS disc,
+    arg_min_null(amount, line_no) FILTER (WHERE product_id = 'shipping') AS ship,
+    arg_min_null(amount, line_no) FILTER (WHERE product_id = 'discount') AS disc,
     sum(coalesce(amount, 0)) FILTER (WHERE product_id NOT IN ('shipping','discount')) AS cart,
     count(*) FILTER (WHERE product_id NOT IN ('shipping','discount')) AS line_count
   FROM dl GROUP BY order_id),

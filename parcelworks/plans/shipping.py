@@ -67,7 +67,7 @@ _SQL_PER_TIER = _SQL_MATCH + """,
 pt AS (SELECT * FROM (SELECT m.*, lower(tier) AS tier_key,
                         row_number() OVER (PARTITION BY shipment_id, lower(tier)
                                            ORDER BY max_weight, price, rate_id) AS rn FROM m) WHERE rn = 1),
-cheap AS (SELECT shipment_id, arg_min(delivery, (price, tier_key)) AS delivery FROM pt GROUP BY 1),
+cheap AS (SELECT shipment_id, arg_min_null(delivery, (price, tier_key)) AS delivery FROM pt GROUP BY 1),
 freeq AS (SELECT DISTINCT z.shipment_id FROM zoned z WHERE z.free_shipping
           AND z.shipment_id IN (SELECT shipment_id FROM pt)),
 opts AS (

@@ -53,9 +53,9 @@ s0 AS (SELECT line_no, coalesce({_sql_field('product_attribute_id')} <> '', fals
 s1 AS (SELECT line_no, CASE WHEN is_variant THEN 'variant' ELSE 'product' END AS target,
               {_SQL_TRIM.format(c='CASE WHEN is_variant THEN a ELSE p END')} AS key,
               {_SQL_TRIM.format(c='s')} AS sku FROM s0),
-upd AS (SELECT target, key, arg_max(sku, line_no) AS new_sku FROM s1
+upd AS (SELECT target, key, arg_max_null(sku, line_no) AS new_sku FROM s1
         WHERE key IS NOT NULL AND key <> '' GROUP BY target, key),
-cur_v AS (SELECT option_id AS key, arg_max(sku, row_id) AS old_sku FROM variants GROUP BY option_id),
+cur_v AS (SELECT option_id AS key, arg_max_null(sku, row_id) AS old_sku FROM variants GROUP BY option_id),
 cur_p AS (SELECT CAST(entry_id AS VARCHAR) AS key, max(value) AS old_sku FROM field_values
           WHERE field_id = 1849 GROUP BY entry_id),
 plan AS (
