@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.text import is_blank
 from parcelworks.operators import catalog as cat
+from parcelworks.operators import enrichment as enrich
 from parcelworks.operators import orders as ops
 from parcelworks.sources.tables import Tables
 
@@ -165,45 +165,12 @@ def nested_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchandise lines with title, SKU, barcode, attributes and shippability.
-
-    Lines with a blank option id (NULL, '' or '0') are the bulk of the
-    traffic and share a handful of keys, so they are looked up separately
-    against a broadcast of at most two variant rows ('' and '0'); the other
-    lines take the regular join, which adaptive execution sizes.
-    """
+    """Merchandise lines with title, SKU, barcode, attributes and shippability."""
     t = Tables(spark, data_dir)
     lines = ops.distinct_lines(t.order_lines).filter(ops.line_kind() == F.lit(ops.MERCHANDISE))
-    products = cat.assemble_products(t.field_values).select(
-        F.col("product_id").cast("string").alias("product_id"),
-        F.col("name").alias("title"), F.col("sku").alias("product_sku"), "isbn",
-        "is_digital", "is_pre_order")
-    latest = cat.latest_per_key(t.variants, ["option_id"], "row_id").select(
-        "option_id", F.col("sku").alias("v_sku"), F.col("ean").alias("v_ean"),
-        F.col("attr1").alias("v_attr1"), F.col("attr2").alias("v_attr2"),
-        F.lit(True).alias("v_found"))
-    plain = lines.filter(~is_blank(F.col("option_id")))
-    blank_lines = lines.filter(is_blank(F.col("option_id")))
-    blank_variants = latest.filter(F.col("option_id").isin("", "0"))
-    with_variant = (plain.join(latest, on="option_id", how="left")
-                    .unionByName(blank_lines.join(F.broadcast(blank_variants), on="option_id", how="left")))
-    enriched = with_variant.join(products, on="product_id", how="left")
-    no_option = is_blank(F.col("option_id"))
-
-    def yes(c: str):
-        return F.coalesce(F.col(c) == F.lit("yes"), F.lit(False))
-
-    barcode = (F.when(~no_option & ~is_blank(F.col("v_ean")), F.col("v_ean"))
-               .when(~is_blank(F.col("isbn")), F.col("isbn")).otherwise(F.lit("")))
-    attr1 = F.when(F.col("v_found"), F.col("v_attr1")).otherwise(F.lit(""))
-    attr2 = F.when(F.col("v_found"), F.col("v_attr2")).otherwise(F.lit(""))
-    return enriched.select(
-        "order_id", "line_no", "title",
-        (~(yes("is_digital") | yes("is_pre_order"))).alias("is_shippable"),
-        F.when(no_option, F.col("product_sku")).otherwise(F.col("v_sku")).alias("sku"),
-        barcode.alias("barcode"),
-        attr1.alias("attr1"), attr2.alias("attr2"),
-        ops.attribute_summary(attr1, attr2).alias("attribute_summary"))
+    return enrich.enrich_lines(lines, t.field_values, t.variants).select(
+        "order_id", "line_no", "title", "is_shippable", "sku", "barcode", "attr1", "attr2",
+        "attribute_summary")
 
 
 _SQL_PRODUCT_FIELDS = """
