@@ -23,8 +23,12 @@ def report_name(run_date: dt.date) -> str:
     return f"stock_level_report_{run_date:%Y-%m-%d}.log"
 
 
-def write_stock_report(blocks: DataFrame, report_dir: str, run_date: dt.date) -> str | None:
-    """Write the report for ``blocks`` (``sku``, ``block``); return its path or None."""
+def write_stock_report(blocks: DataFrame, report_dir: str, run_date: dt.date,
+                       mode: str = "errorifexists") -> str | None:
+    """Write the report for ``blocks`` (``sku``, ``block``); return its path or None.
+
+    ``mode`` 'overwrite' lets a replayed stream batch rewrite its own report.
+    """
     n = blocks.count()
     if n == 0:
         return None
@@ -34,5 +38,5 @@ def write_stock_report(blocks: DataFrame, report_dir: str, run_date: dt.date) ->
     body = blocks.select(F.lit(1).alias("_part"), "sku", F.col("block").alias("value"))
     path = os.path.join(report_dir, report_name(run_date))
     (header.unionByName(body).orderBy("_part", "sku").select("value")
-     .write.mode("errorifexists").text(path))
+     .write.mode(mode).text(path))
     return path
