@@ -98,3 +98,14 @@ def order_batch_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Every exported order comes back from the written files exactly once.
 ORDER_BATCH_ROUNDTRIP_SQL = "SELECT order_id, 1 AS copies FROM (" + EXPORT_ORDERS_SQL + ")"
+
+
+def mark_sent_job(spark: SparkSession, lines: DataFrame, batches_path: str, listing: DataFrame,
+                  out_dir: str) -> str:
+    """Flag sent every line of the orders inside batches that reached the remote folder.
+
+    Order ids are read back from the batch files under ``batches_path``; the
+    next ``order_lines`` snapshot is written under ``out_dir``.
+    """
+    sent = bat.delivered_orders(read_order_batches(spark, batches_path), listing)
+    return write_snapshot(ops.mark_lines(ops.distinct_lines(lines), sent, "is_sent"), out_dir, "order_lines")

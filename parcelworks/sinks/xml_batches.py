@@ -28,3 +28,14 @@ def write_order_batch(documents: DataFrame, outbox_dir: str, run_ts: dt.datetime
     (documents.drop("order_id").write.format("xml").option("rootTag", ROOT_TAG)
      .option("rowTag", ROW_TAG).mode("errorifexists").save(path))
     return path
+
+
+def write_order_batches(documents: DataFrame, outbox_dir: str) -> str:
+    """Write many batches at once: rows carry a ``batch`` name column.
+
+    Each batch becomes its own folder ``batch=<name>`` under ``outbox_dir``,
+    all written by one parallel job.
+    """
+    (documents.drop("order_id").write.partitionBy("batch").format("xml").option("rootTag", ROOT_TAG)
+     .option("rowTag", ROW_TAG).mode("errorifexists").save(outbox_dir))
+    return outbox_dir
