@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.operators import enrichment as enrich
+from parcelworks.operators import orders as ops
 from parcelworks.operators.orders import attribute_summary
 
 EXPORT = "export"
@@ -149,3 +151,29 @@ def document_text(documents: DataFrame) -> DataFrame:
     """``(order_id, document)``: each ``web_order`` element as XML text."""
     parts = [c for c in documents.columns if c != "order_id"]
     return documents.select("order_id", F.to_xml(F.struct(*parts), {"rowTag": "web_order"}).alias("document"))
+
+
+def build_documents(cohort: DataFrame, lines: DataFrame, headers: DataFrame, countries: DataFrame,
+                    values: DataFrame, variants: DataFrame, layout: str = EXPORT) -> DataFrame:
+    """``web_order`` rows for the orders of ``cohort`` (one ``order_id`` column).
+
+    Header, contact names, country names and totals come from the tables;
+    products are the orders' merchandise lines, enriched, in line order.
+    """
+    chosen = headers.join(cohort.select("order_id"), on="order_id", how="left_semi")
+    order_lines = ops.cohort_lines(cohort, lines)
+    totals = order_lines.groupBy("order_id").agg(*ops.order_total_columns()).select(
+        "order_id", "order_total")
+    names = countries.select("country_code", "country_name")
+    b = names.select(F.col("country_code").alias("_bc"), F.col("country_name").alias("billing_country_name"))
+    d = names.select(F.col("country_code").alias("_dc"), F.col("country_name").alias("delivery_country_name"))
+    orders = (chosen
+              .withColumn("billing_name", ops.full_name(F.col("billing")))
+              .withColumn("delivery_name", F.when(F.col("delivery").isNotNull(),
+                                                  ops.full_name(F.col("delivery"))))
+              .withColumn("_bc", F.col("billing.country")).withColumn("_dc", F.col("delivery.country"))
+              .join(F.broadcast(b), on="_bc", how="left").join(F.broadcast(d), on="_dc", how="left")
+              .join(totals, on="order_id", how="left"))
+    merch = order_lines.filter(ops.line_kind() == F.lit(ops.MERCHANDISE))
+    products = product_lists(enrich.enrich_lines(merch, values, variants), layout)
+    return order_documents(orders, products, layout)

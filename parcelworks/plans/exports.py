@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from parcelworks.operators import batches as bat
 from parcelworks.operators import documents as docs
-from parcelworks.operators import enrichment as enrich
 from parcelworks.operators import orders as ops
 from parcelworks.plans.orders import EXPORT_ORDERS_SQL, export_order_totals
 from parcelworks.session import new_run_dir
@@ -26,22 +25,8 @@ from parcelworks.sources.xml_batches import read_order_batches
 
 def document_rows(t: Tables, cohort: DataFrame, layout: str = docs.EXPORT) -> DataFrame:
     """``web_order`` rows for the orders of ``cohort`` (one ``order_id`` column)."""
-    headers = t.order_headers.join(cohort.select("order_id"), on="order_id", how="left_semi")
-    lines = ops.cohort_lines(cohort, t.order_lines)
-    totals = lines.groupBy("order_id").agg(*ops.order_total_columns()).select("order_id", "order_total")
-    names = t.countries.select("country_code", "country_name")
-    b = names.select(F.col("country_code").alias("_bc"), F.col("country_name").alias("billing_country_name"))
-    d = names.select(F.col("country_code").alias("_dc"), F.col("country_name").alias("delivery_country_name"))
-    orders = (headers
-              .withColumn("billing_name", ops.full_name(F.col("billing")))
-              .withColumn("delivery_name", F.when(F.col("delivery").isNotNull(),
-                                                  ops.full_name(F.col("delivery"))))
-              .withColumn("_bc", F.col("billing.country")).withColumn("_dc", F.col("delivery.country"))
-              .join(F.broadcast(b), on="_bc", how="left").join(F.broadcast(d), on="_dc", how="left")
-              .join(totals, on="order_id", how="left"))
-    merch = lines.filter(ops.line_kind() == F.lit(ops.MERCHANDISE))
-    products = docs.product_lists(enrich.enrich_lines(merch, t.field_values, t.variants), layout)
-    return docs.order_documents(orders, products, layout)
+    return docs.build_documents(cohort, t.order_lines, t.order_headers, t.countries, t.field_values,
+                                t.variants, layout)
 
 
 def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:

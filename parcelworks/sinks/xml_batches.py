@@ -22,11 +22,16 @@ def batch_name(run_ts: dt.datetime) -> str:
     return f"{BATCH_PREFIX}{run_ts:%Y-%m-%d-%H-%M-%S}"
 
 
-def write_order_batch(documents: DataFrame, outbox_dir: str, run_ts: dt.datetime) -> str:
-    """Write ``web_order`` rows (from ``documents.order_documents``) as one batch."""
-    path = os.path.join(outbox_dir, batch_name(run_ts))
+def write_order_batch(documents: DataFrame, outbox_dir: str, run_ts: dt.datetime,
+                      name: str | None = None, mode: str = "errorifexists") -> str:
+    """Write ``web_order`` rows (from ``documents.order_documents``) as one batch.
+
+    The batch is named from ``run_ts`` unless ``name`` is given; ``mode``
+    'overwrite' lets a replayed stream batch rewrite its own batch folder.
+    """
+    path = os.path.join(outbox_dir, name or batch_name(run_ts))
     (documents.drop("order_id").write.format("xml").option("rootTag", ROOT_TAG)
-     .option("rowTag", ROW_TAG).mode("errorifexists").save(path))
+     .option("rowTag", ROW_TAG).mode(mode).save(path))
     return path
 
 
