@@ -35,10 +35,20 @@ EXPORT_BATCH_LIMIT = 10
 
 FLAG_COLUMNS = ("is_approved", "is_exported", "is_sent", "is_dispatched")
 
+# Columns the order totals read.
+TOTAL_COLUMNS = ["product_id", "amount"]
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per order line: repeated copies of ``(order_id, line_no)`` collapse."""
-    return lines.dropDuplicates(["order_id", "line_no"])
+
+def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per order line: repeated copies of ``(order_id, line_no)`` collapse.
+
+    Rows sharing ``(order_id, line_no)`` are exact copies, so a plain hash
+    ``distinct`` over the key and the ``columns`` a caller needs (all when
+    None) removes them, shuffling only those columns.
+    """
+    if columns is not None:
+        lines = lines.select("order_id", "line_no", *[c for c in columns if c not in ("order_id", "line_no")])
+    return lines.distinct()
 
 
 def eligible_lines(lines: DataFrame, cutover: dt.datetime = CUTOVER,
@@ -138,12 +148,13 @@ def order_total_columns() -> list[Column]:
 
 def order_totals(lines: DataFrame) -> DataFrame:
     """One row per order: merchandise total, first shipping, negated first discount, total."""
-    return distinct_lines(lines).groupBy("order_id").agg(*order_total_columns())
+    return distinct_lines(lines, TOTAL_COLUMNS).groupBy("order_id").agg(*order_total_columns())
 
 
 def nest_line_items(lines: DataFrame) -> DataFrame:
     """Merchandise lines of each order as one array ordered by ``line_no``."""
-    merch = distinct_lines(lines).filter(line_kind() == F.lit(MERCHANDISE))
+    merch = distinct_lines(lines, ["product_id", "option_id", "quantity", "amount"]).filter(
+        line_kind() == F.lit(MERCHANDISE))
     item = F.struct("line_no", "product_id", "option_id", "quantity", "amount")
     return merch.groupBy("order_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
 

@@ -112,7 +112,7 @@ WHERE l.order_id IN (SELECT order_id FROM selected)"""
 
 
 def line_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = ops.distinct_lines(_lines(spark, data_dir))
+    lines = ops.distinct_lines(_lines(spark, data_dir), ["product_id"])
     return lines.select("order_id", "line_no", ops.line_kind().alias("kind"))
 
 
@@ -149,7 +149,7 @@ SELECT order_id, cart_total, shipping, discount, order_total FROM totals"""
 
 
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = ops.distinct_lines(_lines(spark, data_dir))
+    lines = ops.distinct_lines(_lines(spark, data_dir), ["quantity", "amount"])
     return lines.select("order_id", "line_no", ops.unit_price().alias("unit_price"))
 
 
@@ -209,8 +209,8 @@ FROM k"""
 def export_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export cohort with header date, email, merchandise count and totals."""
     t = Tables(spark, data_dir)
-    cohort_lines = ops.cohort_lines(export_cohort(spark, data_dir), t.order_lines)
-    totals = cohort_lines.groupBy("order_id").agg(
+    chosen = t.order_lines.join(export_cohort(spark, data_dir), on="order_id", how="left_semi")
+    totals = ops.distinct_lines(chosen, ops.TOTAL_COLUMNS).groupBy("order_id").agg(
         F.count(F.when(ops.line_kind() == F.lit(ops.MERCHANDISE), F.lit(1))).alias("line_count"),
         *ops.order_total_columns())
     headers = t.order_headers.select("order_id", F.col("date_added").alias("order_date"), "email")
@@ -271,7 +271,7 @@ LEFT JOIN countries d ON d.country_code = h.delivery.country"""
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with lines but no header, or a header but no lines."""
     t = Tables(spark, data_dir)
-    per_order = ops.distinct_lines(t.order_lines).groupBy("order_id").agg(
+    per_order = ops.distinct_lines(t.order_lines, []).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"))
     headers = t.order_headers.select("order_id", F.lit(True).alias("_has_header"))
     joined = per_order.join(headers, on="order_id", how="full_outer")
@@ -291,7 +291,7 @@ SELECT order_id, 'header_only', 0 FROM order_headers WHERE order_id NOT IN (SELE
 
 def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines disagree on flags or whose flags skip a lifecycle step."""
-    lines = ops.distinct_lines(_lines(spark, data_dir))
+    lines = ops.distinct_lines(_lines(spark, data_dir), list(ops.FLAG_COLUMNS))
     mixed = F.lit(False)
     for c in ops.FLAG_COLUMNS:
         mixed = mixed | (F.max(c) != F.min(c))
@@ -315,7 +315,7 @@ WHERE mixed_flags OR out_of_sequence"""
 
 def order_lifecycle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and lines per combination of the four order-level flags."""
-    lines = ops.distinct_lines(_lines(spark, data_dir))
+    lines = ops.distinct_lines(_lines(spark, data_dir), list(ops.FLAG_COLUMNS))
     per_order = lines.groupBy("order_id").agg(
         F.max("is_approved").alias("approved"), F.max("is_exported").alias("exported"),
         F.max("is_sent").alias("sent"), F.max("is_dispatched").alias("dispatched"),
