@@ -15,6 +15,8 @@ from parcelworks.functions.codes import (brand_code, brand_or_house, classificat
 from parcelworks.functions.text import (is_base10_integer, is_blank, is_plain_decimal,
                                         parse_available_from)
 from parcelworks.operators import catalog as cat
+from parcelworks.session import new_run_dir
+from parcelworks.sinks.catalog import CSV, write_catalog
 from parcelworks.sources.tables import Tables
 
 
@@ -201,14 +203,30 @@ def generated_skus(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "source_option_id", "generated_sku", "collides")
 
 
-def export_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_catalog_rows(spark: SparkSession, data_dir: str, as_of: dt.datetime = cat.AS_OF) -> DataFrame:
     """The 26-column warehouse catalog, numbered in name order."""
-    items = _items_with_names(spark, data_dir)
+    t = Tables(spark, data_dir)
+    items = cat.resolve_relations(_catalog_items(spark, data_dir, as_of), t.field_values)
     items = items.select("*", *cat.catalog_price_columns())
     numbered = cat.number_rows(items, cat.catalog_sort_order())
     return cat.catalog_rows(numbered)
 
 
+def export_catalog_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime = cat.AS_OF,
+                       fmt: str = CSV) -> tuple[DataFrame, str]:
+    """Build the catalog and write it under ``out_dir/catalog`` in counter order.
+
+    Returns the catalog rows (numbered once, from a checkpoint) and the path.
+    """
+    rows = export_catalog_rows(spark, data_dir, as_of)
+    return rows, write_catalog(rows, f"{out_dir}/catalog", fmt)
+
+
+def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _ = export_catalog_job(spark, data_dir, new_run_dir(spark, "export_catalog"))
+    return rows
+
+
 EXPORT_CATALOG_SQL = "WITH " + _SQL_ITEMS + """,
 named AS (SELECT s.*, b.brand_name, c.category_name,
             CASE WHEN coalesce(b.brand_name, '') IN ('', '0') THEN 'House' ELSE b.brand_name END AS brand_x,
