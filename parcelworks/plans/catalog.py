@@ -203,6 +203,24 @@ def generated_skus(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "source_option_id", "generated_sku", "collides")
 
 
+_SQL_PARTS = "string_split(description, ' - ')"
+
+GENERATED_SKUS_SQL = "WITH " + _SQL_ITEMS + """,
+named AS (SELECT s.*, b.brand_name, c.category_name
+          FROM sellable s LEFT JOIN brands b USING (brand_id) LEFT JOIN categories c USING (category_id)),
+g AS (SELECT product_id, source_option_id, upper(CASE WHEN category_name = 'Magazine'
+        THEN 'MON-' || replace(description, ' ', '-')
+        ELSE (CASE WHEN coalesce(brand_name, '') IN ('', '0') THEN '' ELSE substring(brand_name, 1, 3) || '-' END)
+          || array_to_string(list_transform(string_split(replace(replace(""" + _SQL_PARTS + """[1], '& ', ''), '.', ''),
+                                                         ' '), lambda w: substring(w, 1, 3)), '')
+          || CASE WHEN len(""" + _SQL_PARTS + """) > 1 THEN '-' || replace(""" + _SQL_PARTS + """[2], ' ', '') ELSE '' END
+          || CASE WHEN len(""" + _SQL_PARTS + """) > 2 THEN '-' || replace(""" + _SQL_PARTS + """[3], ' ', '') ELSE '' END
+        END) AS generated_sku FROM named)
+SELECT product_id, source_option_id, generated_sku,
+  CASE WHEN generated_sku IS NULL THEN false ELSE count(*) OVER (PARTITION BY generated_sku) > 1 END AS collides
+FROM g"""
+
+
 def export_catalog_rows(spark: SparkSession, data_dir: str, as_of: dt.datetime = cat.AS_OF) -> DataFrame:
     """The 26-column warehouse catalog, numbered in name order."""
     t = Tables(spark, data_dir)
@@ -282,6 +300,25 @@ def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("product_id", gaps.alias("gaps")).filter(F.size("gaps") > 0)
 
 
+CATALOG_GAPS_SQL = "WITH " + _SQL_PRODUCTS + """,
+checked AS (
+  SELECT product_id, list_filter([
+    CASE WHEN coalesce(sku, '') IN ('', '0') THEN 'sku' END,
+    CASE WHEN NOT coalesce(regexp_matches(price, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'), false) THEN 'price' END,
+    CASE WHEN NOT coalesce(regexp_matches(stock, '^[+-]?[0-9]+$'), false) THEN 'stock' END,
+    CASE WHEN NOT coalesce(regexp_matches(available_from,
+                             '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'), false)
+              OR try_strptime(available_from, '%Y-%m-%d %H:%M:%S') IS NULL THEN 'available_from' END,
+    CASE WHEN coalesce(is_digital, '') NOT IN ('yes', 'no') THEN 'is_digital' END,
+    CASE WHEN coalesce(is_pre_order, '') NOT IN ('yes', 'no') THEN 'is_pre_order' END,
+    CASE WHEN coalesce(is_vat_free, '') NOT IN ('yes', 'no') THEN 'is_vat_free' END,
+    CASE WHEN brand_id IS NULL OR brand_id NOT IN (SELECT brand_id FROM brands) THEN 'brand' END,
+    CASE WHEN category_id IS NULL OR category_id NOT IN (SELECT category_id FROM categories) THEN 'category' END
+  ], lambda x: x IS NOT NULL) AS gaps
+  FROM products)
+SELECT * FROM checked WHERE len(gaps) > 0"""
+
+
 def latest_variant_per_option(spark: SparkSession, data_dir: str) -> DataFrame:
     v = Tables(spark, data_dir).variants
     return cat.latest_per_key(v, ["option_id"], "row_id").select(

@@ -164,6 +164,14 @@ def nested_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.nest_line_items(_lines(spark, data_dir))
 
 
+NESTED_LINE_ITEMS_SQL = """
+SELECT order_id,
+  list({'line_no': line_no, 'product_id': product_id, 'option_id': option_id, 'quantity': quantity,
+        'amount': amount} ORDER BY line_no) AS items
+FROM (SELECT DISTINCT * FROM order_lines) WHERE product_id NOT IN ('shipping', 'discount')
+GROUP BY order_id"""
+
+
 def enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchandise lines with title, SKU, barcode, attributes and shippability."""
     t = Tables(spark, data_dir)

@@ -36,6 +36,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+MIB = 1024 * 1024
+
+
+def scale_settings(input_bytes: int, target_partition_mib: int = 256) -> dict[str, str]:
+    """Shuffle and scan sizing for a run over ``input_bytes`` of Parquet.
+
+    Scans split files into ``target_partition_mib`` pieces; shuffles start
+    with enough partitions for that size per partition (adaptive execution
+    then coalesces small ones), so no task has to hold more than a few
+    hundred MiB and spills stay rare.  Skewed join partitions above twice the
+    target are split.
+    """
+    target = target_partition_mib * MIB
+    initial = max(200, -(-input_bytes // target))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate results.
 
