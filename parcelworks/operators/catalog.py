@@ -52,17 +52,48 @@ STOCK = "STOCK"
 NON_STOCK = "NON-STOCK"
 
 
-def assemble_products(values: DataFrame) -> DataFrame:
-    """One wide row per entry that has a name row; each field its greatest value."""
-    fields = {**PRODUCT_TEXT_FIELDS, **PRODUCT_LINK_FIELDS}
-    rows = values.filter(F.col("field_id").isin(*set(fields.values())))
-    aggs = [F.max(F.col("field_id") == F.lit(NAME_FIELD)).alias("_is_product")]
-    for name, fid in PRODUCT_TEXT_FIELDS.items():
+def assemble_entities(values: DataFrame, text_fields: dict[str, int], link_fields: dict[str, int],
+                      anchor: int, id_name: str = "entry_id") -> DataFrame:
+    """Wide entities from per-field rows: one row per entry having an ``anchor`` row.
+
+    Each text column is the greatest ``value`` of its field id, each link
+    column the greatest ``relation_id``; NULL without a row.  One grouping on
+    the entry id (map-side combined) replaces a join per field.
+    """
+    ids = {anchor, *text_fields.values(), *link_fields.values()}
+    rows = values.filter(F.col("field_id").isin(*sorted(ids)))
+    aggs = [F.max(F.col("field_id") == F.lit(anchor)).alias("_anchored")]
+    for name, fid in text_fields.items():
         aggs.append(F.max(F.when(F.col("field_id") == F.lit(fid), F.col("value"))).alias(name))
-    for name, fid in PRODUCT_LINK_FIELDS.items():
+    for name, fid in link_fields.items():
         aggs.append(F.max(F.when(F.col("field_id") == F.lit(fid), F.col("relation_id"))).alias(name))
-    wide = rows.groupBy(F.col("entry_id").alias("product_id")).agg(*aggs)
-    return wide.filter(F.col("_is_product")).select(*PRODUCT_COLUMNS)
+    wide = rows.groupBy(F.col("entry_id").alias(id_name)).agg(*aggs)
+    return wide.filter(F.col("_anchored")).drop("_anchored")
+
+
+def section_fields(registry: DataFrame, section: str) -> dict[str, int]:
+    """Field name to field id for one registry section.
+
+    The registry is a fixed reference table of a few dozen rows, so it is
+    read to the driver to name the assembled columns.
+    """
+    rows = registry.filter(F.col("section") == F.lit(section)).select("field", "field_id").collect()
+    return {r.field: r.field_id for r in rows}
+
+
+def assemble_section(values: DataFrame, registry: DataFrame, section: str, anchor_field: str,
+                     link_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Entities of one registry section, columns named by the registry's field names."""
+    fields = section_fields(registry, section)
+    links = {name: fid for name, fid in fields.items() if name in link_fields}
+    texts = {name: fid for name, fid in fields.items() if name not in link_fields}
+    return assemble_entities(values, texts, links, fields[anchor_field])
+
+
+def assemble_products(values: DataFrame) -> DataFrame:
+    """One wide row per entry that has a name row; each field its greatest value."""
+    return assemble_entities(values, PRODUCT_TEXT_FIELDS, PRODUCT_LINK_FIELDS, NAME_FIELD,
+                             "product_id").select(*PRODUCT_COLUMNS)
 
 
 def entity_names(values: DataFrame, field_id: int, id_name: str, value_name: str) -> DataFrame:

@@ -211,3 +211,17 @@ def test_plans_have_no_python_udf_or_nested_loop(spark, operator):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_assemble_section_from_registry(spark):
+    registry = spark.createDataFrame(
+        [(1, "things", "thing-name"), (2, "things", "colour"), (3, "things", "maker"), (9, "other", "x")],
+        SCHEMAS["field_registry"])
+    values = spark.createDataFrame(
+        [(10, 1, "Kettle", None), (10, 2, "red", None), (10, 2, "blue", None), (10, 3, None, 77),
+         (11, 2, "green", None), (12, 1, None, None)],
+        SCHEMAS["field_values"])
+    got = {r.entry_id: r.asDict() for r in
+           cat.assemble_section(values, registry, "things", "thing-name", ("maker",)).collect()}
+    assert got == {10: {"entry_id": 10, "thing-name": "Kettle", "colour": "red", "maker": 77},
+                   12: {"entry_id": 12, "thing-name": None, "colour": None, "maker": None}}
