@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution to coalesce small shuffles,
 # split skewed join partitions and turn joins with a small build side into
-# broadcast joins after measuring it; zone-less time in UTC.
+# broadcast joins after measuring it; zone-less time in UTC; no web UI.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
