@@ -7,6 +7,8 @@ Spark's built-in expressions so every plan keeps whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,6 +80,11 @@ def parse_available_from(c: Column | str) -> Column:
                                            part(12, 2), part(15, 2), part(18, 2)))
 
 
+def zoneless(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal, built from text so no time zone applies."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def file_name_of(path: Column | str) -> Column:
     """The text after the last '/' of a path (the whole path without one)."""
     return F.substring_index(_col(path), "/", -1)

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelworks.functions.codes import (brand_code, brand_or_house, classification_code,
                                          generated_sku)
 from parcelworks.session import ensure_lineage_dir
-from parcelworks.functions.text import (base10_integer, is_blank,
+from parcelworks.functions.text import (base10_integer, is_blank, zoneless,
                                         parse_available_from, plain_decimal)
 
 # Catalog field ids: the name field marks an entry as a product.
@@ -150,7 +150,7 @@ def product_variants(products: DataFrame, variants: DataFrame) -> DataFrame:
 def available_products(products: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Products whose available-from date parses and lies strictly before ``as_of``."""
     parsed = products.withColumn("available_from_ts", parse_available_from("available_from"))
-    return parsed.filter(F.col("available_from_ts") < F.lit(as_of).cast("timestamp_ntz"))
+    return parsed.filter(F.col("available_from_ts") < zoneless(as_of))
 
 
 def stock_control_group(is_digital: Column, is_pre_order: Column) -> Column:
@@ -204,9 +204,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> Dat
     per-partition counts (one row per partition, a bounded table) give each
     partition's offset.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism,
-            int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # No fixed partition count: the range shuffle starts from the session's
+    # shuffle partitions and adaptive execution coalesces small ones.
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     ensure_lineage_dir(df.sparkSession)
@@ -221,8 +221,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> Dat
         "_part", "_pos", "_offset")
 
 
-def _running():
-    from pyspark.sql import Window
+def _running() -> WindowSpec:
+    # Over the per-partition counts only: one row per partition.
     return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelworks.functions.text import is_blank
+from parcelworks.functions.text import is_blank, zoneless
 
 # Lines added on or before this moment predate the warehouse integration.
 CUTOVER = dt.datetime(2017, 3, 26, 0, 0, 0)
@@ -55,7 +55,7 @@ def eligible_lines(lines: DataFrame, cutover: dt.datetime = CUTOVER,
                    status: str = NEW_ORDER_STATUS,
                    pseudo_products: tuple[str, ...] = PSEUDO_PRODUCTS) -> DataFrame:
     """Lines added after the cutover, with status exactly ``status``, of real products."""
-    return lines.filter((F.col("date_added") > F.lit(cutover).cast("timestamp_ntz"))
+    return lines.filter((F.col("date_added") > zoneless(cutover))
                         & (F.col("fulfilment_status") == F.lit(status))
                         & ~F.col("product_id").isin(*pseudo_products))
 
