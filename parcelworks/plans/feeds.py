@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.operators import orders as ops
-from parcelworks.sinks.snapshots import write_snapshot
+from parcelworks.sinks.snapshots import publish_version, write_snapshot
 from parcelworks.session import new_run_dir
 from parcelworks.sources import feeds
 from parcelworks.sources.tables import Tables
@@ -121,6 +121,12 @@ def mark_dispatched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.mark_lines(lines, matched, "is_dispatched")
 
 
+def mark_dispatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the next order-lines version with every referenced order flagged dispatched."""
+    return publish_version(mark_dispatched_lines(spark, data_dir), new_run_dir(spark, "mark_dispatched"),
+                           "order_lines")
+
+
 MARK_DISPATCHED_SQL = "WITH " + _SQL_TRACKING + """
 SELECT order_id, line_no, product_id, option_id, quantity, amount, date_added, fulfilment_status,
        is_approved, is_exported, is_sent,

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from parcelworks.operators import catalog as cat
 from parcelworks.operators import enrichment as enrich
 from parcelworks.operators import orders as ops
+from parcelworks.session import new_run_dir
+from parcelworks.sinks.snapshots import publish_version
 from parcelworks.sources.tables import Tables
 
 LINE_COLUMNS = ["order_id", "line_no", "product_id", "option_id", "quantity", "amount", "date_added",
@@ -241,6 +243,12 @@ def mark_exported_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.mark_lines(lines, export_cohort(spark, data_dir), "is_exported")
 
 
+def mark_exported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the next order-lines version with the export cohort flagged exported."""
+    return publish_version(mark_exported_lines(spark, data_dir), new_run_dir(spark, "mark_exported"),
+                           "order_lines")
+
+
 MARK_EXPORTED_SQL = "WITH " + _SQL_EXPORT_SELECTION + """,
 cohort AS (SELECT order_id FROM selected WHERE order_id IN (SELECT order_id FROM order_headers))
 SELECT order_id, line_no, product_id, option_id, quantity, amount, date_added, fulfilment_status,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelworks.operators import updates as upd
 from parcelworks.plans.feeds import _SQL_TRIM, _sql_field, sql_feed
 from parcelworks.session import new_run_dir
-from parcelworks.sinks.snapshots import write_snapshot
+from parcelworks.sinks.snapshots import publish_version, write_snapshot
 from parcelworks.sources import feeds
 from parcelworks.sources.tables import Tables
 
@@ -70,22 +70,36 @@ plan AS (
 APPLY_SKU_UPDATES_SQL = "WITH " + _SQL_PLAN + " SELECT * FROM plan"
 
 
-def update_variant_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next variants table: SKUs overwritten by option id from the bulk SKU file."""
     t = Tables(spark, data_dir)
     return upd.update_variant_skus(t.variants, _plan(t))
 
 
+def update_variant_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the next variants version and return it as written."""
+    return publish_version(next_variants(spark, data_dir), new_run_dir(spark, "update_variant_skus"),
+                           "variants")
+
+
 UPDATE_VARIANT_SKUS_SQL = "WITH " + _SQL_PLAN + """
 SELECT v.row_id, v.product_id, v.option_id, v.attr1, v.attr2, v.stock,
        CASE WHEN p.key IS NOT NULL THEN p.new_sku ELSE v.sku END AS sku, v.ean
 FROM variants v LEFT JOIN plan p ON p.target = 'variant' AND p.action = 'update' AND p.key = v.option_id"""
 
 
-def upsert_product_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_product_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next product SKU table with inserts and replacements from the bulk SKU file."""
     t = Tables(spark, data_dir)
     return upd.upsert_product_skus(upd.product_skus(t.field_values), _plan(t))
 
 
+def upsert_product_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the next product SKU version and return it as written."""
+    return publish_version(next_product_skus(spark, data_dir), new_run_dir(spark, "upsert_product_skus"),
+                           "product_skus")
+
+
 UPSERT_PRODUCT_SKUS_SQL = "WITH " + _SQL_PLAN + """,
 ch AS (SELECT key AS product_id, new_sku FROM plan WHERE target = 'product' AND action IN ('update', 'insert'))
 SELECT coalesce(c.product_id, ch.product_id) AS product_id,

@@ -29,3 +29,8 @@ def read_snapshot(spark, out_dir: str, table: str) -> DataFrame:
     """Read a published version (one whose write committed)."""
     path = snapshot_path(out_dir, table)
     return spark.read.parquet(path)
+
+
+def publish_version(df: DataFrame, run_dir: str, table: str) -> DataFrame:
+    """Write ``df`` as a new version of ``table`` in ``run_dir`` and return it as written."""
+    return df.sparkSession.read.parquet(write_snapshot(df, run_dir, table))

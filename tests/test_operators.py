@@ -169,6 +169,8 @@ def test_batch_delivery_split(spark):
     assert status == {"a.xml": "pending", "b.xml": "delivered"}
     assert [r.file_name for r in bat.undelivered_batches(listing).collect()] == ["a.xml"]
     assert [r.file_name for r in bat.delivered_batches(listing).collect()] == ["b.xml"]
+    recorded = spark.createDataFrame([("a.xml",)], "file_name string")
+    assert bat.undelivered_batches(listing, recorded).count() == 0
 
 
 def test_csv_split_and_headers_by_name(spark):
