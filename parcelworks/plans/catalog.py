@@ -21,6 +21,7 @@ from parcelworks.sources.tables import Tables
 
 
 def assemble_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide product records (one per entry with a name row) from the per-field rows."""
     return cat.assemble_products(Tables(spark, data_dir).field_values)
 
 
@@ -53,6 +54,7 @@ ASSEMBLE_PRODUCTS_SQL = "WITH " + _SQL_PRODUCTS + " SELECT * FROM products"
 
 
 def product_brand_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's brand and category links with their names."""
     t = Tables(spark, data_dir)
     products = cat.assemble_products(t.field_values).select("product_id", "brand_id", "category_id")
     return cat.resolve_relations(products, t.field_values).select(
@@ -70,6 +72,7 @@ def _product_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_variant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product and variant, or one row for a product without variants."""
     return _product_variants(spark, data_dir).select("product_id", "option_id", "row_id")
 
 
@@ -85,6 +88,7 @@ PRODUCT_VARIANT_ROWS_SQL = "WITH " + _SQL_PRODUCT_VARIANTS + " SELECT product_id
 
 
 def available_products(spark: SparkSession, data_dir: str, as_of: dt.datetime = cat.AS_OF) -> DataFrame:
+    """Products whose available-from date parses and lies before ``as_of``."""
     products = cat.assemble_products(Tables(spark, data_dir).field_values)
     return cat.available_products(products, as_of).select(
         "product_id", F.col("available_from_ts").alias("available_from"))
@@ -107,6 +111,7 @@ def _catalog_items(spark: SparkSession, data_dir: str, as_of: dt.datetime = cat.
 
 
 def catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellable, in-stock catalog rows with identity, description and stock group."""
     return _catalog_items(spark, data_dir).select(
         "product_id", "source_option_id", F.col("item_option_id").alias("option_id"),
         F.col("item_sku").alias("sku"), "description", F.col("item_stock").alias("stock"),
@@ -138,6 +143,7 @@ SELECT product_id, source_option_id, item_option_id AS option_id, item_sku AS sk
 
 
 def catalog_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: price, VAT-exclusive price and cost price as decimals."""
     products = cat.assemble_products(Tables(spark, data_dir).field_values)
     return products.select("product_id", *cat.catalog_price_columns()).withColumnRenamed(
         "price_value", "price")
@@ -154,6 +160,7 @@ FROM (SELECT product_id, is_vat_free, """ + _SQL_DEC.format(c="price", p=18, s=2
 
 
 def numbered_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows numbered 1, 2, 3 ... in product-name order."""
     items = _catalog_items(spark, data_dir).select("product_id", "source_option_id", "name")
     return cat.number_rows(items, cat.catalog_sort_order()).select(
         "product_id", "source_option_id", "row_no")
@@ -166,6 +173,7 @@ FROM sellable"""
 
 
 def brand_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand entry: the brand (or the house brand when blank) and its short code."""
     b = cat.brands(Tables(spark, data_dir).field_values)
     brand = brand_or_house(F.col("brand_name"))
     return b.select("brand_id", brand.alias("brand"), brand_code(brand).alias("brand_code"))
@@ -180,6 +188,7 @@ FROM (SELECT entry_id AS brand_id,
 
 
 def classification_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category entry: its warehouse classification code (first word)."""
     c = cat.categories(Tables(spark, data_dir).field_values)
     return c.select("category_id", F.col("category_name").alias("category"),
                     classification_code(F.col("category_name")).alias("classification_code"))
@@ -198,6 +207,7 @@ def _items_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generated_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A generated SKU per catalog row, flagged when another row generates the same."""
     rows = cat.with_generated_sku(_items_with_names(spark, data_dir))
     return cat.sku_collisions(rows.select("product_id", "source_option_id", "generated_sku")).select(
         "product_id", "source_option_id", "generated_sku", "collides")
@@ -241,6 +251,7 @@ def export_catalog_job(spark: SparkSession, data_dir: str, out_dir: str, as_of:
 
 
 def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the numbered catalog as a CSV file set and return its rows."""
     rows, _ = export_catalog_job(spark, data_dir, new_run_dir(spark, "export_catalog"))
     return rows
 
@@ -320,6 +331,7 @@ SELECT * FROM checked WHERE len(gaps) > 0"""
 
 
 def latest_variant_per_option(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest variants row per option id, as option lookups see it."""
     v = Tables(spark, data_dir).variants
     return cat.latest_per_key(v, ["option_id"], "row_id").select(
         "option_id", "row_id", "product_id", "attr1", "attr2", "stock", "sku", "ean")

@@ -101,6 +101,7 @@ def ingest_dispatches_job(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def ingest_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the day's dispatch ingest and return the per-order change counts."""
     return ingest_dispatches_job(spark, data_dir, new_run_dir(spark, "ingest_dispatches"))
 
 
@@ -197,6 +198,7 @@ SELECT month, count(*) AS orders, avg(lag) AS avg_lag_days, CAST(min(lag) AS INT
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received feed lines the feed jobs skip or cannot use, with the reason."""
     return feeds.feed_rejects(Tables(spark, data_dir).feed_lines)
 
 
@@ -218,6 +220,7 @@ SELECT * FROM r WHERE reason IS NOT NULL"""
 
 
 def sku_dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bulk SKU file as routed, trimmed rows in file order."""
     return feeds.sku_dump_rows(Tables(spark, data_dir).feed_lines)
 
 

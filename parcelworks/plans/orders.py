@@ -114,6 +114,7 @@ WHERE l.order_id IN (SELECT order_id FROM selected)"""
 
 
 def line_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct line as shipping, discount or merchandise (exact product id)."""
     lines = ops.distinct_lines(_lines(spark, data_dir), ["product_id"])
     return lines.select("order_id", "line_no", ops.line_kind().alias("kind"))
 
@@ -126,6 +127,7 @@ FROM order_lines"""
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: merchandise total, first shipping charge, negated first discount, grand total."""
     return ops.order_totals(_lines(spark, data_dir))
 
 
@@ -151,6 +153,7 @@ SELECT order_id, cart_total, shipping, discount, order_total FROM totals"""
 
 
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line: price per unit from the stored line total, half away from zero."""
     lines = ops.distinct_lines(_lines(spark, data_dir), ["quantity", "amount"])
     return lines.select("order_id", "line_no", ops.unit_price().alias("unit_price"))
 
@@ -163,6 +166,7 @@ FROM order_lines"""
 
 
 def nested_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's merchandise lines as one list in line order."""
     return ops.nest_line_items(_lines(spark, data_dir))
 
 

@@ -17,6 +17,7 @@ DEFAULT_CHOICE = "express"
 
 
 def shipment_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment's destination country and its shipping zone."""
     t = Tables(spark, data_dir)
     return ship.shipment_zones(t.shipments, t.countries).select("shipment_id", "country", "zone")
 
@@ -30,6 +31,7 @@ SHIPMENT_ZONES_SQL = "WITH " + _SQL_ZONES + " SELECT shipment_id, country, zone
 
 
 def rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete rate card: zone, tier, band, price and delivery text."""
     t = Tables(spark, data_dir)
     return ship.rate_card(t.rates, t.rate_labels)
 
@@ -47,6 +49,7 @@ def _matches(t: Tables) -> DataFrame:
 
 
 def matching_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate-card band of the same zone that can carry each parcel."""
     return _matches(Tables(spark, data_dir)).select(
         "shipment_id", "rate_id", "tier", "max_weight", "price", "delivery")
 
@@ -60,6 +63,7 @@ SELECT shipment_id, rate_id, tier, max_weight, price, delivery FROM m"""
 
 
 def rate_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipment and tier: the tightest band that fits."""
     return ship.rate_per_tier(_matches(Tables(spark, data_dir))).drop("free_shipping")
 
 
@@ -85,6 +89,7 @@ SELECT shipment_id, tier_key, rate_id, tier, max_weight, price, delivery FROM pt
 
 
 def quote_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked shipping options per shipment: one per tier, plus free shipping when asked."""
     t = Tables(spark, data_dir)
     return ship.quote_shipments(t.shipments, t.countries, t.rates, t.rate_labels)
 
@@ -93,6 +98,7 @@ QUOTE_SHIPMENTS_SQL = "WITH " + _SQL_PER_TIER + " SELECT * FROM quotes"
 
 
 def lowest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quotable shipment's first-ranked option."""
     return ship.lowest_rate(quote_shipments(spark, data_dir))
 
 
@@ -101,6 +107,7 @@ SELECT shipment_id, tier_key, tier, price, delivery FROM quotes WHERE rank = 1""
 
 
 def rate_option_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment's options as one map keyed by lower-cased tier."""
     return ship.rate_options(quote_shipments(spark, data_dir))
 
 
@@ -110,6 +117,7 @@ SELECT shipment_id, map_from_entries(list((tier_key, {'tier': tier, 'max_weight'
 
 
 def unrated_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments no rate fits, with the carrier error text."""
     t = Tables(spark, data_dir)
     return ship.unrated_shipments(ship.shipment_zones(t.shipments, t.countries), _matches(t))
 
@@ -120,6 +128,7 @@ WHERE shipment_id NOT IN (SELECT shipment_id FROM m)"""
 
 
 def chosen_rates(spark: SparkSession, data_dir: str, choice: str = DEFAULT_CHOICE) -> DataFrame:
+    """Each shipment with its quoted option for the customer's chosen tier, or nothing."""
     t = Tables(spark, data_dir)
     return ship.choose_rate(t.shipments, quote_shipments(spark, data_dir), choice)
 

@@ -42,6 +42,7 @@ def apply_sku_updates_job(spark: SparkSession, data_dir: str, out_dir: str) -> d
 
 
 def apply_sku_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the bulk SKU job (plan, variants, product SKUs) and return the change plan."""
     paths = apply_sku_updates_job(spark, data_dir, new_run_dir(spark, "apply_sku_updates"))
     return spark.read.parquet(paths["plan"])
 
