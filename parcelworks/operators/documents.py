@@ -155,15 +155,19 @@ def document_text(documents: DataFrame) -> DataFrame:
 
 def build_documents(cohort: DataFrame, lines: DataFrame, headers: DataFrame, countries: DataFrame,
                     values: DataFrame, variants: DataFrame, layout: str = EXPORT) -> DataFrame:
-    """``web_order`` rows for the orders of ``cohort`` (one ``order_id`` column).
+    """``web_order`` rows for the orders of ``cohort`` (an ``order_id`` column).
 
-    Header, contact names, country names and totals come from the tables;
-    products are the orders' merchandise lines, enriched, in line order.
+    Header, contact names and country names come from the tables; totals too,
+    unless ``cohort`` already carries each order's ``order_total``.  Products
+    are the orders' merchandise lines, enriched, in line order.
     """
     chosen = headers.join(cohort.select("order_id"), on="order_id", how="left_semi")
     order_lines = ops.cohort_lines(cohort, lines)
-    totals = order_lines.groupBy("order_id").agg(*ops.order_total_columns()).select(
-        "order_id", "order_total")
+    if "order_total" in cohort.columns:
+        totals = cohort.select("order_id", "order_total")
+    else:
+        totals = order_lines.groupBy("order_id").agg(*ops.order_total_columns()).select(
+            "order_id", "order_total")
     names = countries.select("country_code", "country_name")
     b = names.select(F.col("country_code").alias("_bc"), F.col("country_name").alias("billing_country_name"))
     d = names.select(F.col("country_code").alias("_dc"), F.col("country_name").alias("delivery_country_name"))
