@@ -187,11 +187,27 @@ def catalog_items(product_variant_rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("item_stock") != 0)
 
 
+def vat_exclusive_price(price: Column, vat_free: Column, factor: str = EX_VAT_FACTOR) -> Column:
+    """Price times ``factor``, half away from zero, when VAT-free is exactly 'no'; else the price."""
+    reduced = F.round(price * F.lit(factor).cast("decimal(2,1)"), 2)
+    return F.when(F.coalesce(vat_free == F.lit("no"), F.lit(False)), reduced).otherwise(price).cast(
+        "decimal(18,2)")
+
+
+def weight_grams(weight_text: Column) -> Column:
+    """A weight in kilograms (plain decimal text) in grams; 0 when missing or not a number."""
+    kilograms = plain_decimal(weight_text, 12, 3)
+    return (F.coalesce(kilograms, F.lit(0).cast("decimal(12,3)")) * F.lit(1000)).cast("decimal(15,3)")
+
+
+def catalog_ean(isbn: Column, sku: Column) -> Column:
+    """The ISBN when not blank, else the catalog row's SKU."""
+    return F.when(is_blank(isbn), sku).otherwise(isbn)
+
+
 def catalog_price_columns() -> list[Column]:
     price = plain_decimal("price")
-    ex_vat = F.when(F.coalesce(F.col("is_vat_free") == F.lit("no"), F.lit(False)),
-                    F.round(price * F.lit(EX_VAT_FACTOR).cast("decimal(2,1)"), 2)).otherwise(price)
-    return [price.alias("price_value"), ex_vat.cast("decimal(18,2)").alias("ex_vat_price"),
+    return [price.alias("price_value"), vat_exclusive_price(price, F.col("is_vat_free")).alias("ex_vat_price"),
             plain_decimal("customs_price").alias("cost_price")]
 
 
@@ -240,7 +256,6 @@ def catalog_rows(items: DataFrame) -> DataFrame:
     """The 26 warehouse catalog columns from numbered items joined with names."""
     brand = brand_or_house(F.col("brand_name"))
     code = brand_code(brand)
-    weight = plain_decimal("weight", 12, 3)
     return items.select(
         F.col("row_no").cast("bigint"),
         F.col("product_id"),
@@ -256,10 +271,9 @@ def catalog_rows(items: DataFrame) -> DataFrame:
         F.col("cost_price"),
         F.lit(CURRENCY).alias("supplier_currency"),
         F.lit(SUPPLIER_PRODUCT_CODE).alias("supplier_product_code"),
-        F.when(is_blank(F.col("isbn")), F.col("item_sku")).otherwise(F.col("isbn")).alias("ean"),
+        catalog_ean(F.col("isbn"), F.col("item_sku")).alias("ean"),
         F.lit(CARTON_QUANTITY).cast("int").alias("carton_quantity"),
-        (F.coalesce(weight, F.lit(0).cast("decimal(12,3)")) * F.lit(1000)).cast("decimal(15,3)")
-        .alias("weight_grams"),
+        weight_grams(F.col("weight")).alias("weight_grams"),
         decimal_or_null("height").alias("height"),
         decimal_or_null("width").alias("width"),
         decimal_or_null("depth").alias("depth"),
