@@ -1,9 +1,9 @@
 """Continuous order export as order lines land.
 
 Order lines land in a folder as Parquet in the ``order_lines`` layout.  Each
-micro-batch keeps its lines (so later batches see whole orders), re-examines
-only the orders it touched, and exports those that now qualify and were not
-exported before.  A ledger of exported orders, one folder per batch, makes
+micro-batch keeps its lines (bucketed by order id, so later batches can read
+whole orders back cheaply), finds the orders its own lines make qualify, and
+exports those not exported before.  A ledger of exported orders, one folder per batch, makes
 every order go out exactly once; a replayed batch rewrites only its own
 folders and ignores its own earlier ledger entries, so stops, restarts and
 retries neither lose nor repeat an order.
@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from parcelworks.operators import catalog as cat
 from parcelworks.operators import documents as docs
@@ -27,6 +28,13 @@ LINES = "lines"
 LEDGER = "exported"
 OUTBOX = "outbox"
 
+# Buckets of the stored lines: a batch reads back only the buckets of the
+# orders it exports.
+LINE_BUCKETS = 64
+
+LINE_STORE_SCHEMA = StructType(SCHEMAS["order_lines"].fields + [
+    StructField("batch_id", LongType()), StructField("bucket", IntegerType())])
+
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
@@ -37,30 +45,45 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+def order_bucket(order_id: Column, buckets: int = LINE_BUCKETS) -> Column:
+    """The storage bucket of an order id (stable hash, ``buckets`` values)."""
+    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
+
+
 def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                               headers: DataFrame, countries: DataFrame, values: DataFrame,
-                              variants: DataFrame, max_files_per_trigger: int | None = None
-                              ) -> StreamingQuery:
-    """Export approved, unexported orders with a physical item as their lines land."""
+                              variants: DataFrame, max_files_per_trigger: int | None = None,
+                              buckets: int = LINE_BUCKETS) -> StreamingQuery:
+    """Export approved, unexported orders with a physical item as their lines land.
+
+    An order qualifies through one of its own lines, so a batch's lines alone
+    show which orders newly qualify; whole orders are then read back only for
+    those, from line storage bucketed by order id (a bounded bucket list
+    prunes the read).  Work per batch follows the batch, not the history.
+    """
     physical = cat.physical_product_ids(values)
-    line_schema = SCHEMAS["order_lines"].simpleString()[len("struct<"):-1].replace(":", " ")
 
     def export(batch: DataFrame, batch_id: int) -> None:
         # The folders named after this batch belong to it alone; a replay rewrites them.
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, LINES, f"batch_id={batch_id}"))
-        touched = batch.select("order_id").distinct()
-        known = _read(spark, os.path.join(out_dir, LINES), line_schema + ", batch_id bigint").drop("batch_id")
-        lines = known.join(touched, on="order_id", how="left_semi")
+        (batch.withColumn("bucket", order_bucket(F.col("order_id"), buckets))
+         .write.mode("overwrite").partitionBy("bucket")
+         .parquet(os.path.join(out_dir, LINES, f"batch_id={batch_id}")))
         ledger = _read(spark, os.path.join(out_dir, LEDGER), "order_id string, batch_id bigint")
         earlier = ledger.filter(F.col("batch_id") != F.lit(batch_id)).select("order_id")
-        cohort = (ops.select_orders(lines, physical)
+        cohort = (ops.select_orders(batch, physical)
                   .join(headers.select("order_id"), on="order_id", how="left_semi")
                   .join(earlier, on="order_id", how="left_anti"))
         target = os.path.join(out_dir, LEDGER, f"batch_id={batch_id}")
         cohort.select("order_id").write.mode("overwrite").parquet(target)
         chosen = spark.read.parquet(target)
-        if chosen.isEmpty():
+        # At most ``buckets`` small integers reach the driver, to prune the read.
+        touched = [r.bucket for r in chosen.select(order_bucket(F.col("order_id"), buckets).alias("bucket"))
+                   .distinct().collect()]
+        if not touched:
             return
+        stored = (spark.read.schema(LINE_STORE_SCHEMA).parquet(os.path.join(out_dir, LINES))
+                  .filter(F.col("bucket").isin(touched)).drop("batch_id", "bucket"))
+        lines = stored.join(chosen, on="order_id", how="left_semi")
         documents = docs.build_documents(chosen, lines, headers, countries, values, variants)
         write_order_batch(documents, os.path.join(out_dir, OUTBOX), None,
                           name=f"orders-stream-{batch_id:08d}", mode="overwrite")
