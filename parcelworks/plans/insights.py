@@ -13,7 +13,7 @@ from parcelworks.functions.text import is_blank
 from parcelworks.operators import catalog as cat
 from parcelworks.operators import orders as ops
 from parcelworks.operators import shipping as ship
-from parcelworks.plans.feeds import _sql_field, sql_feed
+from parcelworks.plans.feeds import _SQL_TRACKING, _sql_field, sql_feed
 from parcelworks.plans.inventory import _SQL_PENDING
 from parcelworks.plans.shipping import _SQL_PER_TIER
 from parcelworks.sources import feeds
@@ -149,3 +149,47 @@ SELECT z.zone, count(*) AS shipments, count(q.price) AS quoted, count(*) - count
        min(q.price) AS min_lowest_price, max(q.price) AS max_lowest_price
 FROM zoned z LEFT JOIN (SELECT * FROM quotes WHERE rank = 1) q USING (shipment_id)
 GROUP BY z.zone"""
+
+
+def stock_history_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse stock per SKU in every stock snapshot received, dated by the snapshot."""
+    stock = feeds.files_like(Tables(spark, data_dir).feed_lines, feeds.STOCK_PREFIX)
+    rows = feeds.stock_rows(stock).filter(F.col("sku").isNotNull())
+    per_file = rows.groupBy("file_name", "sku").agg(F.max_by("warehouse_stock", "line_no").alias("warehouse_stock"))
+    day = F.try_to_date(F.regexp_extract("file_name", r"([0-9]{8})\.csv$", 1), "yyyyMMdd")
+    return per_file.select("sku", day.alias("snapshot_date"), "file_name", "warehouse_stock")
+
+
+STOCK_HISTORY_BY_SKU_SQL = "WITH " + sql_feed(
+    "starts_with(file_name, 'stock/ProductStock_') AND ends_with(file_name, '.csv')") + f""",
+st AS (SELECT u.file_name, line_no, {_sql_field('Product Code')} AS sku,
+              CASE WHEN regexp_matches({_sql_field('Available Stock')}, '^[+-]?[0-9]+$')
+                   THEN TRY_CAST({_sql_field('Available Stock')} AS BIGINT) END AS stock FROM u)
+SELECT sku, CAST(try_strptime(regexp_extract(file_name, '([0-9]{{8}})[.]csv$', 1), '%Y%m%d') AS DATE) AS snapshot_date,
+       file_name, arg_max_null(stock, line_no) AS warehouse_stock
+FROM st WHERE sku IS NOT NULL GROUP BY sku, file_name"""
+
+
+def repeat_dispatch_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders named by more than one tracking row, to catch double shipments.
+
+    rows and files count the tracking rows and files naming the order;
+    known says whether the order exists in the order lines.
+    """
+    t = Tables(spark, data_dir)
+    refs = feeds.tracking_rows(t.feed_lines).filter(F.col("client_reference").isNotNull())
+    per_ref = refs.groupBy(F.col("client_reference").alias("order_id")).agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("file_name").alias("files"),
+        F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))
+    repeated = per_ref.filter(F.col("rows") > 1)
+    known = t.order_lines.select("order_id").distinct().withColumn("known", F.lit(True))
+    return repeated.join(known, on="order_id", how="left").select(
+        "order_id", "rows", "files", "first_file", "last_file",
+        F.coalesce(F.col("known"), F.lit(False)).alias("known"))
+
+
+REPEAT_DISPATCH_REFERENCES_SQL = "WITH " + _SQL_TRACKING + """
+SELECT client_reference AS order_id, count(*) AS rows, count(DISTINCT file_name) AS files,
+       min(file_name) AS first_file, max(file_name) AS last_file,
+       client_reference IN (SELECT order_id FROM order_lines) AS known
+FROM tr WHERE client_reference IS NOT NULL GROUP BY client_reference HAVING count(*) > 1"""
