@@ -29,8 +29,8 @@ LEDGER = "exported"
 OUTBOX = "outbox"
 
 # Buckets of the stored lines: a batch reads back only the buckets of the
-# orders it exports.
-LINE_BUCKETS = 64
+# orders it exports.  Raise it with the data volume (more, smaller buckets).
+LINE_BUCKETS = 16
 
 LINE_STORE_SCHEMA = StructType(SCHEMAS["order_lines"].fields + [
     StructField("batch_id", LongType()), StructField("bucket", IntegerType())])
@@ -65,7 +65,8 @@ def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: st
 
     def export(batch: DataFrame, batch_id: int) -> None:
         # The folders named after this batch belong to it alone; a replay rewrites them.
-        (batch.withColumn("bucket", order_bucket(F.col("order_id"), buckets))
+        bucket = order_bucket(F.col("order_id"), buckets)
+        (batch.withColumn("bucket", bucket).repartition("bucket")
          .write.mode("overwrite").partitionBy("bucket")
          .parquet(os.path.join(out_dir, LINES, f"batch_id={batch_id}")))
         ledger = _read(spark, os.path.join(out_dir, LEDGER), "order_id string, batch_id bigint")
