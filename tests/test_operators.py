@@ -227,3 +227,22 @@ def test_assemble_section_from_registry(spark):
            cat.assemble_section(values, registry, "things", "thing-name", ("maker",)).collect()}
     assert got == {10: {"entry_id": 10, "thing-name": "Kettle", "colour": "red", "maker": 77},
                    12: {"entry_id": 12, "thing-name": None, "colour": None, "maker": None}}
+
+
+def _executed_plan(df):
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filters_and_columns_reach_the_scan(spark):
+    from conftest import data_root
+    from parcelworks.plans import orders, shipping
+    folder = f"{data_root()}/sf0.001"
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = orders.eligible_order_lines(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(fulfilment_status,New order)" in plan
+    assert "GreaterThan(date_added," in plan
+    totals = orders.order_totals(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<order_id:string,line_no:int,product_id:string,amount:decimal(18,2)>" in totals
+    quotes = _executed_plan(shipping.matching_rates(spark, folder))
+    assert "BroadcastHashJoin" in quotes and "SortMergeJoin" not in quotes
