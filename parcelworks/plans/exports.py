@@ -56,6 +56,7 @@ def export_orders_job(spark: SparkSession, data_dir: str, out_dir: str,
     batch_path = write_order_batch(document_rows(t, cohort), f"{out_dir}/outbox", run_ts)
     lines_path = write_snapshot(ops.mark_lines(ops.distinct_lines(t.order_lines), cohort, "is_exported"),
                                 out_dir, "order_lines")
+    # The new batch joins the outbox listing under its upload name (``<batch>.xml``).
     new_batch = spark.createDataFrame(
         [(batch_path + ".xml", bat.OUTBOX, run_ts)], "path string, location string, listed_at timestamp_ntz")
     listing = t.batch_files.unionByName(new_batch)
