@@ -6,15 +6,18 @@ results in SQL for tests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworks.functions.text import is_blank
+from parcelworks.functions.text import is_blank, zoneless
 from parcelworks.operators import catalog as cat
 from parcelworks.operators import orders as ops
 from parcelworks.operators import shipping as ship
 from parcelworks.plans.feeds import _SQL_TRACKING, _sql_field, sql_feed
 from parcelworks.plans.inventory import _SQL_PENDING
+from parcelworks.plans.orders import _SQL_EXPORT_SELECTION
 from parcelworks.plans.shipping import _SQL_PER_TIER
 from parcelworks.sources import feeds
 from parcelworks.sources.tables import Tables
@@ -193,3 +196,50 @@ SELECT client_reference AS order_id, count(*) AS rows, count(DISTINCT file_name)
        min(file_name) AS first_file, max(file_name) AS last_file,
        client_reference IN (SELECT order_id FROM order_lines) AS known
 FROM tr WHERE client_reference IS NOT NULL GROUP BY client_reference HAVING count(*) > 1"""
+
+
+def late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of exported orders that are not flagged exported themselves.
+
+    The export flags every line an order has at the time, so such a line was
+    added after the export and is missing from the warehouse document.
+    """
+    lines = ops.distinct_lines(Tables(spark, data_dir).order_lines,
+                               ["product_id", "quantity", "amount", "date_added", "is_exported"])
+    exported = lines.groupBy("order_id").agg(F.max("is_exported").alias("_exported")).filter("_exported")
+    return (lines.join(exported.select("order_id"), on="order_id", how="left_semi")
+            .filter(~F.col("is_exported"))
+            .select("order_id", "line_no", "product_id", "quantity", "amount", "date_added"))
+
+
+LATE_ORDER_LINES_SQL = """
+WITH dl AS (SELECT DISTINCT * FROM order_lines)
+SELECT order_id, line_no, product_id, quantity, amount, date_added FROM dl
+WHERE NOT is_exported AND order_id IN (SELECT order_id FROM dl GROUP BY order_id HAVING bool_or(is_exported))"""
+
+# Moment the export backlog is measured at, and its age bands in days.
+BACKLOG_AS_OF = dt.datetime(2018, 7, 1)
+BACKLOG_BANDS = ((0, 1, "0-1 days"), (2, 7, "2-7 days"), (8, 30, "8-30 days"), (31, None, "31+ days"))
+
+
+def export_backlog_age(spark: SparkSession, data_dir: str, as_of: dt.datetime = BACKLOG_AS_OF) -> DataFrame:
+    """Approved, unexported orders with a physical item, by days since their latest qualifying line."""
+    t = Tables(spark, data_dir)
+    waiting = ops.select_orders(t.order_lines, cat.physical_product_ids(t.field_values))
+    age = F.datediff(F.to_date(zoneless(as_of)), F.to_date("last_added"))
+    band = None
+    for low, high, name in BACKLOG_BANDS:
+        cond = (age >= low) if high is None else age.between(low, high)
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    band = band.otherwise(F.lit("future"))
+    return waiting.groupBy(band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("orders"), F.min("last_added").alias("oldest"),
+        F.max("last_added").alias("newest"))
+
+
+EXPORT_BACKLOG_AGE_SQL = "WITH " + _SQL_EXPORT_SELECTION + """,
+aged AS (SELECT *, date_diff('day', CAST(last_added AS DATE), DATE '2018-07-01') AS age FROM selected)
+SELECT CASE WHEN age BETWEEN 0 AND 1 THEN '0-1 days' WHEN age BETWEEN 2 AND 7 THEN '2-7 days'
+            WHEN age BETWEEN 8 AND 30 THEN '8-30 days' WHEN age >= 31 THEN '31+ days' ELSE 'future' END AS age_band,
+       count(*) AS orders, min(last_added) AS oldest, max(last_added) AS newest
+FROM aged GROUP BY 1"""
