@@ -16,7 +16,7 @@ from parcelworks.operators import batches as bat
 from parcelworks.operators import documents as docs
 from parcelworks.operators import orders as ops
 from parcelworks.plans.orders import EXPORT_ORDERS_SQL, export_cohort, export_order_totals
-from parcelworks.session import new_run_dir
+from parcelworks.session import ensure_lineage_dir, new_run_dir
 from parcelworks.sinks.snapshots import write_snapshot
 from parcelworks.sinks.xml_batches import write_order_batch
 from parcelworks.sources.tables import Tables
@@ -29,16 +29,27 @@ def document_rows(t: Tables, cohort: DataFrame, layout: str = docs.EXPORT) -> Da
                                 t.variants, layout)
 
 
+def fixed_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export cohort, computed once and checkpointed in the shared folder.
+
+    Documents use the cohort in several branches (headers, lines, totals);
+    a checkpointed cohort is read there instead of rescanning the order
+    lines for each branch.
+    """
+    ensure_lineage_dir(spark)
+    return export_cohort(spark, data_dir).checkpoint(eager=True)
+
+
 def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export-cohort order as its ``web_order`` XML text."""
     t = Tables(spark, data_dir)
-    return docs.document_text(document_rows(t, export_cohort(spark, data_dir)))
+    return docs.document_text(document_rows(t, fixed_cohort(spark, data_dir)))
 
 
 def order_document_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same orders in the preview layout."""
     t = Tables(spark, data_dir)
-    return docs.document_text(document_rows(t, export_cohort(spark, data_dir), docs.PREVIEW))
+    return docs.document_text(document_rows(t, fixed_cohort(spark, data_dir), docs.PREVIEW))
 
 
 def export_orders_job(spark: SparkSession, data_dir: str, out_dir: str,
@@ -76,7 +87,7 @@ def order_batch_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export cohort as an XML batch and read its order ids back from the files."""
     t = Tables(spark, data_dir)
     out_dir = new_run_dir(spark, "order_batch_roundtrip")
-    batch = write_order_batch(document_rows(t, export_cohort(spark, data_dir)), f"{out_dir}/outbox",
+    batch = write_order_batch(document_rows(t, fixed_cohort(spark, data_dir)), f"{out_dir}/outbox",
                               dt.datetime.now().replace(microsecond=0))
     ids = read_order_batches(spark, batch)
     return ids.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
