@@ -243,3 +243,29 @@ SELECT CASE WHEN age BETWEEN 0 AND 1 THEN '0-1 days' WHEN age BETWEEN 2 AND 7 TH
             WHEN age BETWEEN 8 AND 30 THEN '8-30 days' WHEN age >= 31 THEN '31+ days' ELSE 'future' END AS age_band,
        count(*) AS orders, min(last_added) AS oldest, max(last_added) AS newest
 FROM aged GROUP BY 1"""
+
+
+def dispatch_without_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders a tracking file names that were never flagged exported or sent.
+
+    Such orders left the warehouse without passing through an export batch.
+    first_file is the earliest tracking file naming the order.
+    """
+    t = Tables(spark, data_dir)
+    refs = feeds.tracking_rows(t.feed_lines).filter(F.col("client_reference").isNotNull())
+    first = refs.groupBy(F.col("client_reference").alias("order_id")).agg(F.min("file_name").alias("first_file"))
+    flags = ops.distinct_lines(t.order_lines, ["is_exported", "is_sent", "is_dispatched"]).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("is_exported").alias("_exported"),
+        F.max("is_sent").alias("_sent"), F.max("is_dispatched").alias("dispatched_flag"))
+    never = flags.filter(~F.col("_exported") & ~F.col("_sent"))
+    return first.join(never, on="order_id", how="inner").select(
+        "order_id", "first_file", "lines", "dispatched_flag")
+
+
+DISPATCH_WITHOUT_EXPORT_SQL = "WITH " + _SQL_TRACKING + """,
+ff AS (SELECT client_reference AS order_id, min(file_name) AS first_file FROM tr
+       WHERE client_reference IS NOT NULL GROUP BY 1),
+fl AS (SELECT order_id, count(*) AS lines, bool_or(is_exported) AS ex, bool_or(is_sent) AS se,
+              bool_or(is_dispatched) AS dispatched_flag FROM (SELECT DISTINCT * FROM order_lines) GROUP BY 1)
+SELECT ff.order_id, ff.first_file, fl.lines, fl.dispatched_flag FROM ff JOIN fl USING (order_id)
+WHERE NOT fl.ex AND NOT fl.se"""
