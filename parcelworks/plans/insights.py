@@ -17,7 +17,7 @@ from parcelworks.operators import orders as ops
 from parcelworks.operators import shipping as ship
 from parcelworks.plans.feeds import _SQL_TRACKING, _sql_field, sql_feed
 from parcelworks.plans.inventory import _SQL_PENDING
-from parcelworks.plans.orders import _SQL_EXPORT_SELECTION
+from parcelworks.plans.orders import _SQL_EXPORT_SELECTION, _SQL_TOTALS
 from parcelworks.plans.shipping import _SQL_PER_TIER
 from parcelworks.sources import feeds
 from parcelworks.sources.tables import Tables
@@ -269,3 +269,32 @@ fl AS (SELECT order_id, count(*) AS lines, bool_or(is_exported) AS ex, bool_or(i
               bool_or(is_dispatched) AS dispatched_flag FROM (SELECT DISTINCT * FROM order_lines) GROUP BY 1)
 SELECT ff.order_id, ff.first_file, fl.lines, fl.dispatched_flag FROM ff JOIN fl USING (order_id)
 WHERE NOT fl.ex AND NOT fl.se"""
+
+
+def shipping_charge_vs_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order with shipments: shipping charged against the cheapest quote for them.
+
+    charged is the order's first shipping charge (0 without one); cheapest
+    is the lowest first-ranked option over the shipments invoiced to the
+    order (0 when free shipping applies), NULL when none could be quoted;
+    difference is charged minus cheapest.
+    """
+    t = Tables(spark, data_dir)
+    quotes = ship.lowest_rate(ship.quote_shipments(t.shipments, t.countries, t.rates, t.rate_labels))
+    per_order = (t.shipments.select("shipment_id", F.col("options.invoice_number").alias("order_id"))
+                 .filter(F.col("order_id").isNotNull())
+                 .join(quotes.select("shipment_id", "price"), on="shipment_id", how="left")
+                 .groupBy("order_id").agg(F.count(F.lit(1)).alias("shipments"),
+                                          F.min("price").alias("cheapest")))
+    charged = ops.order_totals(t.order_lines).select("order_id", F.col("shipping").alias("charged"))
+    return per_order.join(charged, on="order_id", how="inner").select(
+        "order_id", "shipments", "charged", "cheapest",
+        (F.col("charged") - F.col("cheapest")).alias("difference"))
+
+
+SHIPPING_CHARGE_VS_QUOTE_SQL = "WITH " + _SQL_PER_TIER + "," + _SQL_TOTALS + """,
+so AS (SELECT s.options.invoice_number AS order_id, count(*) AS shipments, min(q.price) AS cheapest
+       FROM shipments s LEFT JOIN (SELECT * FROM quotes WHERE rank = 1) q USING (shipment_id)
+       WHERE s.options.invoice_number IS NOT NULL GROUP BY 1)
+SELECT so.order_id, so.shipments, t.shipping AS charged, so.cheapest, t.shipping - so.cheapest AS difference
+FROM so JOIN totals t USING (order_id)"""
