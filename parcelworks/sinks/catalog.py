@@ -16,6 +16,13 @@ PARQUET = "parquet"
 HTML = "html"
 
 
+def _html_text(c):
+    """Text with the HTML special characters &, < and > escaped."""
+    for raw, escaped in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        c = F.replace(c, F.lit(raw), F.lit(escaped))
+    return c
+
+
 def _ordered(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("row_no").sortWithinPartitions("row_no")
 
@@ -31,8 +38,8 @@ def write_catalog(rows: DataFrame, path: str, fmt: str = CSV) -> str:
     elif fmt == PARQUET:
         ordered.write.mode("errorifexists").parquet(path)
     elif fmt == HTML:
-        cells = [F.concat(F.lit("<td>"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit("</td>"))
-                 for c in rows.columns]
+        cells = [F.concat(F.lit("<td>"), _html_text(F.coalesce(F.col(c).cast("string"), F.lit(""))),
+                          F.lit("</td>")) for c in rows.columns]
         ordered.select(F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("value")) \
             .write.mode("errorifexists").text(path)
     else:

@@ -85,3 +85,10 @@ def test_many_batches_written_at_once(spark, tmp_path):
     root = write_order_batches(named, str(tmp_path / "outbox"))
     got = {(r.batch, r.order_id) for r in read_order_batches(spark, root).collect()}
     assert got == {("orders-a", "1"), ("orders-a", "2"), ("orders-b", "3")}
+
+
+def test_catalog_html_rows_escape_markup(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "Pen & Ink <b>")], "row_no bigint, description string")
+    path = write_catalog(rows, str(tmp_path / "html"), "html")
+    text = "".join(open(f).read() for f in sorted(glob.glob(os.path.join(path, "part-*"))))
+    assert text.strip() == "<tr><td>1</td><td>Pen &amp; Ink &lt;b&gt;</td></tr>"
