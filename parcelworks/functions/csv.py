@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # A comma followed by an even number of double quotes up to the end of the
 # line lies outside any quoted field.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 
 def _unquote(field: Column) -> Column:

@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 # feed, carriage return, NUL and vertical tab.
 TRIM_CHARACTERS = " \t\n\r\x00\x0b"
 
+# Patterns end with \z (the very end of the text): Java's $ would also accept
+# a trailing line break.
 # A plain decimal number: optional sign, digits, optional point (no exponent).
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A base-10 integer: optional sign, digits, no spaces.
-BASE10_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+BASE10_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Date-time layout of the catalog's available-from field.
 AVAILABLE_FROM_FORMAT = "yyyy-MM-dd HH:mm:ss"
-AVAILABLE_FROM_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+AVAILABLE_FROM_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

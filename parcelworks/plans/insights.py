@@ -159,7 +159,7 @@ def stock_history_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     stock = feeds.files_like(Tables(spark, data_dir).feed_lines, feeds.STOCK_PREFIX)
     rows = feeds.stock_rows(stock).filter(F.col("sku").isNotNull())
     per_file = rows.groupBy("file_name", "sku").agg(F.max_by("warehouse_stock", "line_no").alias("warehouse_stock"))
-    day = F.try_to_date(F.regexp_extract("file_name", r"([0-9]{8})\.csv$", 1), "yyyyMMdd")
+    day = F.try_to_date(F.regexp_extract("file_name", r"([0-9]{8})\.csv\z", 1), "yyyyMMdd")
     return per_file.select("sku", day.alias("snapshot_date"), "file_name", "warehouse_stock")
 
 
