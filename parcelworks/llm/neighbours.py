@@ -89,7 +89,8 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as rows of doubles."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return values.reshape(len(column), len(values) // max(1, len(column)))
 
 
 def _nearest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int):

@@ -100,7 +100,7 @@ def _group_links(group: np.ndarray, bits: np.ndarray, node: np.ndarray, most_bit
         yield node[near], node[near + apart]
 
 
-def _compare(rows: DataFrame, most_bits: int) -> DataFrame:
+def _compare(rows: DataFrame, most_bits: int, chunk_rows: int) -> DataFrame:
     """Links between rows (group, bits, node) of one group.
 
     A group is compared as it streams by.  Once it exceeds a chunk, its rows are passed
@@ -118,7 +118,7 @@ def _compare(rows: DataFrame, most_bits: int) -> DataFrame:
             while held.shape[1]:
                 if held[0, 0] == large:  # the rest of a group that is passed on
                     same = int(np.searchsorted(held[0] != large, True))
-                    part, held = held[:, :min(same, CHUNK)], held[:, min(same, CHUNK):]
+                    part, held = held[:, :min(same, chunk_rows)], held[:, min(same, chunk_rows):]
                     yield table(None, part[2], part[0], part[1], np.full(part.shape[1], chunk))
                     chunk += 1
                     continue
@@ -128,7 +128,7 @@ def _compare(rows: DataFrame, most_bits: int) -> DataFrame:
                     for a, b in _group_links(*held[:, :last], most_bits):
                         yield table(a, b)
                     held = held[:, last:]
-                if held.shape[1] <= CHUNK:
+                if held.shape[1] <= chunk_rows:
                     break
                 large, chunk = held[0, 0], 0
         if held.shape[1]:
@@ -139,20 +139,23 @@ def _compare(rows: DataFrame, most_bits: int) -> DataFrame:
             .mapInArrow(links, "a long, b long, group long, bits long, chunk long"))
 
 
-def fingerprint_links(distinct: DataFrame, most_bits: int = MOST_BITS, blocks: int | None = None) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, most_bits: int = MOST_BITS, blocks: int | None = None,
+                      chunk_rows: int = CHUNK) -> DataFrame:
     """Links (a, b) that connect the rows of ``distinct`` (bits, node) within ``most_bits`` bits.
 
     More ``blocks`` make smaller groups and more rows; the links connect the same nodes.
     """
     keys = [F.xxhash64(F.lit(k), F.col("bits").bitwiseAND(F.lit(mask).cast("long")))
             for k, mask in enumerate(block_masks(most_bits, blocks or most_bits + 3))]
-    compared = _compare(distinct.select(F.explode(F.array(*keys)).alias("group"), "bits", "node"), most_bits).checkpoint()
+    compared = _compare(distinct.select(F.explode(F.array(*keys)).alias("group"), "bits", "node"),
+                        most_bits, chunk_rows).checkpoint()
     later = compared.where("a is null")
     chunks = later.groupBy("group").agg(F.max("chunk").alias("last"))
     pairs = later.join(chunks, "group").select(
         "bits", F.col("b").alias("node"), "group", "chunk", F.explode(F.sequence(F.lit(0), "last")).alias("other"))
     rest = _compare(pairs.select(
-        F.xxhash64("group", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("group"), "bits", "node"), most_bits)
+        F.xxhash64("group", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("group"), "bits", "node"),
+        most_bits, chunk_rows)
     return compared.where("a is not null").select("a", "b").union(rest.select("a", "b")).distinct()
 
 

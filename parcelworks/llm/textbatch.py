@@ -185,3 +185,11 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.result_type(values.dtype, np.int64) if values.dtype.kind in "iub" else np.float64)
     np.cumsum(values, out=total[1:])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def row_sums(at: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """A table of ``size`` rows holding the sum of ``rows`` at each number in ``at``."""
+    order, total = np.argsort(at, kind="stable"), np.zeros((size, rows.shape[1]), np.float32)
+    first = np.flatnonzero(np.diff(at[order], prepend=-1))
+    total[at[order][first]] = np.add.reduceat(rows[order], first, axis=0)
+    return total

@@ -59,6 +59,7 @@ class PieceTable(WordTable):
         super().__init__()
         spec, library = json.loads(text), Tokenizer.from_str(text)
         self.merges = PairMerges(spec["model"])
+        self.vocabulary = library.get_vocab_size()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else "((?!))")
         self.normalise = library.normalizer.normalize_str if library.normalizer else str
