@@ -26,8 +26,6 @@ TRAINING_DOCS = 1_000
 ROUNDS, BATCHES, BATCH = 8, 90, 96
 #: Words and character runs in fewer training texts learn no embedding, as they could only be learned by heart.
 LEAST_TEXTS = 4
-#: Share of words left blank in each step of learning.
-HIDDEN = 0.3
 TOXIC_SCORE = 0.7
 
 Model = dict[str, np.ndarray]
@@ -113,15 +111,13 @@ def common_rows(bucket: np.ndarray, text: np.ndarray, size: int) -> np.ndarray:
 
 
 def learn_windows(model: Model, memory: Model, known: dict[str, np.ndarray], inputs: tuple, index: np.ndarray, size: np.ndarray,
-                  label: np.ndarray, hidden: np.ndarray, rate: float) -> None:
+                  label: np.ndarray, rate: float) -> None:
     """One step down the gradient for a batch of windows.
 
-    ``memory`` holds squared gradients so far, ``known`` the embeddings that may learn, and
-    ``hidden`` the words left blank this time, so that no window is recognised by its company.
+    ``memory`` holds squared gradients so far, ``known`` the embeddings that may learn.
     """
     word, runs, runs_of = inputs
     entered, trace = word_inputs(model, word, runs, runs_of), []
-    entered[hidden] = 0
     gates = entered @ model["enter"] + model["bias"][:, None]
     score = read_windows(model, gates, index, size, trace)
     both, weight, pooled, far = trace.pop()
@@ -154,7 +150,6 @@ def learn_windows(model: Model, memory: Model, known: dict[str, np.ndarray], inp
     slope["bias"] = to_gates.sum(axis=1)
     slope["enter"] = entered.T @ to_gates
     to_entered = (to_gates @ model["enter"].transpose(0, 2, 1)).sum(axis=0)
-    to_entered[hidden] = 0
     slope["words"] = row_sums(word, to_entered[:, :WIDTH], 1 << WORD_BITS)
     slope["chars"] = row_sums(runs, np.repeat(to_entered[:, WIDTH:] / runs_of[:, None], runs_of, axis=0), 1 << CHAR_BITS)
     for name, rows in known.items():
@@ -235,8 +230,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
         index = start[own][:, None] + np.minimum(np.arange(WINDOW), size[own][:, None] - 1)
         used, back = np.unique(index, return_inverse=True)
         inputs = word[used], runs[ragged_positions(first_run[used], runs_of[used])], runs_of[used]
-        learn_windows(model, memory, known, inputs, back.reshape(index.shape), size[own], toxic[text[own]],
-                      random.random(len(used)) < HIDDEN, rate=0.05)
+        learn_windows(model, memory, known, inputs, back.reshape(index.shape), size[own], toxic[text[own]], rate=0.05)
     model["constant"] += np.log(toxic.sum() / len(text)).astype(np.float32)  # batches held half toxic windows
     return model
 
