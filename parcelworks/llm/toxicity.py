@@ -104,10 +104,12 @@ def read_windows(model: Model, gates: np.ndarray, index: np.ndarray, size: np.nd
     return _sigmoid(pooled @ model["out"] + model["constant"])
 
 
-def common_rows(bucket: np.ndarray, text: np.ndarray, size: int) -> np.ndarray:
-    """Which buckets occur in LEAST_TEXTS texts or more."""
-    texts = np.bincount(np.unique(bucket * (text.max() + 1) + text) // (text.max() + 1), minlength=size)
-    return texts >= LEAST_TEXTS
+def evidence(bucket: np.ndarray, text: np.ndarray, toxic: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How much likelier each bucket is in toxic texts, one of them left out, and whether LEAST_TEXTS texts have it."""
+    seen = np.unique(bucket * len(toxic) + text)
+    bad, clean = (np.bincount(seen[toxic[seen % len(toxic)] == side] // len(toxic), minlength=size) for side in (True, False))
+    odds = np.log((np.maximum(bad - 1, 0) + 0.5) / toxic.sum()) - np.log((clean + 0.5) / (~toxic).sum())
+    return odds, bad + clean >= LEAST_TEXTS
 
 
 def learn_windows(model: Model, memory: Model, known: dict[str, np.ndarray], inputs: tuple, index: np.ndarray, size: np.ndarray,
@@ -196,8 +198,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
                          seed: int = 5) -> Model:
     """Learn from texts whose label holds for some part of them.
 
-    The first rounds take every window of a toxic text for toxic, later ones only the window
-    that scores highest.  Half of the clean windows are then those that score too high.
+    A toxic text's example is the window with the word that speaks most for toxic texts, going
+    by the other texts.  Half of the clean examples are the windows that score too high.
     Unless there are texts of both kinds the model stays untrained.
     """
     parts = [training_sample(docs, labels.where(F.col(label) == value), label, rows).toArrow() for value in (0, 1)]
@@ -213,21 +215,23 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
     word, runs, runs_of = word_features(texts.data, words.start, words.end)
     first_run = np.cumsum(runs_of) - runs_of
     text_of = np.repeat(np.arange(len(toxic)), np.diff(words.bounds))
-    known = {"words": common_rows(word, text_of, 1 << WORD_BITS),
-             "chars": common_rows(runs, np.repeat(text_of, runs_of), 1 << CHAR_BITS)}
-    bad, clean = np.flatnonzero(toxic[text]), np.flatnonzero(~toxic[text])
+    by_word, known_words = evidence(word, text_of, toxic, 1 << WORD_BITS)
+    by_run, known_runs = evidence(runs, np.repeat(text_of, runs_of), toxic, 1 << CHAR_BITS)
+    known = {"words": known_words, "chars": known_runs}
+    worst = np.maximum(by_word[word], np.maximum.reduceat(by_run[runs], first_run))
+    places = start[:, None] + np.minimum(np.arange(WINDOW), size[:, None] - 1)
+    order = np.lexsort((-worst[places].max(axis=1), text))
+    best = order[np.flatnonzero(np.diff(text[order], prepend=-1))]
+    bad, clean = best[toxic[text[best]]], np.flatnonzero(~toxic[text])
     hard = clean
     for step in range(ROUNDS * BATCHES):
-        if step % BATCHES == 0 and step >= 2 * BATCHES:
+        if step and step % BATCHES == 0:
             gates = word_inputs(model, word, runs, runs_of) @ model["enter"] + model["bias"][:, None]
-            score = np.concatenate([
-                read_windows(model, gates, start[k:k + 2048, None] + np.minimum(np.arange(WINDOW), size[k:k + 2048, None] - 1),
-                             size[k:k + 2048]) for k in range(0, len(text), 2048)])
-            order = np.lexsort((-score, text))
-            best = order[np.flatnonzero(np.diff(text[order], prepend=-1))]
-            bad, hard = best[toxic[text[best]]], clean[np.argsort(-score[clean])[:max(BATCH, len(clean) // 50)]]
+            score = np.concatenate([read_windows(model, gates, places[own], size[own])
+                                    for own in np.array_split(clean, 1 + len(clean) // 2048)])
+            hard = clean[np.argsort(-score)[:max(BATCH, len(clean) // 50)]]
         own = np.concatenate([random.choice(x, n) for x, n in ((bad, BATCH // 2), (clean, BATCH // 4), (hard, BATCH // 4))])
-        index = start[own][:, None] + np.minimum(np.arange(WINDOW), size[own][:, None] - 1)
+        index = places[own]
         used, back = np.unique(index, return_inverse=True)
         inputs = word[used], runs[ragged_positions(first_run[used], runs_of[used])], runs_of[used]
         learn_windows(model, memory, known, inputs, back.reshape(index.shape), size[own], toxic[text[own]], rate=0.05)
