@@ -63,9 +63,7 @@ def main(argv: list[str] | None = None) -> None:
         _, path = catalog.export_catalog_job(spark, args.data_dir, args.out_dir, fmt=args.format)
         print(path)
     elif args.job == "quote-shipments":
-        shipping.quote_shipments(spark, args.data_dir).write.parquet(f"{args.out_dir}/quotes")
-        shipping.unrated_shipments(spark, args.data_dir).write.parquet(f"{args.out_dir}/unrated")
-        shipping.lowest_rates(spark, args.data_dir).write.parquet(f"{args.out_dir}/lowest")
+        shipping.quote_shipments_job(spark, args.data_dir, args.out_dir)
     elif args.job == "apply-sku-updates":
         print(updates.apply_sku_updates_job(spark, args.data_dir, args.out_dir))
     spark.stop()

@@ -26,7 +26,7 @@ BASE10_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Date-time layout of the catalog's available-from field.
 AVAILABLE_FROM_FORMAT = "yyyy-MM-dd HH:mm:ss"
-AVAILABLE_FROM_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+AVAILABLE_FROM_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -53,16 +53,18 @@ NON_STOCK = "NON-STOCK"
 
 
 def assemble_entities(values: DataFrame, text_fields: dict[str, int], link_fields: dict[str, int],
-                      anchor: int, id_name: str = "entry_id") -> DataFrame:
+                      anchor: int | None, id_name: str = "entry_id") -> DataFrame:
     """Wide entities from per-field rows: one row per entry having an ``anchor`` row.
 
+    Without an anchor every entry that has any of the fields is kept.
+
     Each text column is the greatest ``value`` of its field id, each link
     column the greatest ``relation_id``; NULL without a row.  One grouping on
     the entry id (map-side combined) replaces a join per field.
     """
-    ids = {anchor, *text_fields.values(), *link_fields.values()}
+    ids = {*text_fields.values(), *link_fields.values()} | ({anchor} if anchor is not None else set())
     rows = values.filter(F.col("field_id").isin(*sorted(ids)))
-    aggs = [F.max(F.col("field_id") == F.lit(anchor)).alias("_anchored")]
+    aggs = [F.max(F.lit(True) if anchor is None else F.col("field_id") == F.lit(anchor)).alias("_anchored")]
     for name, fid in text_fields.items():
         aggs.append(F.max(F.when(F.col("field_id") == F.lit(fid), F.col("value"))).alias(name))
     for name, fid in link_fields.items():

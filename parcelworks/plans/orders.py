@@ -195,7 +195,7 @@ pf AS (
     max(value) FILTER (WHERE field_id = 1693) AS isbn,
     max(value) FILTER (WHERE field_id = 1675) AS is_digital,
     max(value) FILTER (WHERE field_id = 1191) AS is_pre_order
-  FROM field_values GROUP BY entry_id HAVING count(*) FILTER (WHERE field_id = 75) > 0)"""
+  FROM field_values GROUP BY entry_id)"""
 
 ENRICHED_ORDER_LINES_SQL = "WITH " + _SQL_PRODUCT_FIELDS + """,
 lv AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY option_id ORDER BY row_id DESC) AS rn

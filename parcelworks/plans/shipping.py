@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.operators import shipping as ship
+from parcelworks.session import new_run_dir
 from parcelworks.sources.tables import SCHEMAS, Tables
 
 # Tier a customer picks when no choice is given.
@@ -88,18 +89,35 @@ RATE_PER_TIER_SQL = "WITH " + _SQL_PER_TIER + """
 SELECT shipment_id, tier_key, rate_id, tier, max_weight, price, delivery FROM pt"""
 
 
-def quote_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def quoted_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked shipping options per shipment: one per tier, plus free shipping when asked."""
     t = Tables(spark, data_dir)
     return ship.quote_shipments(t.shipments, t.countries, t.rates, t.rate_labels)
 
 
+def quote_shipments_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write every shipment's options, its lowest option, and the shipments without a rate.
+
+    Returns the options as written; the lowest ones are taken from them.
+    """
+    quoted_options(spark, data_dir).write.parquet(f"{out_dir}/quotes")
+    quotes = spark.read.parquet(f"{out_dir}/quotes")
+    ship.lowest_rate(quotes).write.parquet(f"{out_dir}/lowest")
+    unrated_shipments(spark, data_dir).write.parquet(f"{out_dir}/unrated")
+    return quotes
+
+
+def quote_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the quote job and return the ranked options per shipment."""
+    return quote_shipments_job(spark, data_dir, new_run_dir(spark, "quote_shipments"))
+
+
 QUOTE_SHIPMENTS_SQL = "WITH " + _SQL_PER_TIER + " SELECT * FROM quotes"
 
 
 def lowest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quotable shipment's first-ranked option."""
-    return ship.lowest_rate(quote_shipments(spark, data_dir))
+    return ship.lowest_rate(quoted_options(spark, data_dir))
 
 
 LOWEST_RATES_SQL = "WITH " + _SQL_PER_TIER + """
@@ -108,7 +126,7 @@ SELECT shipment_id, tier_key, tier, price, delivery FROM quotes WHERE rank = 1""
 
 def rate_option_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's options as one map keyed by lower-cased tier."""
-    return ship.rate_options(quote_shipments(spark, data_dir))
+    return ship.rate_options(quoted_options(spark, data_dir))
 
 
 RATE_OPTION_MAPS_SQL = "WITH " + _SQL_PER_TIER + """
@@ -130,7 +148,7 @@ WHERE shipment_id NOT IN (SELECT shipment_id FROM m)"""
 def chosen_rates(spark: SparkSession, data_dir: str, choice: str = DEFAULT_CHOICE) -> DataFrame:
     """Each shipment with its quoted option for the customer's chosen tier, or nothing."""
     t = Tables(spark, data_dir)
-    return ship.choose_rate(t.shipments, quote_shipments(spark, data_dir), choice)
+    return ship.choose_rate(t.shipments, quoted_options(spark, data_dir), choice)
 
 
 CHOSEN_RATES_SQL = "WITH " + _SQL_PER_TIER + """

@@ -99,18 +99,18 @@ def start_stock_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Reconcile every stock snapshot that lands and write its dated report.
 
-    Results are kept per snapshot file name; the newest name is current, and
-    a snapshot older than one already reconciled is skipped.
+    Results are kept per snapshot file name, late and older ones too; the newest name is
+    current.
     """
     shop = inv.shop_stock_levels(cat.product_variants(cat.assemble_products(values), variants))
     pending = inv.pending_quantities(lines, cat.physical_product_ids(values))
 
     def reconcile(batch: DataFrame, batch_id: int) -> None:
-        # Only the newest file of the batch matters, and only when it is newer
-        # than every snapshot reconciled before: one scalar per batch.
-        name = batch.agg(F.max("file_name")).first()[0]
-        if name is None or name <= (_newest_reconciled(spark, out_dir) or ""):
-            return
+        # One name per day's snapshot: a short list however large the files are.
+        for row in batch.select("file_name").distinct().orderBy("file_name").collect():
+            reconcile_file(batch, row["file_name"])
+
+    def reconcile_file(batch: DataFrame, name: str) -> None:
         snapshot = feeds.stock_snapshot(batch.filter(F.col("file_name") == F.lit(name)))
         matched = inv.feed_matched_items(shop, snapshot)
         found = inv.stock_discrepancies(inv.stock_manifest(snapshot, matched, pending))
@@ -139,15 +139,6 @@ def _reconciled(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema("snapshot_file string").parquet(os.path.join(out_dir, RECONCILED))
 
 
-def _newest_reconciled(spark: SparkSession, out_dir: str) -> str | None:
-    try:
-        return _reconciled(spark, out_dir).agg(F.max("snapshot_file")).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-
-
 def current_discrepancies(spark: SparkSession, out_dir: str) -> DataFrame:
     """Discrepancies against the newest snapshot reconciled so far."""
     results = spark.read.parquet(os.path.join(out_dir, RESULTS))

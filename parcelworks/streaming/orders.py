@@ -1,12 +1,14 @@
 """Continuous order export as order lines land.
 
-Order lines land in a folder as Parquet in the ``order_lines`` layout.  Each
-micro-batch keeps its lines (bucketed by order id, so later batches can read
-whole orders back cheaply), finds the orders its own lines make qualify, and
-exports those not exported before.  A ledger of exported orders, one folder per batch, makes
-every order go out exactly once; a replayed batch rewrites only its own
-folders and ignores its own earlier ledger entries, so stops, restarts and
-retries neither lose nor repeat an order.
+Order lines land in a folder as Parquet in the ``order_lines`` layout.  The lines
+of orders not exported yet are carried from batch to batch, the newest version of
+each line only.  An order goes out once one of its lines qualifies and its header
+is there, whichever comes last.  Lines that land or change after that are listed
+apart, as the warehouse has not seen them.
+
+Every batch writes folders named after itself and reads those of the batch before
+it, so a replayed batch rewrites its own output and stops, restarts and retries
+neither lose nor repeat an order.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from parcelworks.operators import catalog as cat
 from parcelworks.operators import documents as docs
@@ -24,19 +25,18 @@ from parcelworks.operators import orders as ops
 from parcelworks.sinks.xml_batches import write_order_batch
 from parcelworks.sources.tables import SCHEMAS
 
-LINES = "lines"
+OPEN = "open_lines"
 LEDGER = "exported"
+LATE = "late_lines"
 OUTBOX = "outbox"
 
-# Buckets of the stored lines: a batch reads back only the buckets of the
-# orders it exports.  Raise it with the data volume (more, smaller buckets).
-LINE_BUCKETS = 16
+LEDGER_SCHEMA = "order_id string, lines array<bigint>, batch_id bigint"
+_COLUMNS = SCHEMAS["order_lines"].fieldNames()
+#: Of two versions that land together, the one further through the warehouse is the newer.
+_PROGRESS = ["is_dispatched", "is_sent", "is_exported", "is_approved", "date_added"]
 
-LINE_STORE_SCHEMA = StructType(SCHEMAS["order_lines"].fields + [
-    StructField("batch_id", LongType()), StructField("bucket", IntegerType())])
 
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as err:
@@ -45,47 +45,53 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def order_bucket(order_id: Column, buckets: int = LINE_BUCKETS) -> Column:
-    """The storage bucket of an order id (stable hash, ``buckets`` values)."""
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
+def _line_hash() -> Column:
+    return F.xxhash64(*_COLUMNS)
+
+
+def newest_versions(carried: DataFrame, landed: DataFrame) -> DataFrame:
+    """One row per order and line: the landed version if there is one, else the carried one."""
+    rows = carried.withColumn("_landed", F.lit(0)).unionByName(landed.withColumn("_landed", F.lit(1)))
+    rest = [c for c in _COLUMNS if c not in _PROGRESS]
+    newest = F.max(F.struct("_landed", *_PROGRESS, *rest)).alias("_newest")
+    return (rows.groupBy(F.col("order_id").alias("_order"), F.col("line_no").alias("_line")).agg(newest)
+            .select(*(F.col(f"_newest.{c}").alias(c) for c in _COLUMNS)))
 
 
 def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                               headers: DataFrame, countries: DataFrame, values: DataFrame,
-                              variants: DataFrame, max_files_per_trigger: int | None = None,
-                              buckets: int = LINE_BUCKETS) -> StreamingQuery:
+                              variants: DataFrame, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Export approved, unexported orders with a physical item as their lines land.
 
-    An order qualifies through one of its own lines, so a batch's lines alone
-    show which orders newly qualify; whole orders are then read back only for
-    those, from line storage bucketed by order id (a bounded bucket list
-    prunes the read).  Work per batch follows the batch, not the history.
+    Work per batch follows the landed lines and the orders still open.  Of past exports
+    only the ledger is read: order ids and a hash per line.
     """
     physical = cat.physical_product_ids(values)
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        # The folders named after this batch belong to it alone; a replay rewrites them.
-        bucket = order_bucket(F.col("order_id"), buckets)
-        (batch.withColumn("bucket", bucket).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket")
-         .parquet(os.path.join(out_dir, LINES, f"batch_id={batch_id}")))
-        ledger = _read(spark, os.path.join(out_dir, LEDGER), "order_id string, batch_id bigint")
-        earlier = ledger.filter(F.col("batch_id") != F.lit(batch_id)).select("order_id")
-        cohort = (ops.select_orders(batch, physical)
-                  .join(headers.select("order_id"), on="order_id", how="left_semi")
-                  .join(earlier, on="order_id", how="left_anti"))
-        target = os.path.join(out_dir, LEDGER, f"batch_id={batch_id}")
-        cohort.select("order_id").write.mode("overwrite").parquet(target)
-        chosen = spark.read.parquet(target)
-        # At most ``buckets`` small integers reach the driver, to prune the read.
-        touched = [r.bucket for r in chosen.select(order_bucket(F.col("order_id"), buckets).alias("bucket"))
-                   .distinct().collect()]
-        if not touched:
+        def folder(kind: str, number: int = batch_id) -> str:
+            return os.path.join(out_dir, kind, f"batch_id={number}")
+
+        ledger = (_read(spark, os.path.join(out_dir, LEDGER), LEDGER_SCHEMA)
+                  .filter(F.col("batch_id") < F.lit(batch_id)).select("order_id", "lines"))
+        landed = batch.select(*_COLUMNS).distinct()
+        (landed.join(ledger, on="order_id").filter(~F.array_contains("lines", _line_hash())).select(*_COLUMNS)
+         .write.mode("overwrite").parquet(folder(LATE)))
+        carried = _read(spark, folder(OPEN, batch_id - 1), SCHEMAS["order_lines"])
+        fresh = landed.join(ledger.select("order_id"), on="order_id", how="left_anti")
+        work = os.path.join(out_dir, "work", f"batch_id={batch_id}")
+        newest_versions(carried, fresh).write.mode("overwrite").parquet(work)
+        lines = spark.read.schema(SCHEMAS["order_lines"]).parquet(work)
+        cohort = ops.select_orders(lines, physical).join(headers.select("order_id"), on="order_id", how="left_semi")
+        (lines.join(cohort.select("order_id"), on="order_id", how="left_semi")
+         .groupBy("order_id").agg(F.collect_list(_line_hash()).alias("lines"))
+         .write.mode("overwrite").parquet(folder(LEDGER)))
+        chosen = spark.read.parquet(folder(LEDGER)).select("order_id")
+        (lines.join(chosen, on="order_id", how="left_anti").write.mode("overwrite").parquet(folder(OPEN)))
+        if chosen.isEmpty():
             return
-        stored = (spark.read.schema(LINE_STORE_SCHEMA).parquet(os.path.join(out_dir, LINES))
-                  .filter(F.col("bucket").isin(touched)).drop("batch_id", "bucket"))
-        lines = stored.join(chosen, on="order_id", how="left_semi")
-        documents = docs.build_documents(chosen, lines, headers, countries, values, variants)
+        documents = docs.build_documents(chosen, lines.join(chosen, on="order_id", how="left_semi"),
+                                         headers, countries, values, variants)
         write_order_batch(documents, os.path.join(out_dir, OUTBOX), None,
                           name=f"orders-stream-{batch_id:08d}", mode="overwrite")
 
@@ -98,5 +104,10 @@ def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: st
 
 def exported_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(order_id, batches)``: every exported order and how many batches carried it."""
-    ledger = _read(spark, os.path.join(out_dir, LEDGER), "order_id string, batch_id bigint")
+    ledger = _read(spark, os.path.join(out_dir, LEDGER), LEDGER_SCHEMA)
     return ledger.groupBy("order_id").agg(F.countDistinct("batch_id").alias("batches"))
+
+
+def late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines that landed, or landed with other values, after their order was exported."""
+    return _read(spark, os.path.join(out_dir, LATE), SCHEMAS["order_lines"])

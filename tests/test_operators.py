@@ -208,7 +208,7 @@ def test_plans_have_no_python_udf_or_nested_loop(spark, operator):
     from conftest import data_root
     from parcelworks.plans import catalog, inventory, orders, shipping
     folder = f"{data_root()}/sf0.001"
-    df = {"quote": shipping.quote_shipments, "catalog": catalog.catalog_items,
+    df = {"quote": shipping.quoted_options, "catalog": catalog.catalog_items,
           "manifest": inventory.stock_manifest, "totals": orders.export_order_totals}[operator](spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):

@@ -71,25 +71,61 @@ def test_stock_stream_keeps_the_newest_snapshot(spark, tmp_path):
         streams.start_stock_stream(spark, f"{landing}/*", out, ckpt, lines, values, variants).awaitTermination()
     got = [(r.sku, r.kind) for r in streams.current_discrepancies(spark, out).collect()]
     assert got == [("GHOST", "unknown_sku")]
-    assert sorted(os.listdir(os.path.join(out, streams.REPORTS))) == ["ProductStock_20180731"]
+    # The late, older snapshot gets its own dated report and leaves the newest one current.
+    assert sorted(os.listdir(os.path.join(out, streams.REPORTS))) == ["ProductStock_20180730", "ProductStock_20180731"]
 
 
-def test_order_export_stream_exports_each_order_once(spark, tmp_path):
+def test_two_snapshots_in_one_batch_each_get_a_report(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    files = {f"stock/ProductStock_2018073{d}.csv": ["Product Code,Available Stock", f"GHOST-{d},3"] for d in (0, 1)}
+    _feed(spark, files).write.parquet(os.path.join(landing, "drop"))
+    streams.start_stock_stream(spark, f"{landing}/*", out, ckpt, _lines(spark, []), spark.createDataFrame([], SCHEMAS["field_values"]),
+                               spark.createDataFrame([], SCHEMAS["variants"])).awaitTermination()
+    assert len(os.listdir(os.path.join(out, streams.REPORTS))) == 2
+    assert [r.sku for r in streams.current_discrepancies(spark, out).collect()] == ["GHOST-1"]
+
+
+def _export(spark, tmp_path, number, lines, headers):
+    """Land one more drop, run the order stream over it with the headers known by then, return the output folder."""
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
     values = spark.createDataFrame([(101, 75, "Pen", None), (101, 1675, "no", None)], SCHEMAS["field_values"])
-    variants = spark.createDataFrame([], SCHEMAS["variants"])
     countries = spark.createDataFrame([("GB", "United Kingdom", "1")], SCHEMAS["countries"])
     address = F.struct(*[F.lit("x").alias(f) for f in (
         "forenames", "surname", "line1", "line2", "line3", "city", "county", "postcode", "country", "phone")])
-    headers = spark.createDataFrame([("O1", dt.datetime(2018, 1, 1)), ("O2", dt.datetime(2018, 1, 1))],
-                                    "order_id string, date_added timestamp_ntz").select(
+    known = spark.createDataFrame([(h, dt.datetime(2018, 1, 1)) for h in headers],
+                                  "order_id string, date_added timestamp_ntz").select(
         "order_id", "date_added", F.lit("a@example.com").alias("email"), F.lit("card").alias("payment_method"),
         F.lit("t").alias("transaction_id"), address.alias("billing"), address.alias("delivery"))
+    lines.write.parquet(os.path.join(landing, f"drop{number}"))
+    order_streams.start_order_export_stream(spark, f"{landing}/*", out, ckpt, known, countries, values,
+                                            spark.createDataFrame([], SCHEMAS["variants"])).awaitTermination()
+    return out
+
+
+def _exported(spark, out):
+    return {r.order_id: r.batches for r in order_streams.exported_orders(spark, out).collect()}
+
+
+def test_order_export_stream_exports_each_order_once(spark, tmp_path):
     first = _lines(spark, [("O1", 1, "101", False), ("O2", 1, "shipping", False)])
     second = _lines(spark, [("O1", 2, "101", False), ("O2", 2, "101", False)])
     for i, drop in enumerate((first, second, first)):  # the first drop lands again, unchanged
-        drop.write.parquet(os.path.join(landing, f"drop{i}"))
-        order_streams.start_order_export_stream(spark, f"{landing}/*", out, ckpt, headers, countries, values,
-                                                variants).awaitTermination()
-    got = {r.order_id: r.batches for r in order_streams.exported_orders(spark, out).collect()}
-    assert got == {"O1": 1, "O2": 1}
+        out = _export(spark, tmp_path, i, drop, ["O1", "O2"])
+    assert _exported(spark, out) == {"O1": 1, "O2": 1}
+    assert [(r.order_id, r.line_no) for r in order_streams.late_lines(spark, out).collect()] == [("O1", 2)]
+
+
+def test_order_with_a_late_header_is_exported_when_the_header_arrives(spark, tmp_path):
+    out = _export(spark, tmp_path, 0, _lines(spark, [("O1", 1, "101", False)]), [])
+    assert _exported(spark, out) == {}
+    out = _export(spark, tmp_path, 1, _lines(spark, [("O9", 1, "shipping", False)]), ["O1"])
+    assert _exported(spark, out) == {"O1": 1}
+
+
+def test_a_line_that_lands_again_approved_is_charged_once(spark, tmp_path):
+    approved = _lines(spark, [("O1", 1, "101", False)])
+    _export(spark, tmp_path, 0, approved.withColumn("is_approved", F.lit(False)), ["O1"])
+    out = _export(spark, tmp_path, 1, approved, ["O1"])
+    assert _exported(spark, out) == {"O1": 1}
+    text = "".join(r.value for r in spark.read.option("recursiveFileLookup", "true").text(os.path.join(out, order_streams.OUTBOX)).collect())
+    assert text.count("<product>") == 1
