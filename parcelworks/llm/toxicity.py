@@ -104,12 +104,14 @@ def read_windows(model: Model, gates: np.ndarray, index: np.ndarray, size: np.nd
     return _sigmoid(pooled @ model["out"] + model["constant"])
 
 
-def evidence(bucket: np.ndarray, text: np.ndarray, toxic: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """How much likelier each bucket is in toxic texts, one of them left out, and whether LEAST_TEXTS texts have it."""
-    seen = np.unique(bucket * len(toxic) + text)
+def evidence(seen: np.ndarray, toxic: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How much likelier each bucket is in toxic texts, one of them left out, and whether LEAST_TEXTS texts have it.
+
+    ``seen`` holds bucket * number of texts + text once for each bucket of each text.
+    """
     bad, clean = (np.bincount(seen[toxic[seen % len(toxic)] == side] // len(toxic), minlength=size) for side in (True, False))
     odds = np.log((np.maximum(bad - 1, 0) + 0.5) / toxic.sum()) - np.log((clean + 0.5) / (~toxic).sum())
-    return odds, bad + clean >= LEAST_TEXTS
+    return odds.astype(np.float32), bad + clean >= LEAST_TEXTS
 
 
 def learn_windows(model: Model, memory: Model, known: dict[str, np.ndarray], inputs: tuple, index: np.ndarray, size: np.ndarray,
@@ -209,16 +211,28 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
     toxic = sample["label"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return model
-    (texts,) = text_slices(sample["text"].combine_chunks(), limit=1 << 40)
-    words = split_words(texts.data, texts.offsets)
-    start, size, text = windows_of(words.bounds)
-    word, runs, runs_of = word_features(texts.data, words.start, words.end)
+    parts, seen, bounds = [], [], [np.zeros(1, np.int64)]
+    for texts in text_slices(sample["text"].combine_chunks()):
+        words = split_words(texts.data, texts.offsets)
+        found = word_features(texts.data, words.start, words.end)
+        text = texts.first + np.repeat(np.arange(texts.last - texts.first), np.diff(words.bounds))
+        parts.append([x.astype(np.int32) for x in found])
+        seen.append([np.unique(x * len(toxic) + own) for x, own in zip(found, (text, np.repeat(text, found[2])))])
+        bounds.append(np.diff(words.bounds))
+    word, runs, runs_of = (np.concatenate(x) for x in zip(*parts))
     first_run = np.cumsum(runs_of) - runs_of
-    text_of = np.repeat(np.arange(len(toxic)), np.diff(words.bounds))
-    by_word, known_words = evidence(word, text_of, toxic, 1 << WORD_BITS)
-    by_run, known_runs = evidence(runs, np.repeat(text_of, runs_of), toxic, 1 << CHAR_BITS)
+    start, size, text = windows_of(np.cumsum(np.concatenate(bounds)))
+    (by_word, known_words), (by_run, known_runs) = (
+        evidence(np.concatenate(own), toxic, 1 << bits) for own, bits in zip(zip(*seen), (WORD_BITS, CHAR_BITS)))
     known = {"words": known_words, "chars": known_runs}
     worst = np.maximum(by_word[word], np.maximum.reduceat(by_run[runs], first_run))
+
+    def inputs_of(windows: np.ndarray) -> tuple[tuple, np.ndarray]:
+        """Features of the words of some windows, and the windows as places among these words."""
+        used, back = np.unique(places[windows], return_inverse=True)
+        own = word[used], runs[ragged_positions(first_run[used], runs_of[used])], runs_of[used]
+        return own, back.reshape(len(windows), -1)
+
     places = start[:, None] + np.minimum(np.arange(WINDOW), size[:, None] - 1)
     order = np.lexsort((-worst[places].max(axis=1), text))
     best = order[np.flatnonzero(np.diff(text[order], prepend=-1))]
@@ -226,15 +240,16 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
     hard = clean
     for step in range(ROUNDS * BATCHES):
         if step and step % BATCHES == 0:
-            gates = word_inputs(model, word, runs, runs_of) @ model["enter"] + model["bias"][:, None]
-            score = np.concatenate([read_windows(model, gates, places[own], size[own])
-                                    for own in np.array_split(clean, 1 + len(clean) // 2048)])
+            score = []
+            for own in np.array_split(clean, 1 + len(clean) // 2048):
+                inputs, index = inputs_of(own)
+                gates = word_inputs(model, *inputs) @ model["enter"] + model["bias"][:, None]
+                score.append(read_windows(model, gates, index, size[own]))
+            score = np.concatenate(score)
             hard = clean[np.argsort(-score)[:max(BATCH, len(clean) // 50)]]
         own = np.concatenate([random.choice(x, n) for x, n in ((bad, BATCH // 2), (clean, BATCH // 4), (hard, BATCH // 4))])
-        index = places[own]
-        used, back = np.unique(index, return_inverse=True)
-        inputs = word[used], runs[ragged_positions(first_run[used], runs_of[used])], runs_of[used]
-        learn_windows(model, memory, known, inputs, back.reshape(index.shape), size[own], toxic[text[own]], rate=0.05)
+        inputs, index = inputs_of(own)
+        learn_windows(model, memory, known, inputs, index, size[own], toxic[text[own]], rate=0.05)
     model["constant"] += np.log(toxic.sum() / len(text)).astype(np.float32)  # batches held half toxic windows
     return model
 
