@@ -1,9 +1,9 @@
 """CSV field splitting for feed lines held as text rows.
 
 The warehouse sends CSV files whose header differs between files.  Feed lines
-arrive as ``(file_name, line_no, line)`` rows, so each line is split here with
-built-in expressions: commas separate fields, a field wholly enclosed in double
-quotes may hold commas, and a doubled quote inside it stands for one quote.
+are split here with built-in expressions: commas separate fields, a field that
+starts with a double quote may hold commas up to the closing quote, and a doubled
+quote inside it stands for one quote.
 """
 
 from __future__ import annotations
@@ -11,20 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A field with the comma before it.  A double quote encloses a field only as its first
+# character; elsewhere it is plain text.  An unclosed quote runs to the end of the line.
+_ENCLOSED = r'"([^"]*+(?:""[^"]*+)*+)"?'
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|\z)|[^,]*+)'
 
 
 def _unquote(field: Column) -> Column:
-    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, "^" + _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, "^" + _ENCLOSED, ""))).otherwise(field)
 
 
 def split_csv_line(line: Column) -> Column:
     """array<string> of the line's fields, unquoted."""
-    return F.transform(F.split(line, _SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), _unquote)
 
 
 def field_by_name(fields: Column, header: Column, name: str) -> Column:

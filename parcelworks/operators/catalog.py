@@ -303,3 +303,25 @@ def sku_collisions(rows: DataFrame) -> DataFrame:
 def with_generated_sku(items: DataFrame) -> DataFrame:
     return items.withColumn("generated_sku", generated_sku(
         F.col("description"), F.col("brand_name"), F.col("category_name")))
+
+
+def price_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Products of both catalogs whose price or VAT-free flag differs.
+
+    Both sides are grouped by entry id, so the join needs no further shuffle.
+    """
+    def prices(values: DataFrame, prefix: str) -> DataFrame:
+        fields = {name: PRODUCT_TEXT_FIELDS[name] for name in ("price", "is_vat_free")}
+        products = assemble_entities(values, fields, {}, NAME_FIELD, "product_id")
+        price = plain_decimal("price")
+        return products.select(
+            "product_id", price.alias(f"{prefix}_price"),
+            vat_exclusive_price(price, F.col("is_vat_free")).alias(f"{prefix}_ex_vat_price"),
+            F.col("is_vat_free").alias(f"{prefix}_is_vat_free"))
+
+    both = prices(before, "old").join(prices(now, "new"), on="product_id")
+    same = (F.col("old_price").eqNullSafe(F.col("new_price"))
+            & F.col("old_is_vat_free").eqNullSafe(F.col("new_is_vat_free")))
+    return both.filter(~same).select(
+        "product_id", "old_price", "new_price", "old_ex_vat_price", "new_ex_vat_price", "old_is_vat_free",
+        "new_is_vat_free")

@@ -26,8 +26,15 @@ def _yes(c: str) -> Column:
 LINE_FIELDS = {name: cat.PRODUCT_TEXT_FIELDS[name] for name in ("name", "sku", "isbn", "is_digital", "is_pre_order")}
 
 
-def enrich_lines(lines: DataFrame, values: DataFrame, variants: DataFrame) -> DataFrame:
-    """``lines`` plus title, is_shippable, sku, barcode, attr1, attr2, attribute_summary."""
+def is_shippable(is_digital: str, is_pre_order: str) -> Column:
+    return ~(_yes(is_digital) | _yes(is_pre_order))
+
+
+def enrich_lines(lines: DataFrame, values: DataFrame, variants: DataFrame, spread: str = "order_id") -> DataFrame:
+    """``lines`` plus title, is_shippable, sku, barcode, attr1, attr2, attribute_summary.
+
+    ``spread`` names the column that spreads lines without an option over the join.
+    """
     products = cat.assemble_entities(values, LINE_FIELDS, {}, None, "product_id").select(
         F.col("product_id").cast("string").alias("product_id"),
         F.col("name").alias("title"), F.col("sku").alias("_product_sku"), F.col("isbn").alias("_isbn"),
@@ -37,8 +44,8 @@ def enrich_lines(lines: DataFrame, values: DataFrame, variants: DataFrame) -> Da
     blank = is_blank(F.col("option_id"))
     few = latest.filter(blank).select(F.col("option_id").alias("_blank"), F.col("_found").alias("_v_blank"))
     many = latest.filter(~blank).select(F.col("option_id").alias("_option"), F.col("_found").alias("_v_option"))
-    # Lines without an option join on their order id, which no option has once it is marked.
-    with_variant = (lines.withColumn("_key", F.when(blank, F.concat(F.lit(" "), "order_id")).otherwise(F.col("option_id")))
+    # Lines without an option join on their spread value, which no option has once it is marked.
+    with_variant = (lines.withColumn("_key", F.when(blank, F.concat(F.lit(" "), spread)).otherwise(F.col("option_id")))
                     .join(F.broadcast(few), F.col("option_id") == F.col("_blank"), "left")
                     .join(many, F.col("_key") == F.col("_option"), "left")
                     .withColumn("_v", F.coalesce("_v_option", "_v_blank"))
@@ -52,7 +59,7 @@ def enrich_lines(lines: DataFrame, values: DataFrame, variants: DataFrame) -> Da
     attr2 = F.when(F.col("_v_found"), F.col("_v_attr2")).otherwise(F.lit(""))
     return enriched.select(
         *lines.columns, "title",
-        (~(_yes("_is_digital") | _yes("_is_pre_order"))).alias("is_shippable"),
+        is_shippable("_is_digital", "_is_pre_order").alias("is_shippable"),
         F.when(no_option, F.col("_product_sku")).otherwise(F.col("_v_sku")).alias("sku"),
         barcode.alias("barcode"), attr1.alias("attr1"), attr2.alias("attr2"),
         attribute_summary(attr1, attr2).alias("attribute_summary"))

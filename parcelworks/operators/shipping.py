@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelworks.operators.orders import full_name
+
 TIER_SECTION = "shipping-tiers"
 ESTIMATE_SECTION = "shipping-delivery-estimates"
 
@@ -117,3 +119,30 @@ def quote_shipments(shipments: DataFrame, countries: DataFrame, rates: DataFrame
     matches = matching_rates(shipment_zones(shipments, countries), rate_card(rates, labels))
     return rank_rates(add_free_shipping(rate_per_tier(matches))).select(
         "shipment_id", "tier_key", "tier", "max_weight", "price", "delivery", "rank")
+
+
+def order_requests(headers: DataFrame, weights: DataFrame, sender: Column) -> DataFrame:
+    """One shipment request per order header: addresses, parcel weight and the order id as invoice number.
+
+    ``weights`` holds ``order_id, weight_grams``; an order without a row there weighs 0.
+    The parcel goes to the delivery address, or to the billing address without one.
+    """
+    to = F.coalesce("delivery", "billing")
+    address = F.struct(full_name(to).alias("name"), to["line1"].alias("street1"), to["line2"].alias("street2"),
+                       to["city"].alias("city"), to["postcode"].alias("zip"), to["country"].alias("country"),
+                       to["phone"].alias("phone"))
+    weight = F.coalesce("weight_grams", F.lit(0)).cast("decimal(18,3)")
+    return headers.join(weights, on="order_id", how="left").select(
+        address.alias("to_address"), sender.alias("from_address"), F.struct(weight.alias("weight")).alias("parcel"),
+        F.struct(F.col("order_id").alias("invoice_number")).alias("options"), F.lit(False).alias("free_shipping"))
+
+
+def cheapest_rates(requests: DataFrame, countries: DataFrame, card: DataFrame) -> DataFrame:
+    """Each request with its zone and cheapest paid rate, or the carrier's error text."""
+    zoned = shipment_zones(requests.withColumn("shipment_id", F.col("options.invoice_number")), countries)
+    best = (rate_per_tier(matching_rates(zoned, card)).groupBy("shipment_id")
+            .agg(F.min(F.struct("price", "tier_key", "tier", "delivery")).alias("_best")))
+    return zoned.join(best, on="shipment_id", how="left").select(
+        F.col("shipment_id").alias("order_id"), "country", F.col("parcel.weight").alias("weight_grams"), "zone",
+        "_best.tier", "_best.price", "_best.delivery",
+        F.when(F.col("_best").isNull(), F.lit(NO_RATES_ERROR)).alias("error"))

@@ -159,6 +159,26 @@ FROM (SELECT product_id, is_vat_free, """ + _SQL_DEC.format(c="price", p=18, s=2
     _SQL_DEC.format(c="customs_price", p=18, s=2) + """ AS cost_price FROM products)"""
 
 
+def catalog_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose price or VAT-free flag changed since the previous catalog export."""
+    t = Tables(spark, data_dir)
+    return cat.price_changes(t.field_values_before, t.field_values)
+
+
+CATALOG_PRICE_CHANGES_SQL = "WITH " + ", ".join(f"""{name} AS (
+  SELECT product_id, price, is_vat_free,
+    CAST(CASE WHEN is_vat_free = 'no' THEN round(price * 0.8, 2) ELSE price END AS DECIMAL(18,2)) AS ex_vat_price
+  FROM (SELECT product_id, is_vat_free, {_SQL_DEC.format(c="price", p=18, s=2)} AS price
+        FROM (SELECT entry_id AS product_id, max(value) FILTER (WHERE field_id = 761) AS price,
+                     max(value) FILTER (WHERE field_id = 964) AS is_vat_free
+              FROM {table} GROUP BY entry_id HAVING count(*) FILTER (WHERE field_id = 75) > 0)))"""
+    for name, table in (("b", "field_values_before"), ("n", "field_values"))) + """
+SELECT product_id, b.price AS old_price, n.price AS new_price, b.ex_vat_price AS old_ex_vat_price,
+       n.ex_vat_price AS new_ex_vat_price, b.is_vat_free AS old_is_vat_free, n.is_vat_free AS new_is_vat_free
+FROM b JOIN n USING (product_id)
+WHERE b.price IS DISTINCT FROM n.price OR b.is_vat_free IS DISTINCT FROM n.is_vat_free"""
+
+
 def numbered_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog rows numbered 1, 2, 3 ... in product-name order."""
     items = _catalog_items(spark, data_dir).select("product_id", "source_option_id", "name")

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from parcelworks.operators import batches as bat
 from parcelworks.operators import documents as docs
 from parcelworks.operators import orders as ops
+from parcelworks.plans.batches import SQL_DOCUMENTS
 from parcelworks.plans.orders import EXPORT_ORDERS_SQL, export_cohort, export_order_totals
 from parcelworks.session import ensure_lineage_dir, new_run_dir
 from parcelworks.sinks.snapshots import write_snapshot
 from parcelworks.sinks.xml_batches import write_order_batch
 from parcelworks.sources.tables import Tables
-from parcelworks.sources.xml_batches import read_order_batches
+from parcelworks.sources.xml_batches import parse_order_documents, read_order_batches
 
 
 def document_rows(t: Tables, cohort: DataFrame, layout: str = docs.EXPORT) -> DataFrame:
@@ -97,12 +98,20 @@ def order_batch_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_BATCH_ROUNDTRIP_SQL = "SELECT order_id, 1 AS copies FROM (" + EXPORT_ORDERS_SQL + ")"
 
 
-def mark_sent_job(spark: SparkSession, lines: DataFrame, batches_path: str, listing: DataFrame,
-                  out_dir: str) -> str:
-    """Flag sent every line of the orders inside batches that reached the remote folder.
-
-    Order ids are read back from the batch files under ``batches_path``; the
-    next ``order_lines`` snapshot is written under ``out_dir``.
-    """
-    sent = bat.delivered_orders(read_order_batches(spark, batches_path), listing)
-    return write_snapshot(ops.mark_lines(ops.distinct_lines(lines), sent, "is_sent"), out_dir, "order_lines")
+def mark_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next order lines, with every line of the orders in delivered batches flagged sent."""
+    t = Tables(spark, data_dir)
+    documents = parse_order_documents(t.batch_documents).filter(F.col("order_id").isNotNull())
+    sent = bat.delivered_orders(documents.withColumnRenamed("file_name", "batch"), t.batch_files)
+    marked = ops.mark_lines(ops.distinct_lines(t.order_lines), sent, "is_sent")
+    return spark.read.parquet(write_snapshot(marked, new_run_dir(spark, "mark_sent"), "order_lines"))
+
+
+MARK_SENT_SQL = "WITH " + SQL_DOCUMENTS + """,
+named AS (SELECT replace(regexp_extract(path, '[^/]*$', 0), ':', '-') AS name, location FROM batch_files
+          WHERE ends_with(path, '.xml')),
+sent AS (SELECT order_id FROM readable WHERE replace(file_name, ':', '-') IN (
+  SELECT name FROM named WHERE location = 'outbox' INTERSECT SELECT name FROM named WHERE location = 'remote'))
+SELECT order_id, line_no, product_id, option_id, quantity, amount, date_added, fulfilment_status,
+       is_approved, is_exported, is_sent OR order_id IN (SELECT order_id FROM sent) AS is_sent, is_dispatched
+FROM (SELECT DISTINCT * FROM order_lines)"""

@@ -9,13 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworks.operators import catalog as cat
+from parcelworks.operators import orders as ops
 from parcelworks.operators import shipping as ship
+from parcelworks.operators.enrichment import is_shippable
+from parcelworks.functions.text import plain_decimal
+from parcelworks.plans.orders import EXPORT_ORDERS_SQL, export_cohort
 from parcelworks.session import new_run_dir
 from parcelworks.sources.tables import SCHEMAS, Tables
 
 # Tier a customer picks when no choice is given.
 DEFAULT_CHOICE = "express"
 
+# Sender written on a request unless the caller gives another.
+SENDER = {"company": "Web store", "street1": None, "street2": None, "city": None, "country": "GB", "zip": None,
+          "phone": None}
+
 
 def shipment_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's destination country and its shipping zone."""
@@ -160,3 +169,55 @@ def parse_shipment_requests(requests: DataFrame) -> DataFrame:
     """Typed shipment records from a ``json`` text column of shipment requests."""
     parsed = requests.select(F.from_json(F.col("json"), SCHEMAS["shipments"]).alias("s"))
     return parsed.select("s.*")
+
+
+def order_weights(t: Tables, cohort: DataFrame) -> DataFrame:
+    """``order_id, weight_grams``: what the shippable goods of each order of ``cohort`` weigh."""
+    fields = {name: cat.PRODUCT_TEXT_FIELDS[name] for name in ("is_digital", "is_pre_order", "weight")}
+    products = cat.assemble_entities(t.field_values, fields, {}, None, "product_id").select(
+        F.col("product_id").cast("string").alias("product_id"),
+        is_shippable("is_digital", "is_pre_order").alias("_ships"), plain_decimal("weight", 18, 9).alias("_kg"))
+    lines = t.order_lines.join(cohort.select("order_id"), on="order_id", how="left_semi")
+    goods = ops.distinct_lines(lines, ["product_id", "quantity"]).filter(F.col("quantity") > 0)
+    grams = F.col("quantity").cast("decimal(15,0)") * F.col("_kg") * 1000
+    return (goods.join(products.filter("_ships"), on="product_id", how="inner").groupBy("order_id")
+            .agg(F.round(F.sum(grams), 3).cast("decimal(18,3)").alias("weight_grams")))
+
+
+def prepare_shipments_job(spark: SparkSession, data_dir: str, out_dir: str, sender: dict | None = None) -> DataFrame:
+    """Write a shipment request for every order due for export and quote the requests as written."""
+    t = Tables(spark, data_dir)
+    cohort = export_cohort(spark, data_dir)
+    headers = t.order_headers.join(cohort.select("order_id"), on="order_id", how="left_semi")
+    address = F.struct(*(F.lit(value).cast("string").alias(name) for name, value in (sender or SENDER).items()))
+    ship.order_requests(headers, order_weights(t, cohort), address).write.parquet(f"{out_dir}/requests")
+    return ship.cheapest_rates(spark.read.parquet(f"{out_dir}/requests"), t.countries,
+                               ship.rate_card(t.rates, t.rate_labels))
+
+
+def prepare_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order due for export as a shipment with its weight and cheapest rate."""
+    return prepare_shipments_job(spark, data_dir, new_run_dir(spark, "prepare_shipments"))
+
+
+PREPARE_SHIPMENTS_SQL = "WITH due AS (" + EXPORT_ORDERS_SQL + """),
+p AS (SELECT CAST(entry_id AS VARCHAR) AS product_id, max(value) FILTER (WHERE field_id = 815) AS kg,
+        coalesce(max(value) FILTER (WHERE field_id = 1675) = 'yes', false)
+          OR coalesce(max(value) FILTER (WHERE field_id = 1191) = 'yes', false) AS stays
+      FROM field_values GROUP BY entry_id),
+g AS (SELECT l.order_id, sum(l.quantity * CASE WHEN regexp_matches(kg, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+                                               THEN TRY_CAST(kg AS DECIMAL(18,9)) END) * 1000 AS grams
+      FROM (SELECT DISTINCT * FROM order_lines) l JOIN p USING (product_id)
+      WHERE l.quantity > 0 AND NOT p.stays GROUP BY l.order_id),""" + _SQL_CARD + """,
+o AS (SELECT d.order_id, CASE WHEN h.delivery IS NULL THEN h.billing.country ELSE h.delivery.country END AS country,
+        CAST(round(coalesce(g.grams, 0), 3) AS DECIMAL(18,3)) AS weight_grams
+      FROM due d JOIN order_headers h USING (order_id) LEFT JOIN g USING (order_id)),
+z AS (SELECT o.*, c.zone FROM o LEFT JOIN countries c ON c.country_code = o.country),
+tiers AS (SELECT z.order_id, card.*, lower(tier) AS tier_key,
+            row_number() OVER (PARTITION BY z.order_id, lower(tier) ORDER BY max_weight, price, rate_id) AS band
+          FROM z JOIN card ON card.zone = z.zone AND z.weight_grams <= card.max_weight WHERE z.zone <> ''),
+best AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY price, tier_key) AS place
+         FROM tiers WHERE band = 1)
+SELECT z.order_id, z.country, z.weight_grams, z.zone, b.tier, b.price, b.delivery,
+  CASE WHEN b.order_id IS NULL THEN 'No rates found for the supplied shipment' END AS error
+FROM z LEFT JOIN best b ON b.order_id = z.order_id AND b.place = 1"""

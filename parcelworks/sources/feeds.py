@@ -79,6 +79,13 @@ def newest_file(feed: DataFrame) -> DataFrame:
     return feed.join(F.broadcast(newest), on="file_name", how="left_semi")
 
 
+def newest_snapshot_day(feed: DataFrame) -> DataFrame:
+    """One row with the ``day`` in the newest stock snapshot's name."""
+    newest = files_like(feed, STOCK_PREFIX).agg(F.max("file_name").alias("file_name"))
+    stamp = F.regexp_extract("file_name", "([0-9]{8})[^/]*$", 1)
+    return newest.select(F.try_to_timestamp(stamp, F.lit("yyyyMMdd")).cast("date").alias("day"))
+
+
 def stock_rows(feed: DataFrame) -> DataFrame:
     """Usable rows of every stock snapshot: sku text as written and its stock figure."""
     rows = usable_rows(feed_rows(feed))

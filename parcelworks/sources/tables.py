@@ -39,6 +39,8 @@ SCHEMAS: dict[str, StructType] = {
     "field_values": _struct(
         ("entry_id", LongType()), ("field_id", IntegerType()), ("value", StringType()),
         ("relation_id", LongType())),
+    "batch_documents": _struct(
+        ("document_id", LongType()), ("file_name", StringType()), ("document", StringType())),
     "field_registry": _struct(
         ("field_id", IntegerType()), ("section", StringType()), ("field", StringType())),
     "variants": _struct(
@@ -66,6 +68,8 @@ SCHEMAS: dict[str, StructType] = {
     "batch_files": _struct(
         ("path", StringType()), ("location", StringType()), ("listed_at", TimestampNTZType())),
 }
+# The catalog as it stood at the previous export.
+SCHEMAS["field_values_before"] = SCHEMAS["field_values"]
 
 # Tables whose size does not grow with the business (rate card, countries,
 # field registry): safe to broadcast whatever the data volume.

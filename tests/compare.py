@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ["order_lines", "order_headers", "field_values", "field_registry", "variants", "shipments",
-          "countries", "rates", "rate_labels", "feed_lines", "batch_files"]
+          "countries", "rates", "rate_labels", "feed_lines", "batch_files",
+          "batch_documents", "field_values_before"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
