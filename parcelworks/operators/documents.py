@@ -176,7 +176,7 @@ def build_documents(cohort: DataFrame, lines: DataFrame, headers: DataFrame, cou
               .withColumn("delivery_name", F.when(F.col("delivery").isNotNull(),
                                                   ops.full_name(F.col("delivery"))))
               .withColumn("_bc", F.col("billing.country")).withColumn("_dc", F.col("delivery.country"))
-              .join(F.broadcast(b), on="_bc", how="left").join(F.broadcast(d), on="_dc", how="left")
+              .join(b, on="_bc", how="left").join(d, on="_dc", how="left")
               .join(totals, on="order_id", how="left"))
     merch = order_lines.filter(ops.line_kind() == F.lit(ops.MERCHANDISE))
     products = product_lists(enrich.enrich_lines(merch, values, variants), layout)

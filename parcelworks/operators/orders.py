@@ -4,8 +4,7 @@ Orders are rows of ``order_lines`` grouped by ``order_id``.  Pseudo-products
 (shipping, discounts, gifts, subscriptions) are lines whose ``product_id`` is
 a word rather than a catalog entry id.  Every operator here is a
 ``DataFrame -> DataFrame`` transform; the work that groups by order shuffles on
-``order_id`` once and aggregates map-side first, so a very large order never
-lands whole in one task.
+``order_id`` once.
 """
 
 from __future__ import annotations
@@ -44,11 +43,13 @@ def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFr
 
     Rows sharing ``(order_id, line_no)`` are exact copies, so a plain hash
     ``distinct`` over the key and the ``columns`` a caller needs (all when
-    None) removes them, shuffling only those columns.
+    None) removes them, shuffling only those columns.  The rows are placed by
+    order, of which each has some hundred lines at most, so grouping or joining
+    the result by order needs no further shuffle.
     """
     if columns is not None:
         lines = lines.select("order_id", "line_no", *[c for c in columns if c not in ("order_id", "line_no")])
-    return lines.distinct()
+    return lines.repartition("order_id").distinct()
 
 
 def eligible_lines(lines: DataFrame, cutover: dt.datetime = CUTOVER,
@@ -129,8 +130,8 @@ def unit_price(amount: Column | str = "amount", quantity: Column | str = "quanti
 
 
 def _first_amount(kind: str) -> Column:
-    first = F.min(F.when(line_kind() == F.lit(kind), F.struct("line_no", "amount")))
-    return F.coalesce(first.getField("amount"), F.lit(0).cast("decimal(18,2)"))
+    first = F.min_by("amount", F.when(line_kind() == F.lit(kind), F.col("line_no")))
+    return F.coalesce(first, F.lit(0).cast("decimal(18,2)"))
 
 
 def order_total_columns() -> list[Column]:

@@ -1,15 +1,14 @@
 """Shipping quotes from a zone and weight-band rate card.
 
-The rate card, country list and rate labels are fixed-size reference tables,
-so they are broadcast explicitly: matching a shipment to its bands is a
-broadcast hash join on the zone with a ``weight <= max_weight`` residual, and
-shipments are never shuffled.  Per-shipment groups hold at most one row per
-tier, so the per-shipment ranking windows stay small.
+The rate card is gathered into one array of bands per zone and joined to the
+shipments once, on the zone.  Fitting bands, one rate per tier, the free
+option and the ranking are array functions on the shipment's own row, so
+shipments are read once and never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.operators.orders import full_name
@@ -25,12 +24,20 @@ NO_RATES_ERROR = "No rates found for the supplied shipment"
 
 RATE_VALUE = ["tier", "max_weight", "price", "delivery"]
 
+# Most rates a card may hold to be sent to every executor.
+BROADCAST_RATES = 100_000
+
+
+def _sent_if_small(bands: DataFrame, card: DataFrame) -> DataFrame:
+    """``bands``, made from ``card``, with a broadcast hint if the card is small; else Spark picks the join."""
+    return F.broadcast(bands) if card.limit(BROADCAST_RATES + 1).count() <= BROADCAST_RATES else bands
+
 
 def shipment_zones(shipments: DataFrame, countries: DataFrame) -> DataFrame:
     """Each shipment with its destination ``country`` and that country's ``zone``."""
     zones = countries.select(F.col("country_code").alias("country"), "zone")
     with_country = shipments.withColumn("country", F.col("to_address.country"))
-    return with_country.join(F.broadcast(zones), on="country", how="left")
+    return with_country.join(zones, on="country", how="left")
 
 
 def rate_card(rates: DataFrame, labels: DataFrame) -> DataFrame:
@@ -39,8 +46,8 @@ def rate_card(rates: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("label_id").alias("tier_id"), F.col("name").alias("tier"))
     estimates = labels.filter(F.col("section") == F.lit(ESTIMATE_SECTION)).select(
         F.col("label_id").alias("estimate_id"), F.col("name").alias("delivery"))
-    return (rates.join(F.broadcast(tiers), on="tier_id", how="inner")
-            .join(F.broadcast(estimates), on="estimate_id", how="inner")
+    return (rates.join(tiers, on="tier_id", how="inner")
+            .join(estimates, on="estimate_id", how="inner")
             .select("rate_id", "zone", "tier", "max_weight", "price", "delivery"))
 
 
@@ -50,75 +57,78 @@ def matching_rates(zoned: DataFrame, card: DataFrame) -> DataFrame:
     s = s.filter(F.col("zone").isNotNull() & (F.col("zone") != F.lit("")) & F.col("weight").isNotNull())
     c = card.withColumnRenamed("zone", "_card_zone")
     cond = (s["zone"] == c["_card_zone"]) & (s["weight"] <= c["max_weight"])
-    return s.join(F.broadcast(c), cond, how="inner").select(
+    return s.join(_sent_if_small(c, card), cond, how="inner").select(
         "shipment_id", "free_shipping", "rate_id", "tier", "max_weight", "price", "delivery")
 
 
-def rate_per_tier(matches: DataFrame) -> DataFrame:
-    """Per shipment and lower-cased tier: smallest band, then price, then rate id."""
-    best = F.min(F.struct("max_weight", "price", "rate_id", "tier", "delivery"))
-    return (matches.groupBy("shipment_id", F.lower(F.col("tier")).alias("tier_key"))
-            .agg(best.alias("_b"), F.max("free_shipping").alias("free_shipping"))
-            .select("shipment_id", "tier_key", "_b.rate_id", "_b.tier", "_b.max_weight",
-                    "_b.price", "_b.delivery", "free_shipping"))
+def rate_shipments(zoned: DataFrame, card: DataFrame) -> DataFrame:
+    """``zoned`` plus ``tier_rates``, an array that is NULL where no rate fits.
+
+    It holds one rate per lower-cased tier: the smallest band that carries the
+    parcel, then the lowest price, then the smallest rate id.
+    """
+    band = F.struct(F.lower("tier").alias("tier_key"), "max_weight", "price", "rate_id", "tier", "delivery")
+    bands = card.filter(F.col("zone") != F.lit("")).groupBy("zone").agg(F.sort_array(F.collect_list(band)).alias("_bands"))
+    fitting = zoned.join(_sent_if_small(bands, card), on="zone", how="left").withColumn(
+        "_fit", F.filter("_bands", lambda b: b["max_weight"] >= F.col("parcel.weight")))
+    first = F.filter("_fit", lambda b, i: (i == 0) | ~b["tier_key"].eqNullSafe(F.get("_fit", i - 1)["tier_key"]))
+    return fitting.withColumn("tier_rates", F.when(F.size("_fit") > 0, first)).drop("_bands", "_fit")
 
 
-def add_free_shipping(per_tier: DataFrame) -> DataFrame:
-    """Put a 'free' option first for shipments asking for it, replacing any kept 'free' key.
+def rate_per_tier(rated: DataFrame) -> DataFrame:
+    """One row per shipment and tier of ``tier_rates``."""
+    return rated.select("shipment_id", F.explode("tier_rates").alias("_r")).select(
+        "shipment_id", "_r.tier_key", "_r.rate_id", "_r.tier", "_r.max_weight", "_r.price", "_r.delivery")
 
-    Its delivery text is that of the cheapest paid option (ties: smaller key).
+
+def rank_rates(rated: DataFrame) -> DataFrame:
+    """``rated`` plus ``quotes``, each shipment's options in order: free first, then by price and tier key.
+
+    Shipments asking for free shipping get a 'free' option in place of any paid one
+    of that key, with the delivery text of the cheapest paid option.
     """
-    cheapest = (per_tier.groupBy("shipment_id")
-                .agg(F.min(F.struct("price", "tier_key", "delivery")).alias("_c"),
-                     F.max("free_shipping").alias("free_shipping"))
-                .filter(F.coalesce(F.col("free_shipping"), F.lit(False))))
-    free = cheapest.select(
-        "shipment_id", F.lit(FREE_KEY).alias("tier_key"), F.lit(FREE_TIER).alias("tier"),
-        F.lit(None).cast("decimal(12,3)").alias("max_weight"),
-        F.lit(0).cast("decimal(18,2)").alias("price"),
-        F.col("_c.delivery").alias("delivery"), F.lit(0).alias("_priority"))
-    paid = per_tier.select("shipment_id", "tier_key", "tier", "max_weight", "price", "delivery",
-                           F.lit(1).alias("_priority"))
-    replaced = paid.join(free.select("shipment_id", F.col("tier_key")), on=["shipment_id", "tier_key"],
-                         how="left_anti")
-    return replaced.unionByName(free)
+    paid = F.sort_array(F.transform("tier_rates", lambda r: F.struct(
+        r["price"].alias("price"), r["tier_key"].alias("tier_key"), r["tier"].alias("tier"),
+        r["max_weight"].alias("max_weight"), r["delivery"].alias("delivery"))))
+    free = F.struct(F.lit(0).cast("decimal(18,2)").alias("price"), F.lit(FREE_KEY).alias("tier_key"),
+                    F.lit(FREE_TIER).alias("tier"), F.lit(None).cast("decimal(12,3)").alias("max_weight"),
+                    F.get("_paid", F.lit(0))["delivery"].alias("delivery"))
+    others = F.filter("_paid", lambda o: ~o["tier_key"].eqNullSafe(F.lit(FREE_KEY)))
+    return (rated.withColumn("_paid", paid)
+            .withColumn("quotes", F.when(F.col("free_shipping") & F.col("_paid").isNotNull(),
+                                         F.concat(F.array(free), others)).otherwise(F.col("_paid")))
+            .drop("_paid"))
 
 
-def rank_rates(options: DataFrame) -> DataFrame:
-    """Number a shipment's options from 1: free first, then price, then tier key."""
-    order = Window.partitionBy("shipment_id").orderBy("_priority", "price", "tier_key")
-    return options.withColumn("rank", F.row_number().over(order)).drop("_priority")
+def quote_rows(quoted: DataFrame) -> DataFrame:
+    """One row per option of ``quotes``, ranked from 1."""
+    return quoted.select("shipment_id", F.posexplode("quotes").alias("_place", "_q")).select(
+        "shipment_id", "_q.tier_key", "_q.tier", "_q.max_weight", "_q.price", "_q.delivery",
+        (F.col("_place") + 1).alias("rank"))
 
 
-def lowest_rate(quotes: DataFrame) -> DataFrame:
-    return quotes.filter(F.col("rank") == 1).select("shipment_id", "tier_key", "tier", "price", "delivery")
+def lowest_rate(quoted: DataFrame) -> DataFrame:
+    """The first option of each shipment that has one."""
+    return quoted.filter(F.col("quotes").isNotNull()).select("shipment_id", F.get("quotes", F.lit(0)).alias("_q")).select(
+        "shipment_id", "_q.tier_key", "_q.tier", "_q.price", "_q.delivery")
 
 
-def rate_options(quotes: DataFrame) -> DataFrame:
+def rate_options(quoted: DataFrame) -> DataFrame:
     """A shipment's options as one map keyed by tier key."""
-    entry = F.struct(F.col("tier_key"), F.struct(*RATE_VALUE))
-    return quotes.groupBy("shipment_id").agg(F.map_from_entries(F.collect_list(entry)).alias("options"))
+    entries = F.transform("quotes", lambda q: F.struct(q["tier_key"], F.struct(*(q[c].alias(c) for c in RATE_VALUE))))
+    return quoted.filter(F.col("quotes").isNotNull()).select("shipment_id", F.map_from_entries(entries).alias("options"))
 
 
-def unrated_shipments(zoned: DataFrame, matches: DataFrame) -> DataFrame:
+def unrated_shipments(rated: DataFrame) -> DataFrame:
     """Shipments with no fitting rate, with the carrier's error text."""
-    return (zoned.join(matches.select("shipment_id"), on="shipment_id", how="left_anti")
-            .select("shipment_id", "zone", F.lit(NO_RATES_ERROR).alias("error")))
+    return rated.filter(F.col("tier_rates").isNull()).select("shipment_id", "zone", F.lit(NO_RATES_ERROR).alias("error"))
 
 
-def choose_rate(shipments: DataFrame, quotes: DataFrame, choice: Column | str) -> DataFrame:
+def choose_rate(quoted: DataFrame, choice: Column | str) -> DataFrame:
     """Each shipment with the quoted option whose tier key equals the choice, or NULLs."""
     chosen = F.lit(choice) if isinstance(choice, str) else choice
-    picked = quotes.filter(F.col("tier_key") == chosen).select("shipment_id", "tier", "price", "delivery")
-    return shipments.select("shipment_id").join(picked, on="shipment_id", how="left")
-
-
-def quote_shipments(shipments: DataFrame, countries: DataFrame, rates: DataFrame,
-                    labels: DataFrame) -> DataFrame:
-    """Ranked options per shipment: one rate per tier and the free option when asked."""
-    matches = matching_rates(shipment_zones(shipments, countries), rate_card(rates, labels))
-    return rank_rates(add_free_shipping(rate_per_tier(matches))).select(
-        "shipment_id", "tier_key", "tier", "max_weight", "price", "delivery", "rank")
+    picked = F.get(F.filter("quotes", lambda q: q["tier_key"] == chosen), F.lit(0))
+    return quoted.select("shipment_id", picked.alias("_q")).select("shipment_id", "_q.tier", "_q.price", "_q.delivery")
 
 
 def order_requests(headers: DataFrame, weights: DataFrame, sender: Column) -> DataFrame:
@@ -140,9 +150,9 @@ def order_requests(headers: DataFrame, weights: DataFrame, sender: Column) -> Da
 def cheapest_rates(requests: DataFrame, countries: DataFrame, card: DataFrame) -> DataFrame:
     """Each request with its zone and cheapest paid rate, or the carrier's error text."""
     zoned = shipment_zones(requests.withColumn("shipment_id", F.col("options.invoice_number")), countries)
-    best = (rate_per_tier(matching_rates(zoned, card)).groupBy("shipment_id")
-            .agg(F.min(F.struct("price", "tier_key", "tier", "delivery")).alias("_best")))
-    return zoned.join(best, on="shipment_id", how="left").select(
+    best = F.array_min(F.transform("tier_rates", lambda r: F.struct(
+        r["price"].alias("price"), r["tier_key"].alias("tier_key"), r["tier"].alias("tier"), r["delivery"].alias("delivery"))))
+    return rate_shipments(zoned, card).withColumn("_best", best).select(
         F.col("shipment_id").alias("order_id"), "country", F.col("parcel.weight").alias("weight_grams"), "zone",
         "_best.tier", "_best.price", "_best.delivery",
         F.when(F.col("_best").isNull(), F.lit(NO_RATES_ERROR)).alias("error"))

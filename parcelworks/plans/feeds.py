@@ -69,18 +69,14 @@ FROM feed_lines WHERE starts_with(file_name, 'tracking/') AND ends_with(file_nam
 GROUP BY file_name"""
 
 
-def referenced_orders(tracking: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct tracking references that are order ids of ``lines``."""
-    refs = tracking.select(F.col("client_reference").alias("order_id")).filter(
-        F.col("order_id").isNotNull()).distinct()
-    return refs.join(lines.select("order_id"), on="order_id", how="left_semi")
-
-
-def dispatch_counts(lines: DataFrame, tracking: DataFrame) -> DataFrame:
-    """Per matched order: its distinct lines and those not yet flagged dispatched."""
-    matched = referenced_orders(tracking, lines)
-    affected = ops.distinct_lines(lines.join(matched, on="order_id", how="left_semi"))
-    return affected.groupBy("order_id").agg(
+def referenced_orders(tracking: DataFrame) -> DataFrame:
+    """Distinct order ids that the tracking rows name, known or not."""
+    return tracking.select(F.col("client_reference").alias("order_id")).filter(F.col("order_id").isNotNull()).distinct()
+
+
+def dispatch_counts(lines: DataFrame) -> DataFrame:
+    """Per order: its distinct lines and those not yet flagged dispatched."""
+    return ops.distinct_lines(lines, ["is_dispatched"]).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines_total"),
         F.count(F.when(~F.col("is_dispatched"), F.lit(1))).alias("lines_changed"))
 
@@ -94,10 +90,9 @@ def ingest_dispatches_job(spark: SparkSession, data_dir: str, out_dir: str,
     """
     t = Tables(spark, data_dir)
     tracking = feeds.tracking_rows(feeds.select_feed_files(t.feed_lines, day))
-    lines = ops.distinct_lines(t.order_lines)
-    matched = referenced_orders(tracking, lines)
-    write_snapshot(ops.mark_lines(lines, matched, "is_dispatched"), out_dir, "order_lines")
-    return dispatch_counts(t.order_lines, tracking)
+    named = referenced_orders(tracking)
+    write_snapshot(ops.mark_lines(ops.distinct_lines(t.order_lines), named, "is_dispatched"), out_dir, "order_lines")
+    return dispatch_counts(t.order_lines.join(named, on="order_id", how="left_semi"))
 
 
 def ingest_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +112,8 @@ GROUP BY order_id"""
 def mark_dispatched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next order-lines snapshot with every order in any tracking file flagged dispatched."""
     t = Tables(spark, data_dir)
-    lines = ops.distinct_lines(t.order_lines)
-    matched = referenced_orders(feeds.tracking_rows(t.feed_lines), lines)
-    return ops.mark_lines(lines, matched, "is_dispatched")
+    named = referenced_orders(feeds.tracking_rows(t.feed_lines))
+    return ops.mark_lines(ops.distinct_lines(t.order_lines), named, "is_dispatched")
 
 
 def mark_dispatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,24 +133,11 @@ FROM (SELECT DISTINCT * FROM order_lines)"""
 def dispatch_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: matched orders, lines the update changes, unknown references."""
     t = Tables(spark, data_dir)
-    tracking = feeds.tracking_rows(t.feed_lines)
-    refs = tracking.select(F.col("client_reference").alias("order_id")).filter(
-        F.col("order_id").isNotNull()).distinct()
-    order_ids = t.order_lines.select("order_id").distinct().withColumn("_known", F.lit(True))
-    classified = refs.join(order_ids, on="order_id", how="left")
-    # Both counts come out of one aggregate over the union of reference rows
-    # and per-order change counts, so no single-row frames need joining.
-    per_ref = classified.select(
-        F.when(F.col("_known"), F.lit(1)).alias("_matched"),
-        F.when(F.col("_known").isNull(), F.lit(1)).alias("_unknown"),
-        F.lit(None).cast("bigint").alias("_changed"))
-    per_order = dispatch_counts(t.order_lines, tracking).select(
-        F.lit(None).cast("int").alias("_matched"), F.lit(None).cast("int").alias("_unknown"),
-        F.col("lines_changed").alias("_changed"))
-    return per_ref.unionByName(per_order).agg(
-        F.count("_matched").alias("orders_matched"),
-        F.coalesce(F.sum("_changed"), F.lit(0)).cast("bigint").alias("lines_changed"),
-        F.count("_unknown").alias("unknown_references"))
+    named = referenced_orders(feeds.tracking_rows(t.feed_lines))
+    return named.join(dispatch_counts(t.order_lines), on="order_id", how="left").agg(
+        F.count("lines_total").alias("orders_matched"),
+        F.coalesce(F.sum("lines_changed"), F.lit(0)).cast("bigint").alias("lines_changed"),
+        F.count(F.when(F.col("lines_total").isNull(), F.lit(1))).alias("unknown_references"))
 
 
 DISPATCH_CHANGE_COUNTS_SQL = "WITH " + _SQL_TRACKING + """,

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from parcelworks.functions.text import is_blank, zoneless
 from parcelworks.operators import catalog as cat
 from parcelworks.operators import orders as ops
-from parcelworks.operators import shipping as ship
 from parcelworks.plans.feeds import _SQL_TRACKING, _sql_field, sql_feed
 from parcelworks.plans.inventory import _SQL_PENDING
 from parcelworks.plans.orders import _SQL_EXPORT_SELECTION, _SQL_TOTALS
-from parcelworks.plans.shipping import _SQL_PER_TIER
+from parcelworks.plans.shipping import _SQL_PER_TIER, quoted_shipments
 from parcelworks.sources import feeds
 from parcelworks.sources.tables import Tables
 
@@ -137,10 +136,8 @@ GROUP BY 1"""
 def quote_coverage_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per destination zone: shipments, how many got a quote, and the range of lowest prices."""
     t = Tables(spark, data_dir)
-    zoned = ship.shipment_zones(t.shipments, t.countries).select("shipment_id", "zone")
-    lowest = ship.lowest_rate(ship.quote_shipments(t.shipments, t.countries, t.rates, t.rate_labels))
-    joined = zoned.join(lowest.select("shipment_id", "price"), on="shipment_id", how="left")
-    return joined.groupBy("zone").agg(
+    quoted = quoted_shipments(t).select("zone", F.get("quotes", F.lit(0))["price"].alias("price"))
+    return quoted.groupBy("zone").agg(
         F.count(F.lit(1)).alias("shipments"),
         F.count("price").alias("quoted"),
         F.count(F.when(F.col("price").isNull(), F.lit(1))).alias("unquoted"),
@@ -280,10 +277,9 @@ def shipping_charge_vs_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     difference is charged minus cheapest.
     """
     t = Tables(spark, data_dir)
-    quotes = ship.lowest_rate(ship.quote_shipments(t.shipments, t.countries, t.rates, t.rate_labels))
-    per_order = (t.shipments.select("shipment_id", F.col("options.invoice_number").alias("order_id"))
+    per_order = (quoted_shipments(t).select(F.col("options.invoice_number").alias("order_id"),
+                                            F.get("quotes", F.lit(0))["price"].alias("price"))
                  .filter(F.col("order_id").isNotNull())
-                 .join(quotes.select("shipment_id", "price"), on="shipment_id", how="left")
                  .groupBy("order_id").agg(F.count(F.lit(1)).alias("shipments"),
                                           F.min("price").alias("cheapest")))
     charged = ops.order_totals(t.order_lines).select("order_id", F.col("shipping").alias("charged"))

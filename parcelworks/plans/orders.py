@@ -272,7 +272,7 @@ def order_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("billing.country").alias("_bc"), F.col("delivery.country").alias("_dc"))
     b = names.select(F.col("country_code").alias("_bc"), F.col("country_name").alias("billing_country_name"))
     d = names.select(F.col("country_code").alias("_dc"), F.col("country_name").alias("delivery_country_name"))
-    return (h.join(F.broadcast(b), on="_bc", how="left").join(F.broadcast(d), on="_dc", how="left")
+    return (h.join(b, on="_bc", how="left").join(d, on="_dc", how="left")
             .select("order_id", "email", "billing_name", "delivery_name", "billing_country_name",
                     "delivery_country_name"))
 

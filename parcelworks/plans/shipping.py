@@ -54,13 +54,15 @@ card AS (SELECT r.rate_id, r.zone, t.name AS tier, r.max_weight, r.price, e.name
 RATE_CARD_SQL = "WITH " + _SQL_CARD + " SELECT * FROM card"
 
 
-def _matches(t: Tables) -> DataFrame:
-    return ship.matching_rates(ship.shipment_zones(t.shipments, t.countries), ship.rate_card(t.rates, t.rate_labels))
+def _rated(t: Tables) -> DataFrame:
+    return ship.rate_shipments(ship.shipment_zones(t.shipments, t.countries), ship.rate_card(t.rates, t.rate_labels))
 
 
 def matching_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rate-card band of the same zone that can carry each parcel."""
-    return _matches(Tables(spark, data_dir)).select(
+    t = Tables(spark, data_dir)
+    zoned = ship.shipment_zones(t.shipments, t.countries)
+    return ship.matching_rates(zoned, ship.rate_card(t.rates, t.rate_labels)).select(
         "shipment_id", "rate_id", "tier", "max_weight", "price", "delivery")
 
 
@@ -74,7 +76,7 @@ SELECT shipment_id, rate_id, tier, max_weight, price, delivery FROM m"""
 
 def rate_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shipment and tier: the tightest band that fits."""
-    return ship.rate_per_tier(_matches(Tables(spark, data_dir))).drop("free_shipping")
+    return ship.rate_per_tier(_rated(Tables(spark, data_dir)))
 
 
 _SQL_PER_TIER = _SQL_MATCH + """,
@@ -98,22 +100,29 @@ RATE_PER_TIER_SQL = "WITH " + _SQL_PER_TIER + """
 SELECT shipment_id, tier_key, rate_id, tier, max_weight, price, delivery FROM pt"""
 
 
+def quoted_shipments(t: Tables) -> DataFrame:
+    """Every shipment with its zone and its ranked options as the array ``quotes``."""
+    return ship.rank_rates(_rated(t))
+
+
 def quoted_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked shipping options per shipment: one per tier, plus free shipping when asked."""
-    t = Tables(spark, data_dir)
-    return ship.quote_shipments(t.shipments, t.countries, t.rates, t.rate_labels)
+    return ship.quote_rows(quoted_shipments(Tables(spark, data_dir)))
 
 
 def quote_shipments_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write every shipment's options, its lowest option, and the shipments without a rate.
 
-    Returns the options as written; the lowest ones are taken from them.
+    The shipments are quoted once (``shipments``); the three results are taken from
+    that.  Returns the options as written.
     """
-    quoted_options(spark, data_dir).write.parquet(f"{out_dir}/quotes")
-    quotes = spark.read.parquet(f"{out_dir}/quotes")
-    ship.lowest_rate(quotes).write.parquet(f"{out_dir}/lowest")
-    unrated_shipments(spark, data_dir).write.parquet(f"{out_dir}/unrated")
-    return quotes
+    quoted_shipments(Tables(spark, data_dir)).select("shipment_id", "zone", "tier_rates", "quotes").write.parquet(
+        f"{out_dir}/shipments")
+    quoted = spark.read.parquet(f"{out_dir}/shipments")
+    for name, part in (("quotes", ship.quote_rows(quoted)), ("lowest", ship.lowest_rate(quoted)),
+                       ("unrated", ship.unrated_shipments(quoted))):
+        part.write.parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/quotes")
 
 
 def quote_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +135,7 @@ QUOTE_SHIPMENTS_SQL = "WITH " + _SQL_PER_TIER + " SELECT * FROM quotes"
 
 def lowest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quotable shipment's first-ranked option."""
-    return ship.lowest_rate(quoted_options(spark, data_dir))
+    return ship.lowest_rate(quoted_shipments(Tables(spark, data_dir)))
 
 
 LOWEST_RATES_SQL = "WITH " + _SQL_PER_TIER + """
@@ -135,7 +144,7 @@ SELECT shipment_id, tier_key, tier, price, delivery FROM quotes WHERE rank = 1""
 
 def rate_option_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's options as one map keyed by lower-cased tier."""
-    return ship.rate_options(quoted_options(spark, data_dir))
+    return ship.rate_options(quoted_shipments(Tables(spark, data_dir)))
 
 
 RATE_OPTION_MAPS_SQL = "WITH " + _SQL_PER_TIER + """
@@ -145,8 +154,7 @@ SELECT shipment_id, map_from_entries(list((tier_key, {'tier': tier, 'max_weight'
 
 def unrated_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments no rate fits, with the carrier error text."""
-    t = Tables(spark, data_dir)
-    return ship.unrated_shipments(ship.shipment_zones(t.shipments, t.countries), _matches(t))
+    return ship.unrated_shipments(_rated(Tables(spark, data_dir)))
 
 
 UNRATED_SHIPMENTS_SQL = "WITH " + _SQL_MATCH + """
@@ -156,8 +164,7 @@ WHERE shipment_id NOT IN (SELECT shipment_id FROM m)"""
 
 def chosen_rates(spark: SparkSession, data_dir: str, choice: str = DEFAULT_CHOICE) -> DataFrame:
     """Each shipment with its quoted option for the customer's chosen tier, or nothing."""
-    t = Tables(spark, data_dir)
-    return ship.choose_rate(t.shipments, quoted_options(spark, data_dir), choice)
+    return ship.choose_rate(quoted_shipments(Tables(spark, data_dir)), choice)
 
 
 CHOSEN_RATES_SQL = "WITH " + _SQL_PER_TIER + """

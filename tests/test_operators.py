@@ -125,15 +125,15 @@ def test_rate_matching_bands_and_free_shipping(spark):
          (4, None, Decimal("10"), True), (5, "1", None, False)],
         "shipment_id bigint, zone string, weight decimal(12,3), free_shipping boolean"
     ).select("shipment_id", "zone", F.struct("weight").alias("parcel"), "free_shipping")
-    matches = ship.matching_rates(zoned, _rates(spark))
+    rated = ship.rate_shipments(zoned, _rates(spark))
     quotes = {(r.shipment_id, r.tier_key): r for r in
-              ship.rank_rates(ship.add_free_shipping(ship.rate_per_tier(matches))).collect()}
+              ship.quote_rows(ship.rank_rates(rated)).collect()}
     assert quotes[(1, "standard")].max_weight == Decimal("2000")
     # 'Express' and 'express' are one tier: the same band, so the lower price wins.
     assert quotes[(1, "express")].price == Decimal("8.50")
     assert quotes[(2, "free")].rank == 1 and quotes[(2, "free")].delivery == "3 days"
     assert {k[0] for k in quotes} == {1, 2}
-    unrated = {r.shipment_id for r in ship.unrated_shipments(zoned, matches).collect()}
+    unrated = {r.shipment_id for r in ship.unrated_shipments(rated).collect()}
     assert unrated == {3, 4, 5}
 
 
