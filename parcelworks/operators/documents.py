@@ -64,16 +64,19 @@ def _address_block(prefix: str, address: str, full_name: str, country_name: str)
     return out
 
 
-def product_lists(enriched_lines: DataFrame, layout: str = EXPORT) -> DataFrame:
+def product_lists(enriched_lines: DataFrame, layout: str = EXPORT, keep: tuple[str, ...] = ()) -> DataFrame:
     """One ``products`` struct per order: its merchandise lines in line order.
 
     ``enriched_lines`` carries order_id, line_no, product_id, quantity, amount,
-    sku, barcode, title, attr1 and attr2.
+    sku, barcode, title, attr1 and attr2; an order without merchandise may have a row
+    without a line_no.  ``keep`` names columns to carry over that are the same on all
+    lines of an order.
     """
     fields = ["line_no", "product_id", "quantity", "amount", "sku", "barcode", "title", "attr1", "attr2"]
     nested = enriched_lines.groupBy("order_id").agg(
-        F.sort_array(F.collect_list(F.struct(*fields))).alias("_lines"))
-    return nested.select("order_id", F.struct(
+        F.sort_array(F.collect_list(F.when(F.col("line_no").isNotNull(), F.struct(*fields)))).alias("_lines"),
+        *(F.max(c).alias(c) for c in keep))
+    return nested.select("order_id", *keep, F.struct(
         F.transform("_lines", lambda x: product_element(x, layout)).alias("product")).alias("products"))
 
 
@@ -157,17 +160,18 @@ def build_documents(cohort: DataFrame, lines: DataFrame, headers: DataFrame, cou
                     values: DataFrame, variants: DataFrame, layout: str = EXPORT) -> DataFrame:
     """``web_order`` rows for the orders of ``cohort`` (an ``order_id`` column).
 
-    Header, contact names and country names come from the tables; totals too,
-    unless ``cohort`` already carries each order's ``order_total``.  Products
-    are the orders' merchandise lines, enriched, in line order.
+    Header, contact names and country names come from the tables.  Products are
+    the orders' merchandise lines, enriched, in line order.  The lines are read
+    once: one grouping gives an order's total and its merchandise.
     """
     chosen = headers.join(cohort.select("order_id"), on="order_id", how="left_semi")
-    order_lines = ops.cohort_lines(cohort, lines)
-    if "order_total" in cohort.columns:
-        totals = cohort.select("order_id", "order_total")
-    else:
-        totals = order_lines.groupBy("order_id").agg(*ops.order_total_columns()).select(
-            "order_id", "order_total")
+    columns = ["line_no", "product_id", "option_id", "quantity", "amount"]
+    line = F.struct(*columns)
+    goods = (ops.cohort_lines(cohort, lines, columns).groupBy("order_id")
+             .agg(*ops.order_total_columns(),
+                  F.collect_list(F.when(ops.line_kind() == F.lit(ops.MERCHANDISE), line)).alias("_goods"))
+             .select("order_id", "order_total", F.explode_outer("_goods").alias("_line"))
+             .select("order_id", "order_total", "_line.*"))
     names = countries.select("country_code", "country_name")
     b = names.select(F.col("country_code").alias("_bc"), F.col("country_name").alias("billing_country_name"))
     d = names.select(F.col("country_code").alias("_dc"), F.col("country_name").alias("delivery_country_name"))
@@ -176,8 +180,6 @@ def build_documents(cohort: DataFrame, lines: DataFrame, headers: DataFrame, cou
               .withColumn("delivery_name", F.when(F.col("delivery").isNotNull(),
                                                   ops.full_name(F.col("delivery"))))
               .withColumn("_bc", F.col("billing.country")).withColumn("_dc", F.col("delivery.country"))
-              .join(b, on="_bc", how="left").join(d, on="_dc", how="left")
-              .join(totals, on="order_id", how="left"))
-    merch = order_lines.filter(ops.line_kind() == F.lit(ops.MERCHANDISE))
-    products = product_lists(enrich.enrich_lines(merch, values, variants), layout)
+              .join(b, on="_bc", how="left").join(d, on="_dc", how="left"))
+    products = product_lists(enrich.enrich_lines(goods, values, variants), layout, keep=("order_total",))
     return order_documents(orders, products, layout)

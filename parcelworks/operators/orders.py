@@ -105,9 +105,9 @@ def select_orders(lines: DataFrame, physical_products: DataFrame, approved: bool
     return distinct_orders(physical_lines(qualifying, physical_products))
 
 
-def cohort_lines(cohort: DataFrame, lines: DataFrame) -> DataFrame:
+def cohort_lines(cohort: DataFrame, lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every distinct line of the cohort's orders, whatever its product or flags."""
-    return distinct_lines(lines.join(cohort.select("order_id"), on="order_id", how="left_semi"))
+    return distinct_lines(lines.join(cohort.select("order_id"), on="order_id", how="left_semi"), columns)
 
 
 def line_kind(product_id: Column | str = "product_id") -> Column:

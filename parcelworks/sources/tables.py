@@ -71,10 +71,6 @@ SCHEMAS: dict[str, StructType] = {
 # The catalog as it stood at the previous export.
 SCHEMAS["field_values_before"] = SCHEMAS["field_values"]
 
-# Tables whose size does not grow with the business (rate card, countries,
-# field registry): safe to broadcast whatever the data volume.
-FIXED_SIZE_TABLES = frozenset({"field_registry", "countries", "rates", "rate_labels"})
-
 
 def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``location`` (``<location>/<name>.parquet``)."""

@@ -246,3 +246,21 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<order_id:string,line_no:int,product_id:string,amount:decimal(18,2)>" in totals
     quotes = _executed_plan(shipping.matching_rates(spark, folder))
     assert "BroadcastHashJoin" in quotes and "SortMergeJoin" not in quotes
+
+
+@pytest.mark.parametrize("query,table,scans,shuffles", [
+    ("order_totals", "order_lines", 1, 1), ("dispatch_change_counts", "order_lines", 1, None),
+    ("quoted_options", "shipments", 1, None), ("rate_option_maps", "shipments", 1, None),
+    ("chosen_rates", "shipments", 1, None), ("unrated_shipments", "shipments", 1, None)])
+def test_big_tables_are_read_once(spark, query, table, scans, shuffles):
+    from conftest import data_root
+    from parcelworks.plans import feeds as feed_plans, orders, shipping
+    make = next(getattr(m, query) for m in (orders, feed_plans, shipping) if hasattr(m, query))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = make(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f"/{table}.parquet") == scans
+    if shuffles is not None:
+        assert plan.count("Exchange hashpartitioning") == shuffles
+    if table == "shipments":
+        # Only the rate card, gathered per zone, may be shuffled.
+        assert all("zone" in part[:20] for part in plan.split("Exchange hashpartitioning(")[1:])
