@@ -8,6 +8,8 @@ shipments are read once and never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def _sent_if_small(bands: DataFrame, card: DataFrame) -> DataFrame:
     return F.broadcast(bands) if card.limit(BROADCAST_RATES + 1).count() <= BROADCAST_RATES else bands
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def shipment_zones(shipments: DataFrame, countries: DataFrame) -> DataFrame:
     """Each shipment with its destination ``country`` and that country's ``zone``."""
     zones = countries.select(F.col("country_code").alias("country"), "zone")
@@ -69,10 +76,14 @@ def rate_shipments(zoned: DataFrame, card: DataFrame) -> DataFrame:
     """
     band = F.struct(F.lower("tier").alias("tier_key"), "max_weight", "price", "rate_id", "tier", "delivery")
     bands = card.filter(F.col("zone") != F.lit("")).groupBy("zone").agg(F.sort_array(F.collect_list(band)).alias("_bands"))
-    fitting = zoned.join(_sent_if_small(bands, card), on="zone", how="left").withColumn(
-        "_fit", F.filter("_bands", lambda b: b["max_weight"] >= F.col("parcel.weight")))
-    first = F.filter("_fit", lambda b, i: (i == 0) | ~b["tier_key"].eqNullSafe(F.get("_fit", i - 1)["tier_key"]))
-    return fitting.withColumn("tier_rates", F.when(F.size("_fit") > 0, first)).drop("_bands", "_fit")
+
+    def first_of_each(fit: Column) -> Column:
+        kept = F.filter(fit, lambda b, i: (i == 0) | ~b["tier_key"].eqNullSafe(F.get(fit, i - 1)["tier_key"]))
+        return F.when(F.size(fit) > 0, kept)
+
+    fitting = F.filter("_bands", lambda b: b["max_weight"] >= F.col("parcel.weight"))
+    return (zoned.join(_sent_if_small(bands, card), on="zone", how="left")
+            .withColumn("tier_rates", _once(fitting, first_of_each)).drop("_bands"))
 
 
 def rate_per_tier(rated: DataFrame) -> DataFrame:
@@ -90,14 +101,15 @@ def rank_rates(rated: DataFrame) -> DataFrame:
     paid = F.sort_array(F.transform("tier_rates", lambda r: F.struct(
         r["price"].alias("price"), r["tier_key"].alias("tier_key"), r["tier"].alias("tier"),
         r["max_weight"].alias("max_weight"), r["delivery"].alias("delivery"))))
-    free = F.struct(F.lit(0).cast("decimal(18,2)").alias("price"), F.lit(FREE_KEY).alias("tier_key"),
-                    F.lit(FREE_TIER).alias("tier"), F.lit(None).cast("decimal(12,3)").alias("max_weight"),
-                    F.get("_paid", F.lit(0))["delivery"].alias("delivery"))
-    others = F.filter("_paid", lambda o: ~o["tier_key"].eqNullSafe(F.lit(FREE_KEY)))
-    return (rated.withColumn("_paid", paid)
-            .withColumn("quotes", F.when(F.col("free_shipping") & F.col("_paid").isNotNull(),
-                                         F.concat(F.array(free), others)).otherwise(F.col("_paid")))
-            .drop("_paid"))
+
+    def with_free(options: Column) -> Column:
+        free = F.struct(F.lit(0).cast("decimal(18,2)").alias("price"), F.lit(FREE_KEY).alias("tier_key"),
+                        F.lit(FREE_TIER).alias("tier"), F.lit(None).cast("decimal(12,3)").alias("max_weight"),
+                        F.get(options, F.lit(0))["delivery"].alias("delivery"))
+        others = F.filter(options, lambda o: ~o["tier_key"].eqNullSafe(F.lit(FREE_KEY)))
+        return F.when(F.col("free_shipping") & options.isNotNull(), F.concat(F.array(free), others)).otherwise(options)
+
+    return rated.withColumn("quotes", _once(paid, with_free))
 
 
 def quote_rows(quoted: DataFrame) -> DataFrame:
@@ -109,14 +121,14 @@ def quote_rows(quoted: DataFrame) -> DataFrame:
 
 def lowest_rate(quoted: DataFrame) -> DataFrame:
     """The first option of each shipment that has one."""
-    return quoted.filter(F.col("quotes").isNotNull()).select("shipment_id", F.get("quotes", F.lit(0)).alias("_q")).select(
+    return quoted.filter(F.col("tier_rates").isNotNull()).select("shipment_id", F.get("quotes", F.lit(0)).alias("_q")).select(
         "shipment_id", "_q.tier_key", "_q.tier", "_q.price", "_q.delivery")
 
 
 def rate_options(quoted: DataFrame) -> DataFrame:
     """A shipment's options as one map keyed by tier key."""
     entries = F.transform("quotes", lambda q: F.struct(q["tier_key"], F.struct(*(q[c].alias(c) for c in RATE_VALUE))))
-    return quoted.filter(F.col("quotes").isNotNull()).select("shipment_id", F.map_from_entries(entries).alias("options"))
+    return quoted.filter(F.col("tier_rates").isNotNull()).select("shipment_id", F.map_from_entries(entries).alias("options"))
 
 
 def unrated_shipments(rated: DataFrame) -> DataFrame:
