@@ -155,7 +155,7 @@ def fingerprint_links(distinct: DataFrame, most_bits: int = MOST_BITS, blocks: i
         "bits", F.col("b").alias("node"), "group", "chunk", F.explode(F.sequence(F.lit(0), "last")).alias("other"))
     rest = _compare(pairs.select(
         F.xxhash64("group", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("group"), "bits", "node"),
-        most_bits, chunk_rows)
+        most_bits, 2 * chunk_rows)  # room for two whole chunks, so that none is passed on again
     return compared.where("a is not null").select("a", "b").union(rest.select("a", "b")).distinct()
 
 

@@ -74,13 +74,7 @@ def test_fingerprints_and_components(spark, odd_docs):
     assert found == {(r.doc_id, f"{plain(r.text):016x}") for r in odd_docs.collect()}
 
 
-@pytest.mark.parametrize("chunk", [16_384, 40])
-def test_links_connect_what_brute_force_connects(spark, chunk):
-    rng = np.random.default_rng(0)
-    base = rng.integers(-2**62, 2**62, 4)
-    bits = sorted({int(b) ^ sum(1 << int(x) for x in rng.choice(62, rng.integers(0, 9), replace=False)) for b in base for _ in range(90)})
-    links = simhash.fingerprint_links(spark.createDataFrame(list(enumerate(bits)), "node long, bits long"), chunk_rows=chunk)
-    found = {r.node: r.component_id for r in simhash.connected_components(links).collect()}
+def components_by_brute_force(bits):
     parent = list(range(len(bits)))
 
     def root(x):
@@ -91,7 +85,34 @@ def test_links_connect_what_brute_force_connects(spark, chunk):
     for a, b in zip(*np.nonzero(np.bitwise_count(values[:, None] ^ values) <= 4)):
         low, high = sorted((root(a), root(b)))
         parent[high] = low
-    assert [found.get(k, k) for k in range(len(bits))] == [root(k) for k in range(len(bits))]
+    return [root(k) for k in range(len(bits))]
+
+
+@pytest.mark.parametrize("chunk", [16_384, 40])
+def test_links_connect_what_brute_force_connects(spark, chunk):
+    rng = np.random.default_rng(0)
+    base = rng.integers(-2**62, 2**62, 4)
+    bits = sorted({int(b) ^ sum(1 << int(x) for x in rng.choice(62, rng.integers(0, 9), replace=False)) for b in base for _ in range(90)})
+    links = simhash.fingerprint_links(spark.createDataFrame(list(enumerate(bits)), "node long, bits long"), chunk_rows=chunk)
+    found = {r.node: r.component_id for r in simhash.connected_components(links).collect()}
+    assert [found.get(k, k) for k in range(len(bits))] == components_by_brute_force(bits)
+
+
+@pytest.mark.parametrize("batch", [16, 10_000])
+def test_large_group_is_compared_across_all_its_chunks(spark, batch):
+    """Pairs differ in one bit of each of four blocks, so they meet in one group only, which holds all rows."""
+    rng = np.random.default_rng(5)
+    bits = [int(b) ^ apart for b in rng.integers(0, 2**36, 150) for apart in (0, 1 | 1 << 10 | 1 << 19 | 1 << 28)]
+    bits = [bits[k] for k in rng.permutation(len(bits))]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, batch)
+    try:
+        links = simhash.fingerprint_links(spark.createDataFrame(list(enumerate(bits)), "node long, bits long"), chunk_rows=40)
+        found = {r.node: r.component_id for r in simhash.connected_components(links).collect()}
+    finally:
+        spark.conf.set(name, before)
+    assert [found.get(k, k) for k in range(len(bits))] == components_by_brute_force(bits)
 
 
 def test_benchmark_copies_with_new_parameters(spark):
