@@ -9,7 +9,7 @@ id is scored once, with the ids before it as context.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,12 @@ from parcelworks.session import ensure_lineage_dir
 #: Ids scored in a window, and ids before them that are context only.
 SCORED, CONTEXT = 24, 8
 WIDTH, CLASSES = 16, 32
-#: Texts that the attention model is fitted on, the first by a hash of their ids; the word counts take all.
-TRAINING_DOCS = 1_500
-STEPS, BATCH = 500, 128
+#: Length of the random codes that describe what stands around an id.
+CODE = 24
+#: Texts, and batches of their windows, for the first weights; from these all texts are learned from.
+FIRST_DOCS, STEPS, BATCH = 1_500, 500, 128
+#: Bytes of text that a task learns from at a time, and the steps in a weight of one when weights are added up.
+TRAINING_BYTES, PRECISION = 1 << 19, 1 << 16
 #: Most words whose counts travel to every task; the texts' other words are joined with theirs.
 FREQUENT_WORDS = 1 << 19
 #: Stands for the end of a text among word hashes, and among subword ids.
@@ -110,12 +113,25 @@ def score_ids(model: Model, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.bincount(text, total, len(bounds) - 1) / math.log(10)
 
 
-def token_classes(ids: np.ndarray, size: int, seed: int = 2) -> tuple[np.ndarray, np.ndarray]:
+def id_codes(size: int, seed: int = 2) -> np.ndarray:
+    """Random directions that stand for the ids; whole numbers, so that their sums are exact."""
+    return np.rint(32 * np.random.default_rng(seed).normal(size=(size, CODE))).clip(-127, 127).astype(np.int8)
+
+
+def add_neighbours(total: np.ndarray, ids: np.ndarray, code: np.ndarray) -> None:
+    """Add to each id's row of ``total`` how often it occurs, and the codes of the ids after and before it."""
+    total[:, 0] += np.bincount(ids, minlength=len(total))
+    for column, own, near in ((1, ids[:-1], ids[1:]), (1 + CODE, ids[1:], ids[:-1])):
+        order = np.argsort(own.astype(np.min_scalar_type(len(total))), kind="stable")
+        first = np.flatnonzero(np.diff(own[order], prepend=-1))
+        total[own[order][first], column:column + CODE] += np.add.reduceat(code[near[order]], first, axis=0, dtype=np.int32)
+
+
+def token_classes(total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Group ids by what stands around them; also each id's log share of its class, never nothing."""
-    random = np.random.default_rng(seed)
-    counts = np.bincount(ids, minlength=size)
-    code = random.normal(size=(size, 24)).astype(np.float32)
-    around = np.concatenate((row_sums(ids[:-1], code[ids[1:]], size), row_sums(ids[1:], code[ids[:-1]], size)), axis=1)
+    counts, around, size = total[:, 0], total[:, 1:].astype(np.float32), len(total)
+    if not counts.any():
+        return np.arange(size) % CLASSES, np.full(size, -math.log(size / CLASSES), np.float32)
     around /= np.maximum(np.linalg.norm(around, axis=1, keepdims=True), 1e-6)
     common = np.argsort(-counts, kind="stable")[:4096]
     centre = around[common[:CLASSES]]
@@ -128,18 +144,26 @@ def token_classes(ids: np.ndarray, size: int, seed: int = 2) -> tuple[np.ndarray
     return group, np.log((counts + 0.1) / mass[group]).astype(np.float32)
 
 
-def train_attention(ids: np.ndarray, bounds: np.ndarray, size: int, seed: int = 4, rate: float = 0.05) -> Model:
-    """Fit the attention model to texts given as ids; without texts all ids are about equally likely."""
+def new_weights(size: int, seed: int = 4) -> tuple[Model, Model]:
+    """Random weights, and the squared slopes they have seen."""
     random = np.random.default_rng(seed)
-    ids, edges = framed(ids, bounds)
     shapes = {"embedding": (size, WIDTH), **{k: (WIDTH, WIDTH) for k in ("ask", "key", "value", "own")},
               "nearness": (SCORED, CONTEXT + SCORED), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
     model = {k: (random.normal(size=s) * 0.25).astype(np.float32) for k, s in shapes.items()}
-    group, within = token_classes(ids, size) if len(ids) > 1 else (np.arange(size) % CLASSES, np.full(size, -math.log(size / CLASSES), np.float32))
+    return model, {k: np.full_like(v, 1e-6) for k, v in model.items()}
+
+
+def fit_windows(model: Model, memory: Model, group: np.ndarray, ids: np.ndarray, bounds: np.ndarray,
+                random: np.random.Generator, steps: int | None = None, rate: float = 0.05) -> Iterator[np.ndarray]:
+    """Improve the weights in place, batch by batch; yields the ids whose embeddings a batch changed.
+
+    Every window of the texts is used once, in random order, or ``steps`` random batches are.
+    """
+    ids, edges = framed(ids, bounds)
     asks, sees, text, counts = windows_of(edges)
-    memory = {k: np.full_like(v, 1e-6) for k, v in model.items()}
-    for _ in range(STEPS if len(text) else 0):
-        chosen = random.integers(len(text), size=BATCH)
+    order = random.permutation(len(text)) if steps is None else random.integers(len(text), size=steps * BATCH) if len(text) else text
+    for k in range(0, len(order), BATCH):
+        chosen = order[k:k + BATCH]
         at, held = asks[chosen], counts[chosen]
         now, seen, following = ids[at], ids[sees[chosen]], group[ids[np.minimum(at + 1, len(ids) - 1)]]
         x, z = model["embedding"][now], model["embedding"][seen]
@@ -167,7 +191,7 @@ def train_attention(ids: np.ndarray, bounds: np.ndarray, size: int, seed: int =
         for name, own in slope.items():
             memory[name] += own ** 2
             model[name] -= rate * own / np.sqrt(memory[name])
-    return {**model, "class_of": group.astype(np.int16), "within": within}
+        yield used
 
 
 def is_training(doc_id: str = "doc_id") -> Column:
@@ -188,9 +212,41 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(counted, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def attention_model(docs: DataFrame, tokenizer: str, rows: int = TRAINING_DOCS) -> Model:
-    """The attention model fitted on at most ``rows`` of ``docs``."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+def _summed(docs: DataFrame, tokenizer: str, width: int,
+            work: Callable[[Iterator[tuple[np.ndarray, np.ndarray]]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Places and rows of ``width`` whole numbers that ``work`` makes of each task's ids, added up by place."""
+    names = [f"n{k}" for k in range(width)]
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_ids(tokenizer)
+        place, rows = work(table.encode(part.data, part.offsets) for batch in batches for part in text_slices(batch["text"], TRAINING_BYTES))
+        yield pa.record_batch([pa.array(place), *(pa.array(np.ascontiguousarray(c)) for c in rows.T)], names=["place", *names])
+
+    found = (docs.select("text").mapInArrow(added, ", ".join(f"{n} long" for n in ["place", *names]))
+             .groupBy("place").agg(*(F.sum(n).alias(n) for n in names)).toArrow())
+    return found["place"].to_numpy(), np.stack([found[n].to_numpy() for n in names], axis=1)
+
+
+def count_neighbours(docs: DataFrame, tokenizer: str) -> np.ndarray:
+    """For each subword id, its count and the codes around it, over all of ``docs``."""
+    size = word_ids(tokenizer).vocabulary
+
+    def counted(texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        total, code = np.zeros((size, 1 + 2 * CODE), np.int64), id_codes(size)
+        for ids, bounds in texts:
+            add_neighbours(total, framed(ids, bounds)[0], code)
+        used = np.flatnonzero(total[:, 0])
+        return used, total[used]
+
+    total = np.zeros((size, 1 + 2 * CODE), np.int64)
+    place, rows = _summed(docs, tokenizer, 1 + 2 * CODE, counted)
+    total[place] = rows
+    return total
+
+
+def _first_weights(docs: DataFrame, tokenizer: str, group: np.ndarray) -> tuple[Model, Model]:
+    """Weights from which every task sets out, fitted on a few texts so that the tasks' results can be averaged."""
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_DOCS)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id").orderBy("doc_id", "text").toArrow()["text"]
     table, ids, sizes = word_ids(tokenizer), [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
     for chunk in texts.chunks:
@@ -198,7 +254,42 @@ def attention_model(docs: DataFrame, tokenizer: str, rows: int = TRAINING_DOCS)
             own, bounds = table.encode(part.data, part.offsets)
             ids.append(own)
             sizes.append(np.diff(bounds))
-    return train_attention(np.concatenate(ids), np.cumsum(np.concatenate(sizes)), table.vocabulary)
+    model, memory = new_weights(table.vocabulary)
+    for _ in fit_windows(model, memory, group, np.concatenate(ids), np.cumsum(np.concatenate(sizes)), np.random.default_rng(5), STEPS):
+        pass
+    return model, memory
+
+
+def attention_model(docs: DataFrame, tokenizer: str) -> Model:
+    """The attention model fitted on all of ``docs``.
+
+    Each task reads all its texts once and improves its own copy of the weights; the copies are
+    averaged, an id's embedding over the batches that held the id.  Scores therefore vary a
+    little with how the texts are dealt over tasks.
+    """
+    group, within = token_classes(count_neighbours(docs, tokenizer))
+    first, memory = _first_weights(docs, tokenizer, group)
+    size = len(group)
+
+    def fitted(texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        model, seen = ({k: v.copy() for k, v in part.items()} for part in (first, memory))
+        random, uses, steps = np.random.default_rng(6), np.zeros(size, np.int64), 0
+        for ids, bounds in texts:
+            for used in fit_windows(model, seen, group, ids, bounds, random):
+                uses[used] += 1
+                steps += 1
+        rows = np.concatenate([v.ravel() for v in model.values()]).reshape(-1, WIDTH)
+        uses = np.concatenate((uses, np.full(len(rows) - size, steps)))
+        place = np.flatnonzero(uses)
+        share = uses[place, None]
+        return place, np.concatenate((share, np.rint(rows[place] * (share * float(PRECISION))).astype(np.int64)), axis=1)
+
+    place, rows = _summed(docs, tokenizer, 1 + WIDTH, fitted)
+    weights = np.concatenate([v.ravel() for v in first.values()]).reshape(-1, WIDTH)
+    weights[place] = rows[:, 1:] / (rows[:, :1] * float(PRECISION))
+    ends = np.cumsum([v.size for v in first.values()])[:-1]
+    model = {k: part.reshape(v.shape) for (k, v), part in zip(first.items(), np.split(weights.ravel(), ends))}
+    return {**model, "class_of": group.astype(np.int16), "within": within}
 
 
 def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFrame:

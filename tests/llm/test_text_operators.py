@@ -171,12 +171,32 @@ def test_word_likelihoods(spark, odd_docs):
 def test_attention_scores_do_not_depend_on_the_slice():
     rng = np.random.default_rng(1)
     ids, bounds = rng.integers(3, 50, 500), np.array([0, 0, 130, 131, 500])
-    model = lm_scoring.train_attention(ids, bounds, 50)
+    total = np.zeros((50, 1 + 2 * lm_scoring.CODE), np.int64)
+    lm_scoring.add_neighbours(total, ids, lm_scoring.id_codes(50))
+    group, within = lm_scoring.token_classes(total)
+    weights, memory = lm_scoring.new_weights(50)
+    assert len(list(lm_scoring.fit_windows(weights, memory, group, ids, bounds, rng, steps=500))) == 500
+    model = {**weights, "class_of": group, "within": within}
     whole = lm_scoring.score_ids(model, ids, bounds)
     alone = [lm_scoring.score_ids(model, ids[a:b], np.array([0, b - a]))[0] for a, b in zip(bounds, bounds[1:])]
     np.testing.assert_allclose(whole, alone, rtol=1e-4)
 
 
+def test_attention_model_learns_from_every_text(spark, monkeypatch):
+    """Whichever texts give the first weights, the counts and embeddings of all other texts' ids are learned too."""
+    monkeypatch.setattr(lm_scoring, "FIRST_DOCS", 1)
+    spec = tokens.read_tokenizer("word_bpe_49k.json")
+    texts = ["river stone " * 30, "garden window " * 30, "market silver " * 30]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = Tokenizer.from_str(spec)
+    ids = [i for t in texts for i in library.encode(t, add_special_tokens=False).ids]
+    total = lm_scoring.count_neighbours(docs, spec)
+    assert [total[i, 0] for i in set(ids)] == [ids.count(i) for i in set(ids)]
+    model, (start, _) = lm_scoring.attention_model(docs, spec), lm_scoring.new_weights(len(total))
+    changed = np.abs(model["embedding"] - start["embedding"]).max(axis=1) > 1e-3
+    assert set(np.flatnonzero(changed)) == {*ids, lm_scoring.END_ID}
+
+
 def test_chat_log_is_folded_and_read_back(spark):
     # Made-up turns, one of them imitating control strings.
     events = [(1, 1, 1, "start", "user", "he"), (1, 2, 1, "delta", None, "llo"), (1, 3, 2, "start", "assistant", "draft"),
