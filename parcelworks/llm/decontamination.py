@@ -3,8 +3,8 @@
 Words become template tokens: numbers, units and names turn into typed placeholders,
 other words are lower-cased without the punctuation around them.  Windows of template
 tokens are matched by hash between documents and benchmark items.  Windows that line
-up with one another form one copy of an item; within a copy each value of the item must
-always be replaced by the same value, as in a question that was given new parameters.
+up with one another form one copy of an item; there each value of the item must always
+be replaced by the same value, as in a question that was given new parameters.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelworks.llm.textbatch import LOWER, hash_spans, mixed, split_words, text_slices
@@ -126,30 +126,35 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, size: int = WIN
                           least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """Copies of benchmark items (item_id, text) in documents (doc_id, text).
 
-    One row per document and item: the windows of the item found in the best copy, their
-    share of the item's windows, and whether its numbers, units or names were changed.
-    Null and empty texts, and items of fewer than ``size`` words, have no windows and
-    match nothing; repeated rows change no figure but are each part of the search.
+    One row per document and item: the different windows of the item found in the best copy,
+    their share of the item's windows, and whether its numbers, units or names were changed.
+    Words put in or left out move the rest of a copy, so alignments up to ``size`` words
+    apart count together.  Where one alignment replaces a value by different ones, only its
+    windows with the original values count.  Null and empty texts, and items of fewer than
+    ``size`` words, have no windows and match nothing; repeated rows change no figure but
+    are each part of the search.
     """
     items = template_windows(benchmark.dropDuplicates(["item_id", "text"]), "item_id", size)
     found = template_windows(docs, "doc_id", size, window_filter(items))
     items = items.withColumnsRenamed({"position": "item_position", "slot_values": "item_values"})
     total = items.groupBy("item_id").agg(F.countDistinct("item_position").alias("item_windows"))
+    alignment = ["doc_id", "item_id", "shift"]
     pairs = (found.join(items, "window")
              .withColumn("shift", F.col("position") - F.col("item_position"))
-             .dropDuplicates(["doc_id", "item_id", "shift", "item_position"]))
-    copies = pairs.groupBy("doc_id", "item_id", "shift").agg(F.count("*").alias("windows"))
-    slots = (pairs.select("doc_id", "item_id", "shift", F.explode(F.arrays_zip("item_values", "slot_values")).alias("slot"))
-             .where("slot.item_values <> 0")
-             .groupBy("doc_id", "item_id", "shift", "slot.item_values")
-             .agg(F.min("slot.slot_values").alias("low"), F.max("slot.slot_values").alias("high"))
-             .groupBy("doc_id", "item_id", "shift")
-             .agg(F.bool_and(F.col("low") == F.col("high")).alias("consistent"),
-                  F.bool_or((F.col("low") != F.col("item_values"))).alias("changed")))
-    return (copies.join(slots, ["doc_id", "item_id", "shift"], "left")
-            .where(F.coalesce("consistent", F.lit(True)))
-            .groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("windows", F.coalesce("changed", F.lit(False)).alias("changed"))).alias("best"))
+             .withColumn("changed", F.col("slot_values") != F.col("item_values"))
+             .dropDuplicates([*alignment, "item_position", "changed"]))
+    mixed_up = (pairs.select(*alignment, F.explode(F.arrays_zip("item_values", "slot_values")).alias("slot"))
+                .where("slot.item_values <> 0")
+                .groupBy(*alignment, "slot.item_values")
+                .agg(F.min("slot.slot_values").alias("low"), F.max("slot.slot_values").alias("high"))
+                .where("low <> high").select(*alignment, F.lit(True).alias("mixed_up")).distinct())
+    by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    return (pairs.join(mixed_up, alignment, "left").where("mixed_up is null or not changed")
+            .withColumn("apart", (F.col("shift") - F.lag("shift").over(by_shift) > size).cast("int"))
+            .withColumn("copy", F.coalesce(F.sum("apart").over(by_shift), F.lit(0)))
+            .groupBy("doc_id", "item_id", "copy")
+            .agg(F.size(F.collect_set("item_position")).cast("long").alias("windows"), F.bool_or("changed").alias("changed"))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("windows", "changed")).alias("best"))
             .join(total, "item_id")
             .select("doc_id", "item_id", "best.windows", "item_windows",
                     (F.col("best.windows") / F.col("item_windows")).alias("coverage"), "best.changed")

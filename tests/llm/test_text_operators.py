@@ -125,6 +125,15 @@ def test_benchmark_copies_with_new_parameters(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(1, 9, False), (2, 9, True)}
 
 
+def test_benchmark_copies_with_a_word_more_or_one_value_changed(spark):
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ro") for b in ("ba", "de", "fi", "go", "hu", "ja", "ke")][:39]
+    words[5] = words[20] = "12"
+    longer, altered = [*words[:19], "indeed", *words[19:]], [*words[:20], "13", *words[21:]]
+    docs = spark.createDataFrame([(1, " ".join(longer)), (2, " ".join(altered)), (3, " ".join(words[:15]))], "doc_id long, text string")
+    found = decontamination.find_benchmark_copies(docs, spark.createDataFrame([(9, " ".join(words))], "item_id long, text string"))
+    assert {(r.doc_id, r.windows, r.item_windows, r.changed) for r in found.collect()} == {(1, 25, 32, False), (2, 24, 32, False)}
+
+
 def test_personal_data_spans():
     # All made up: no address, card, account or key here belongs to anybody.
     text = ("ref 555 010 1234 a.b@c.example.org x@y 10.0.0.255 300.1.1.1 4111 1111 1111 1111 4111 1111 1111 1112 +1 (555) 010-9999 "
