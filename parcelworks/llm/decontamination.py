@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelworks.llm.textbatch import LOWER, hash_spans, mixed, split_words, text_slices
@@ -80,34 +80,43 @@ def window_hashes(tokens: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     return mixed(total[at]), at
 
 
-def template_windows(docs: DataFrame, key: str, size: int, wanted: bytes | None = None) -> DataFrame:
+def template_windows(docs: DataFrame, key: str, size: int, wanted: bytes | None = None,
+                     literal: list[int] | None = None) -> DataFrame:
     """Windows of the texts of ``docs``: key, position, hash, and values at their placeholders.
 
-    Windows in which over half the tokens are placeholders say too little and are left
-    out.  ``wanted`` holds the filter from :func:`window_filter`.
+    Windows in which over half the tokens are placeholders say too little as templates, and
+    texts shorter than a window have none; these are hashed by their own words instead, and
+    ``literal`` is then the number of words (else 0).  Texts to search are given those numbers
+    in ``literal``, and all their runs of so many words are hashed.  ``wanted`` holds the
+    filter from :func:`window_filter`.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if wanted is None else np.frombuffer(wanted, np.uint8)
         for batch in batches:
             for part in text_slices(batch["text"]):
                 tokens, kind, own, bounds = template_tokens(part.data, part.offsets)
-                hashes, at = window_hashes(tokens, bounds, size)
-                if bits is not None:
-                    bit = (hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
-                    held = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
-                    hashes, at = hashes[held], at[held]
                 slots = np.concatenate(([0], np.cumsum(kind > 0)))
-                held = 2 * (slots[at + size] - slots[at]) <= size
-                hashes, at = hashes[held], at[held]
-                text = np.searchsorted(bounds, at, "right") - 1
-                values = np.where(kind > 0, own, 0).view(np.int64)[at[:, None] + np.arange(size)]
-                yield pa.record_batch([
-                    batch[key].take(pa.array(text + part.first)), pa.array(at - bounds[text]),
-                    pa.array(hashes.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * size), pa.array(values.ravel()))],
-                    names=[key, "position", "window", "slot_values"])
-
-    return docs.select(key, "text").mapInArrow(windows, f"{key} long, position long, window long, slot_values array<long>")
+                values = np.concatenate((np.where(kind > 0, own, 0).view(np.int64), np.zeros(size, np.int64)))
+                for words in (0, *(range(1, size + 1) if literal is None else literal)):
+                    hashes, at = window_hashes(~own if words else tokens, bounds, words or size)
+                    if bits is not None:
+                        bit = (hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+                        held = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+                        hashes, at = hashes[held], at[held]
+                    text = np.searchsorted(bounds, at, "right") - 1
+                    if words in (0, size):
+                        held = (2 * (slots[at + size] - slots[at]) > size) == (words > 0)
+                    else:
+                        held = np.diff(bounds)[text] == words
+                    if not words or literal is None:
+                        hashes, at, text = hashes[held], at[held], text[held]
+                    slot_values = values[at[:, None] + np.arange(size)] * (words == 0)
+                    yield pa.record_batch([
+                        batch[key].take(pa.array(text + part.first)), pa.array(at - bounds[text]), pa.array(hashes.view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * size), pa.array(slot_values.ravel())),
+                        pa.array(np.full(len(at), words))], names=[key, "position", "window", "slot_values", "literal"])
+
+    return docs.select(key, "text").mapInArrow(windows, f"{key} long, position long, window long, slot_values array<long>, literal long")
 
 
 def window_filter(windows: DataFrame) -> bytes:
@@ -130,14 +139,18 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, size: int = WIN
     their share of the item's windows, and whether its numbers, units or names were changed.
     Words put in or left out move the rest of a copy, so alignments up to ``size`` words
     apart count together.  Where one alignment replaces a value by different ones, only its
-    windows with the original values count.  Null and empty texts, and items of fewer than
-    ``size`` words, have no windows and match nothing; repeated rows change no figure but
-    are each part of the search.
+    windows with the original values count.  Windows made up mostly of values, and items of
+    fewer than ``size`` words, are found in their own words only; a copy that holds enough of
+    the other windows does not need them.  Null and empty texts match nothing; repeated rows
+    change no figure but are each part of the search.
     """
     items = template_windows(benchmark.dropDuplicates(["item_id", "text"]), "item_id", size)
-    found = template_windows(docs, "doc_id", size, window_filter(items))
+    literal = sorted(r["literal"] for r in items.where("literal > 0").select("literal").distinct().collect())
+    found = template_windows(docs, "doc_id", size, window_filter(items), literal).drop("literal")
     items = items.withColumnsRenamed({"position": "item_position", "slot_values": "item_values"})
-    total = items.groupBy("item_id").agg(F.countDistinct("item_position").alias("item_windows"))
+    template = F.when(F.col("literal") == 0, F.col("item_position"))
+    total = items.groupBy("item_id").agg(F.size(F.collect_set("item_position")).alias("all_windows"),
+                                         F.size(F.collect_set(template)).alias("all_templates"))
     alignment = ["doc_id", "item_id", "shift"]
     pairs = (found.join(items, "window")
              .withColumn("shift", F.col("position") - F.col("item_position"))
@@ -148,16 +161,22 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, size: int = WIN
                 .groupBy(*alignment, "slot.item_values")
                 .agg(F.min("slot.slot_values").alias("low"), F.max("slot.slot_values").alias("high"))
                 .where("low <> high").select(*alignment, F.lit(True).alias("mixed_up")).distinct())
+
+    def share(part: str, whole: str) -> Column:
+        return F.struct(F.coalesce(F.try_divide(part, whole), F.lit(0.0)).alias("coverage"), F.col(part).cast("long").alias("windows"),
+                        F.col(whole).cast("long").alias("item_windows"), "changed")
+
     by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
     return (pairs.join(mixed_up, alignment, "left").where("mixed_up is null or not changed")
             .withColumn("apart", (F.col("shift") - F.lag("shift").over(by_shift) > size).cast("int"))
             .withColumn("copy", F.coalesce(F.sum("apart").over(by_shift), F.lit(0)))
             .groupBy("doc_id", "item_id", "copy")
-            .agg(F.size(F.collect_set("item_position")).cast("long").alias("windows"), F.bool_or("changed").alias("changed"))
-            .groupBy("doc_id", "item_id").agg(F.max(F.struct("windows", "changed")).alias("best"))
+            .agg(F.size(F.collect_set("item_position")).alias("windows"), F.size(F.collect_set(template)).alias("templates"),
+                 F.bool_or("changed").alias("changed"))
             .join(total, "item_id")
-            .select("doc_id", "item_id", "best.windows", "item_windows",
-                    (F.col("best.windows") / F.col("item_windows")).alias("coverage"), "best.changed")
+            .select("doc_id", "item_id", F.explode(F.array(share("windows", "all_windows"), share("templates", "all_templates"))).alias("part"))
+            .groupBy("doc_id", "item_id").agg(F.max("part").alias("best"))
+            .select("doc_id", "item_id", "best.windows", "best.item_windows", "best.coverage", "best.changed")
             .where(F.col("coverage") >= least_coverage))
 
 

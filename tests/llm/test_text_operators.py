@@ -134,6 +134,14 @@ def test_benchmark_copies_with_a_word_more_or_one_value_changed(spark):
     assert {(r.doc_id, r.windows, r.item_windows, r.changed) for r in found.collect()} == {(1, 25, 32, False), (2, 24, 32, False)}
 
 
+def test_short_and_name_heavy_benchmark_items_are_found_in_their_own_words(spark):
+    items = ["What is the capital of France?", "Anna Maria Tom Jim Kate Paul Rose Mark Lucy Dan 12 15 18 21", None, ""]
+    docs = spark.createDataFrame([(1, f"They asked {items[0]} Nobody knew."), (2, f"A list. {items[1]} and so on"), (3, "What is the capital of Spain?"),
+                                  (4, items[1].replace("Maria", "Eve").replace("Paul", "Max").replace("12", "13"))], "doc_id long, text string")
+    found = decontamination.find_benchmark_copies(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.coverage, r.changed) for r in found.collect()} == {(1, 0, 1.0, False), (2, 1, 1.0, False)}
+
+
 def test_personal_data_spans():
     # All made up: no address, card, account or key here belongs to anybody.
     text = ("ref 555 010 1234 a.b@c.example.org x@y 10.0.0.255 300.1.1.1 4111 1111 1111 1111 4111 1111 1111 1112 +1 (555) 010-9999 "
