@@ -51,6 +51,16 @@ def mod97(account: str) -> bool:
     return 15 <= len(account) <= 34 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number in ``text[start:end]`` ends: at the last word end at which its check digits are right."""
+    while end > start:
+        end = start + len(text[start:end].rstrip(" "))
+        if mod97(text[start:end]):
+            return end
+        end = text.rfind(" ", start, end)
+    return None
+
+
 #: Each is tried where a word with digits begins.
 PROPOSED = (
     Pattern("iban", re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), 0.6),
@@ -59,7 +69,7 @@ PROPOSED = (
     Pattern("identity", re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), 0.3,
             re.compile(r"\bssn\b|social security|identity", re.I)),
     Pattern("secret", re.compile(r"AKIA[0-9A-Z]{16}\b"), 0.9),
-    Pattern("secret", re.compile(r"[0-9A-Za-z_-]{12,128}(?![0-9A-Za-z])"), 0.2,
+    Pattern("secret", re.compile(r"[0-9A-Za-z_-]{12,}(?![0-9A-Za-z])"), 0.2,
             re.compile(r"password|passwd|secret|token|api.?key", re.I)),
 )
 
@@ -104,7 +114,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
 
 def _scored_spans(text: str, numbers: list[int], taken: list[tuple[int, int]]) -> Iterator[tuple[str, int, int, float]]:
     """Spans of the proposed patterns that their score and checksum confirm, clear of ``taken``."""
-    done, taken = 0, iter([*taken, (len(text), len(text))])
+    done, tried, taken = 0, -1, iter([*taken, (len(text), len(text))])
     low, high = next(taken)
     for start in numbers:
         while high <= start and low < len(text):
@@ -112,15 +122,20 @@ def _scored_spans(text: str, numbers: list[int], taken: list[tuple[int, int]]) -
             low, high = next(taken)
         if start < done or low <= start < high:
             continue
-        while start > done and (text[start - 1] == "(" or text[start - 1] in _LOCAL and text[start - 1] not in ".%+"):
+        number = start
+        while start > done and start != tried and (text[start - 1] == "(" or text[start - 1] in _LOCAL and text[start - 1] not in ".%+"):
             start -= 1
+        same, tried = start == tried, number
+        if same:  # the word was tried at an earlier number in it
+            continue
         for kind, pattern, score, context in PROPOSED:
             match = pattern.match(text, start)
-            if match and match.end() <= low:
+            end = match and (account_end(text, start, min(match.end(), low)) if kind == "iban" else match.end())
+            if end and end <= low:
                 if context and context.search(text, max(0, start - CONTEXT_CHARS), start):
                     score += CONTEXT_SCORE
-                if score >= LEAST_SCORE and (kind != "iban" or mod97(match[0])):
-                    done = match.end()
+                if score >= LEAST_SCORE:
+                    done = end
                     yield kind, start, done, score
                     break
 

@@ -152,6 +152,14 @@ def test_personal_data_spans():
     assert [k for k, *_ in pii.find_spans("4111-1111-1111-1111")] == ["card"]
 
 
+def test_long_secrets_and_accounts_before_a_short_word():
+    # Made up, or printed as examples in descriptions of the account format.
+    secret = "x7Gh" * 100
+    for text, kind, span in ((f"token={secret} end", "secret", secret), ("to BE68 5390 0754 7034 EUR 20", "iban", "BE68 5390 0754 7034"),
+                             ("to BE68 5390 0754 7034 10.0.0.1", "iban", "BE68 5390 0754 7034")):
+        assert (kind, span) in [(k, text[a:b]) for k, a, b, _ in pii.find_spans(text)]
+
+
 def test_redaction_keeps_the_other_columns(spark):
     docs = spark.createDataFrame([(1, "to a@b.cc now", "en", "s", 3), (2, None, None, None, None), (3, "", "en", "s", 0)],
                                  "doc_id long, text string, lang string, source string, n_chars long")
