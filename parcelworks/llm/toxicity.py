@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from parcelworks.llm.quality import held_out, training_sample
 from parcelworks.llm.textbatch import LOWER, WordTable, hash_spans, ragged_positions, row_sums, split_words, text_slices
 
-WINDOW, STEP = 32, 28
+#: Windows overlap by half, so that every phrase of up to 17 words is whole in one of them.
+WINDOW, STEP = 32, 16
 WORD_BITS, CHAR_BITS, WIDTH, UNITS = 14, 12, 8, 8
 #: Labelled documents of each class to learn from, the first by a hash of their ids.
 TRAINING_DOCS = 1_000

@@ -181,6 +181,14 @@ def test_classifiers_tell_unseen_texts_apart(spark, train, score):
     assert len(scores) == 240 and sum(better) / len(better) > 0.8
 
 
+def test_every_phrase_of_17_words_is_whole_in_a_toxicity_window():
+    bounds = np.array([0, 0, 5, 38, 238])
+    start, size, _ = toxicity.windows_of(bounds)
+    for a, b in zip(bounds, bounds[1:]):
+        for first in range(a, max(a, b - 17) + (b > a)):
+            assert ((start <= first) & (start + size >= min(first + 17, b))).any()
+
+
 def test_word_likelihoods(spark, odd_docs):
     spec = tokens.read_tokenizer("word_bpe_49k.json")
     rows = lm_scoring.score_texts(odd_docs, odd_docs.where("doc_id > 4"), spec).collect()
