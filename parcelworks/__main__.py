@@ -8,8 +8,10 @@
     python -m parcelworks apply-sku-updates  DATA_DIR OUT_DIR
 
 Each job reads the tables in DATA_DIR and writes under OUT_DIR, which must not
-exist yet (so a run never overwrites an earlier one).  The session comes from
-the environment (spark-submit settings), with adaptive execution switched on.
+exist yet (so a run never overwrites an earlier one).  Give export-orders and
+ingest-dispatches the same ``--order-versions DIR`` in every run, and each goes on
+from the order lines that the run before it left there.  The session comes from the
+environment (spark-submit settings), with adaptive execution switched on.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
     parser.add_argument("--day", type=_day, default=None, help="feed day or report date")
+    parser.add_argument("--order-versions", default=None, help="folder of the order lines' versions")
     parser.add_argument("--format", choices=[CSV, PARQUET, HTML], default=CSV)
     args = parser.parse_args(argv)
 
@@ -51,10 +54,10 @@ def main(argv: list[str] | None = None) -> None:
     today = args.day or dt.date.today()
     if args.job == "export-orders":
         paths = exports.export_orders_job(spark, args.data_dir, args.out_dir,
-                                          dt.datetime.now().replace(microsecond=0))
+                                          dt.datetime.now().replace(microsecond=0), args.order_versions)
         print(paths)
     elif args.job == "ingest-dispatches":
-        counts = feeds.ingest_dispatches_job(spark, args.data_dir, args.out_dir, today)
+        counts = feeds.ingest_dispatches_job(spark, args.data_dir, args.order_versions or f"{args.out_dir}/order_lines", today)
         counts.write.parquet(f"{args.out_dir}/change_counts")
     elif args.job == "reconcile-stock":
         _, summary = inventory.reconcile_stock_job(spark, args.data_dir, args.out_dir, today)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from parcelworks.operators import batches as bat
 from parcelworks.operators import documents as docs
-from parcelworks.operators import orders as ops
 from parcelworks.plans.batches import SQL_DOCUMENTS
 from parcelworks.plans.orders import EXPORT_ORDERS_SQL, export_cohort, export_order_totals
 from parcelworks.session import ensure_lineage_dir, new_run_dir
+from parcelworks.sinks.order_versions import OrderVersions, mark_orders
 from parcelworks.sinks.snapshots import write_snapshot
 from parcelworks.sinks.xml_batches import write_order_batch
 from parcelworks.sources.tables import Tables
@@ -53,27 +53,30 @@ def order_document_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.document_text(document_rows(t, fixed_cohort(spark, data_dir), docs.PREVIEW))
 
 
-def export_orders_job(spark: SparkSession, data_dir: str, out_dir: str,
-                      run_ts: dt.datetime) -> dict[str, str]:
+def export_orders_job(spark: SparkSession, data_dir: str, out_dir: str, run_ts: dt.datetime,
+                      versions_dir: str | None = None) -> dict[str, str]:
     """Run one export; return the paths it wrote.
 
     1. cohort totals, written first (``cohort``);
     2. one XML batch of the cohort's documents (``outbox/orders-...``);
-    3. the next ``order_lines`` snapshot with the cohort flagged exported;
+    3. the next version of the order lines with the cohort flagged exported;
     4. the outbox batches not yet in the remote folder (``undelivered``).
+
+    With ``versions_dir`` the run goes on from the order lines' current version there;
+    otherwise, and for the first version, it takes the order_lines table.
     """
-    t = Tables(spark, data_dir)
-    cohort_path = write_snapshot(export_order_totals(spark, data_dir), out_dir, "cohort")
+    versions = OrderVersions(spark, versions_dir or f"{out_dir}/order_lines")
+    t = Tables(spark, data_dir, order_lines=versions.current_or(Tables(spark, data_dir).order_lines))
+    cohort_path = write_snapshot(export_order_totals(spark, data_dir, t.order_lines), out_dir, "cohort")
     cohort = spark.read.parquet(cohort_path)
     batch_path = write_order_batch(document_rows(t, cohort), f"{out_dir}/outbox", run_ts)
-    lines_path = write_snapshot(ops.mark_lines(ops.distinct_lines(t.order_lines), cohort, "is_exported"),
-                                out_dir, "order_lines")
+    mark_orders(versions, t.order_lines, cohort, "is_exported")
     # The new batch joins the outbox listing under its upload name (``<batch>.xml``).
     new_batch = spark.createDataFrame(
         [(batch_path + ".xml", bat.OUTBOX, run_ts)], "path string, location string, listed_at timestamp_ntz")
     listing = t.batch_files.unionByName(new_batch)
     pending_path = write_snapshot(bat.undelivered_batches(listing), out_dir, "undelivered")
-    return {"cohort": cohort_path, "batch": batch_path, "order_lines": lines_path,
+    return {"cohort": cohort_path, "batch": batch_path, "order_lines": versions.root,
             "undelivered": pending_path}
 
 
@@ -103,8 +106,7 @@ def mark_sent(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     documents = parse_order_documents(t.batch_documents).filter(F.col("order_id").isNotNull())
     sent = bat.delivered_orders(documents.withColumnRenamed("file_name", "batch"), t.batch_files)
-    marked = ops.mark_lines(ops.distinct_lines(t.order_lines), sent, "is_sent")
-    return spark.read.parquet(write_snapshot(marked, new_run_dir(spark, "mark_sent"), "order_lines"))
+    return mark_orders(OrderVersions(spark, new_run_dir(spark, "mark_sent")), t.order_lines, sent, "is_sent")
 
 
 MARK_SENT_SQL = "WITH " + SQL_DOCUMENTS + """,

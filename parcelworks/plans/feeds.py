@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.operators import orders as ops
-from parcelworks.sinks.snapshots import publish_version, write_snapshot
+from parcelworks.sinks.order_versions import OrderVersions, mark_orders
 from parcelworks.session import new_run_dir
 from parcelworks.sources import feeds
 from parcelworks.sources.tables import Tables
@@ -81,18 +81,18 @@ def dispatch_counts(lines: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("is_dispatched"), F.lit(1))).alias("lines_changed"))
 
 
-def ingest_dispatches_job(spark: SparkSession, data_dir: str, out_dir: str,
+def ingest_dispatches_job(spark: SparkSession, data_dir: str, versions_dir: str,
                           day: dt.date = DISPATCH_DAY) -> DataFrame:
-    """Mark the orders in the day's tracking files dispatched; write the next snapshot.
+    """Mark the orders in the day's tracking files dispatched, in the next version of the order lines.
 
-    Returns the per-order change counts, computed against the version read.
-    The next ``order_lines`` snapshot goes to a new folder under ``out_dir``.
+    Returns the per-order change counts, computed against the version read.  The first
+    version under ``versions_dir`` is made from the order_lines table.
     """
-    t = Tables(spark, data_dir)
-    tracking = feeds.tracking_rows(feeds.select_feed_files(t.feed_lines, day))
-    named = referenced_orders(tracking)
-    write_snapshot(ops.mark_lines(ops.distinct_lines(t.order_lines), named, "is_dispatched"), out_dir, "order_lines")
-    return dispatch_counts(t.order_lines.join(named, on="order_id", how="left_semi"))
+    t, versions = Tables(spark, data_dir), OrderVersions(spark, versions_dir)
+    named = referenced_orders(feeds.tracking_rows(feeds.select_feed_files(t.feed_lines, day)))
+    before = versions.current_or(t.order_lines)
+    mark_orders(versions, t.order_lines, named, "is_dispatched")
+    return dispatch_counts(before.join(named, on="order_id", how="left_semi"))
 
 
 def ingest_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,17 +109,10 @@ FROM (SELECT DISTINCT * FROM order_lines) WHERE order_id IN (SELECT order_id FRO
 GROUP BY order_id"""
 
 
-def mark_dispatched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next order-lines snapshot with every order in any tracking file flagged dispatched."""
-    t = Tables(spark, data_dir)
-    named = referenced_orders(feeds.tracking_rows(t.feed_lines))
-    return ops.mark_lines(ops.distinct_lines(t.order_lines), named, "is_dispatched")
-
-
 def mark_dispatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the next order-lines version with every referenced order flagged dispatched."""
-    return publish_version(mark_dispatched_lines(spark, data_dir), new_run_dir(spark, "mark_dispatched"),
-                           "order_lines")
+    t, versions = Tables(spark, data_dir), OrderVersions(spark, new_run_dir(spark, "mark_dispatched"))
+    return mark_orders(versions, t.order_lines, referenced_orders(feeds.tracking_rows(t.feed_lines)), "is_dispatched")
 
 
 MARK_DISPATCHED_SQL = "WITH " + _SQL_TRACKING + """

@@ -14,7 +14,7 @@ from parcelworks.operators import catalog as cat
 from parcelworks.operators import enrichment as enrich
 from parcelworks.operators import orders as ops
 from parcelworks.session import new_run_dir
-from parcelworks.sinks.snapshots import publish_version
+from parcelworks.sinks.order_versions import OrderVersions, mark_orders
 from parcelworks.sources.tables import Tables
 
 LINE_COLUMNS = ["order_id", "line_no", "product_id", "option_id", "quantity", "amount", "date_added",
@@ -89,11 +89,11 @@ SELECT * FROM (
   FROM selected) WHERE rank <= 10"""
 
 
-def export_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Selected orders that have a header row."""
-    headers = Tables(spark, data_dir).order_headers
-    return orders_by_flags(spark, data_dir).join(headers.select("order_id"), on="order_id",
-                                                 how="left_semi")
+def export_cohort(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """Selected orders that have a header row, by the flags in ``lines`` (default: the order_lines table)."""
+    t = Tables(spark, data_dir)
+    chosen = ops.select_orders(t.order_lines if lines is None else lines, _physical(spark, data_dir))
+    return chosen.join(t.order_headers.select("order_id"), on="order_id", how="left_semi")
 
 
 def export_cohort_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,10 +220,11 @@ SELECT order_id, line_no, name AS title,
 FROM k"""
 
 
-def export_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_order_totals(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """The export cohort with header date, email, merchandise count and totals."""
     t = Tables(spark, data_dir)
-    chosen = t.order_lines.join(export_cohort(spark, data_dir), on="order_id", how="left_semi")
+    lines = t.order_lines if lines is None else lines
+    chosen = lines.join(export_cohort(spark, data_dir, lines), on="order_id", how="left_semi")
     totals = ops.distinct_lines(chosen, ops.TOTAL_COLUMNS).groupBy("order_id").agg(
         F.count(F.when(ops.line_kind() == F.lit(ops.MERCHANDISE), F.lit(1))).alias("line_count"),
         *ops.order_total_columns())
@@ -241,16 +242,10 @@ FROM totals t JOIN order_headers h ON h.order_id = t.order_id
 WHERE t.order_id IN (SELECT order_id FROM selected)"""
 
 
-def mark_exported_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next order-lines snapshot with the export cohort's lines flagged exported."""
-    lines = ops.distinct_lines(_lines(spark, data_dir))
-    return ops.mark_lines(lines, export_cohort(spark, data_dir), "is_exported")
-
-
 def mark_exported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the next order-lines version with the export cohort flagged exported."""
-    return publish_version(mark_exported_lines(spark, data_dir), new_run_dir(spark, "mark_exported"),
-                           "order_lines")
+    versions = OrderVersions(spark, new_run_dir(spark, "mark_exported"))
+    return mark_orders(versions, _lines(spark, data_dir), export_cohort(spark, data_dir), "is_exported")
 
 
 MARK_EXPORTED_SQL = "WITH " + _SQL_EXPORT_SELECTION + """,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
@@ -77,12 +78,26 @@ def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(location, f"{name}.parquet"))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What a job has written to ``path`` so far; no rows before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Tables:
-    """Lazy access to the tables of one data folder: ``Tables(spark, path).order_lines``."""
+    """Lazy access to the tables of one data folder: ``Tables(spark, path).order_lines``.
+
+    Tables ``given`` by name take the place of those in the folder.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, **given: DataFrame):
         self.spark = spark
         self.location = location
+        self.__dict__.update(given)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

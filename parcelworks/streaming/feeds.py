@@ -24,13 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelworks.operators import catalog as cat
 from parcelworks.operators import inventory as inv
-from parcelworks.operators import orders as ops
+from parcelworks.sinks.order_versions import OrderVersions, mark_orders
 from parcelworks.sinks.reports import write_stock_report
-from parcelworks.sinks.snapshots import write_snapshot
 from parcelworks.sources import feeds
-from parcelworks.sources.tables import SCHEMAS
+from parcelworks.sources.tables import SCHEMAS, read_if_present
 
 REFS = "refs"
+LINES = "order_lines"
 RESULTS = "results"
 REPORTS = "reports"
 RECONCILED = "reconciled"
@@ -69,15 +69,8 @@ def start_dispatch_stream(spark: SparkSession, landing_dir: str, out_dir: str, c
 
 
 def dispatch_references(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(order_id, file_name)`` pairs recorded so far by the dispatch stream."""
-    schema = "order_id string, file_name string, batch_id bigint"
-    path = os.path.join(out_dir, REFS)
-    try:
-        return spark.read.schema(schema).parquet(path).select("order_id", "file_name")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], "order_id string, file_name string")
-        raise
+    """``(order_id, file_name, batch_id)`` recorded so far by the dispatch stream."""
+    return read_if_present(spark, os.path.join(out_dir, REFS), "order_id string, file_name string, batch_id bigint")
 
 
 def dispatched_orders(refs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -87,11 +80,19 @@ def dispatched_orders(refs: DataFrame, lines: DataFrame) -> DataFrame:
                                          F.countDistinct("file_name").alias("files"))
 
 
-def publish_dispatch_snapshot(spark: SparkSession, out_dir: str, lines: DataFrame, version: str) -> str:
-    """Write the next ``order_lines`` version with every referenced order dispatched."""
-    refs = dispatch_references(spark, out_dir).select("order_id").distinct()
-    marked = ops.mark_lines(ops.distinct_lines(lines), refs, "is_dispatched")
-    return write_snapshot(marked, os.path.join(out_dir, "versions", version), "order_lines")
+def publish_dispatches(spark: SparkSession, out_dir: str, lines: DataFrame) -> DataFrame:
+    """The order lines' next version, with the orders referenced since the last one dispatched.
+
+    The first version is made from ``lines``.  A version knows the last batch it holds, so
+    only the folders of later batches are read, and publishing again changes nothing.  A
+    reference to an order without lines is not kept for later versions.
+    """
+    versions = OrderVersions(spark, os.path.join(out_dir, LINES))
+    refs = dispatch_references(spark, out_dir).filter(F.col("batch_id") > F.lit(versions.progress()))
+    last = refs.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return versions.current_or(lines)
+    return mark_orders(versions, lines, refs, "is_dispatched", progress=last)
 
 
 def start_stock_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,

@@ -45,8 +45,8 @@ def test_dispatch_stream_survives_restart_and_late_files(spark, tmp_path):
     got = {r.order_id: (r.first_file, r.files) for r in
            streams.dispatched_orders(streams.dispatch_references(spark, out), lines).collect()}
     assert got == {"A1": (names[0], 2), "A2": (names[1], 2), "A3": (names[0], 1)}
-    path = streams.publish_dispatch_snapshot(spark, out, lines, "v1")
-    assert {r.order_id for r in spark.read.parquet(path).filter("is_dispatched").collect()} == {"A1", "A2", "A3"}
+    published = streams.publish_dispatches(spark, out, lines)
+    assert {r.order_id for r in published.filter("is_dispatched").collect()} == {"A1", "A2", "A3"}
 
 
 def test_replayed_batch_rewrites_only_its_own_output(spark, tmp_path):
