@@ -198,8 +198,8 @@ def vat_exclusive_price(price: Column, vat_free: Column, factor: str = EX_VAT_FA
 
 def weight_grams(weight_text: Column) -> Column:
     """A weight in kilograms (plain decimal text) in grams; 0 when missing or not a number."""
-    kilograms = plain_decimal(weight_text, 12, 3)
-    return (F.coalesce(kilograms, F.lit(0).cast("decimal(12,3)")) * F.lit(1000)).cast("decimal(15,3)")
+    kilograms = plain_decimal(weight_text, 18, 9)
+    return (F.coalesce(kilograms, F.lit(0).cast("decimal(18,9)")) * F.lit(1000)).cast("decimal(15,3)")
 
 
 def catalog_ean(isbn: Column, sku: Column) -> Column:

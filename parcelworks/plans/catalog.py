@@ -271,7 +271,7 @@ def export_catalog_job(spark: SparkSession, data_dir: str, out_dir: str, as_of:
 
 
 def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the numbered catalog as a CSV file set and return its rows."""
+    """Export the numbered catalog as one CSV file and return its rows."""
     rows, _ = export_catalog_job(spark, data_dir, new_run_dir(spark, "export_catalog"))
     return rows
 
@@ -292,7 +292,7 @@ SELECT row_no, product_id, item_option_id AS option_id, item_sku AS sku, descrip
   'GBP' AS supplier_currency, '' AS supplier_product_code,
   CASE WHEN coalesce(isbn, '') IN ('', '0') THEN item_sku ELSE isbn END AS ean,
   0 AS carton_quantity,
-  CAST(coalesce(""" + _SQL_DEC.format(c="weight", p=12, s=3) + """, 0) * 1000 AS DECIMAL(15,3)) AS weight_grams,
+  CAST(coalesce(""" + _SQL_DEC.format(c="weight", p=18, s=9) + """, 0) * 1000 AS DECIMAL(15,3)) AS weight_grams,
   """ + _SQL_DEC.format(c="height", p=12, s=3) + """ AS height,
   """ + _SQL_DEC.format(c="width", p=12, s=3) + """ AS width,
   """ + _SQL_DEC.format(c="depth", p=12, s=3) + """ AS depth,

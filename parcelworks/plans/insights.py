@@ -11,9 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworks.functions.text import is_blank, zoneless
+from parcelworks.functions.text import zoneless
 from parcelworks.operators import catalog as cat
 from parcelworks.operators import orders as ops
+from parcelworks.operators.enrichment import enrich_lines
+from parcelworks.operators.inventory import waiting_order_lines
 from parcelworks.plans.feeds import _SQL_TRACKING, _sql_field, sql_feed
 from parcelworks.plans.inventory import _SQL_PENDING
 from parcelworks.plans.orders import _SQL_EXPORT_SELECTION, _SQL_TOTALS
@@ -105,20 +107,11 @@ def pending_quantities_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     NULL.
     """
     t = Tables(spark, data_dir)
-    physical = cat.physical_product_ids(t.field_values)
-    waiting = ops.physical_lines(ops.eligible_lines(t.order_lines).filter(~F.col("is_dispatched")), physical)
-    cohort = waiting.select("order_id").distinct()
-    goods = ops.distinct_lines(t.order_lines.join(cohort, on="order_id", how="left_semi"),
-                               ["product_id", "option_id", "quantity"])
-    goods = goods.filter(~F.col("product_id").isin(ops.SHIPPING, ops.DISCOUNT))
-    products = cat.entity_names(t.field_values, 1849, "entry_id", "product_sku").select(
-        F.col("entry_id").cast("string").alias("product_id"), "product_sku")
-    variants = cat.latest_per_key(t.variants.select("option_id", "row_id", "sku"), ["option_id"], "row_id")
-    plain = goods.filter(is_blank(F.col("option_id"))).join(products, on="product_id", how="left") \
-        .select("quantity", F.col("product_sku").alias("sku"))
-    optioned = goods.filter(~is_blank(F.col("option_id"))).join(
-        variants.select("option_id", F.col("sku").alias("sku")), on="option_id", how="left").select("quantity", "sku")
-    return plain.unionByName(optioned).groupBy("sku").agg(F.sum("quantity").alias("quantity"))
+    lines = waiting_order_lines(t.order_lines, cat.physical_product_ids(t.field_values), ["product_id", "option_id", "quantity"])
+    goods = (lines.filter(~F.col("product_id").isin(ops.SHIPPING, ops.DISCOUNT))
+             .groupBy("product_id", "option_id").agg(F.sum("quantity").alias("quantity")))
+    named = enrich_lines(goods, t.field_values, t.variants, spread="product_id")
+    return named.groupBy("sku").agg(F.sum("quantity").alias("quantity"))
 
 
 PENDING_QUANTITIES_BY_SKU_SQL = "WITH " + _SQL_PENDING + """,

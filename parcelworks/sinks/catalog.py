@@ -1,9 +1,9 @@
-"""The warehouse catalog as files.
+"""The warehouse catalog as a file.
 
-Rows are range-partitioned on ``row_no`` and sorted within each partition,
-so the part files, taken in name order, hold the catalog in counter order.
-Each delimited part file starts with the header line.  The HTML form writes
-one table row per catalog row.
+Rows are range-partitioned on ``row_no`` and sorted within each partition, so the parts
+that the tasks write hold the catalog in counter order.  The delimited form joins them to
+one file under one header line, the HTML form to one file with a table row per catalog
+row; the Parquet form is a folder of parts.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.sinks.single_file import write_single_file
+
 CSV = "csv"
 PARQUET = "parquet"
 HTML = "html"
@@ -31,17 +33,15 @@ def write_catalog(rows: DataFrame, path: str, fmt: str = CSV) -> str:
     """Write catalog ``rows`` (with ``row_no``) to ``path`` as CSV, Parquet or HTML rows."""
     ordered = _ordered(rows)
     if fmt == CSV:
-        # Values are written as they are: Spark's CSV writer would otherwise trim them.
-        (ordered.write.mode("errorifexists").option("header", "true").option("escape", '"')
-         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-         .csv(path))
+        # Values are written as they are, without trimming.
+        options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        write_single_file(ordered.select(F.to_csv(F.struct(*rows.columns), options)), path, ",".join(rows.columns))
     elif fmt == PARQUET:
         ordered.write.mode("errorifexists").parquet(path)
     elif fmt == HTML:
         cells = [F.concat(F.lit("<td>"), _html_text(F.coalesce(F.col(c).cast("string"), F.lit(""))),
                           F.lit("</td>")) for c in rows.columns]
-        ordered.select(F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("value")) \
-            .write.mode("errorifexists").text(path)
+        write_single_file(ordered.select(F.concat(F.lit("<tr>"), *cells, F.lit("</tr>"))), path)
     else:
         raise ValueError(f"unknown catalog format {fmt!r}")
     return path

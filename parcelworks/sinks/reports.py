@@ -1,10 +1,9 @@
 """The daily stock report as text output.
 
-The report is a Spark text output named ``stock_level_report_yyyy-MM-dd.log``:
-its count line first, then one block per discrepancy in SKU order.  Rows are
-range-partitioned for the ordered write, so part files concatenate to the
-report in order and no single task has to hold it.  Nothing is written when
-there is no discrepancy.
+The report is a text file named ``stock_level_report_yyyy-MM-dd.log``: its count line
+first, then one block per discrepancy in SKU order.  Tasks write parts in that order,
+which are then joined, so no task has to hold the report.  Nothing is written when there
+is no discrepancy.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from parcelworks.sinks.single_file import write_single_file
 
 # Count line of the report, framed by dashes as the alert readers expect.
 REPORT_HEADER = "--------------------------- Found {n} stock discrepancies -------------------------"
@@ -24,19 +24,13 @@ def report_name(run_date: dt.date) -> str:
 
 
 def write_stock_report(blocks: DataFrame, report_dir: str, run_date: dt.date,
-                       mode: str = "errorifexists") -> str | None:
+                       replace: bool = False) -> str | None:
     """Write the report for ``blocks`` (``sku``, ``block``); return its path or None.
 
-    ``mode`` 'overwrite' lets a replayed stream batch rewrite its own report.
+    ``replace`` lets a replayed stream batch rewrite its own report.
     """
     n = blocks.count()
     if n == 0:
         return None
-    spark = blocks.sparkSession
-    header = spark.range(1).select(F.lit(0).alias("_part"), F.lit("").alias("sku"),
-                                   F.lit(REPORT_HEADER.format(n=n)).alias("value"))
-    body = blocks.select(F.lit(1).alias("_part"), "sku", F.col("block").alias("value"))
-    path = os.path.join(report_dir, report_name(run_date))
-    (header.unionByName(body).orderBy("_part", "sku").select("value")
-     .write.mode(mode).text(path))
-    return path
+    return write_single_file(blocks.orderBy("sku").select("block"), os.path.join(report_dir, report_name(run_date)),
+                             REPORT_HEADER.format(n=n), replace)

@@ -28,7 +28,8 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     ensure_lineage_dir(spark)
     root = urlparse(folder).path.rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
+    # The path comes with escapes such as %20, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = (spark.read.option("recursiveFileLookup", True).text(folder)
              .select(F.substr(path, F.instr(path, F.lit(root)) + len(root)).alias("file_name"),
                      F.col("_metadata.file_block_start").alias("_block"),

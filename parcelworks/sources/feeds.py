@@ -1,8 +1,8 @@
 """CSV files received from the warehouse, held as ``feed_lines`` text rows.
 
 Each file is read under its own header (line 1): header layouts differ
-between files, so columns are found by name, never by position.  The header
-rows (one per file) are joined back to the data rows on ``file_name``.
+between files, so columns are found by name, never by position.  The headers, one
+short row per file, are read first and sent to the tasks that split the data rows.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ STOCK_PREFIX = "stock/ProductStock_"
 SKU_DUMP_FILE = "skus/sku_dump.csv"
 CSV_SUFFIX = ".csv"
 
+#: Headers of more files than this are joined to the data rows instead of being sent to every task.
+MOST_HEADERS = 10_000
+
 # Header names used from each feed.
 CLIENT_REFERENCE = "Client Reference"
 TRACKING_COLUMNS = {"client_reference": "Client Reference", "despatch_date": "Despatch Date",
@@ -34,14 +37,26 @@ def files_like(feed: DataFrame, prefix: str, suffix: str = CSV_SUFFIX) -> DataFr
     return feed.filter(F.col("file_name").startswith(prefix) & F.col("file_name").endswith(suffix))
 
 
-def feed_rows(feed: DataFrame) -> DataFrame:
+def _sent_headers(feed: DataFrame, rows: list) -> DataFrame:
+    return F.broadcast(feed.sparkSession.createDataFrame(rows, "file_name string, line string"))
+
+
+def file_headers(feed: DataFrame) -> DataFrame:
+    """``file_name`` and first ``line`` of every file; up to MOST_HEADERS are read now and sent to all tasks."""
+    headers = feed.filter(F.col("line_no") == 1).select("file_name", "line")
+    few = headers.limit(MOST_HEADERS + 1).collect()
+    return headers if len(few) > MOST_HEADERS else _sent_headers(feed, few)
+
+
+def feed_rows(feed: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines with their split ``fields`` and their file's ``header`` array.
 
     Adds ``fields`` (array<string>) and ``header`` (array<string>); line 1 of
-    every file is its header and gives no data row.
+    every file is its header and gives no data row.  ``headers`` defaults to those of
+    all files in ``feed``.
     """
-    headers = (feed.filter(F.col("line_no") == 1)
-               .select("file_name", split_csv_line(F.col("line")).alias("header")))
+    headers = (file_headers(feed) if headers is None else headers).select(
+        "file_name", split_csv_line(F.col("line")).alias("header"))
     data = feed.filter(F.col("line_no") != 1).withColumn("fields", split_csv_line(F.col("line")))
     return data.join(headers, on="file_name", how="left")
 
@@ -73,12 +88,6 @@ def select_feed_files(feed: DataFrame, day: dt.date, prefix: str = TRACKING_PREF
     return files_like(feed, prefix).filter(F.col("file_name").contains(day_stamp(day)))
 
 
-def newest_file(feed: DataFrame) -> DataFrame:
-    """Lines of the file with the greatest name (one scalar row joined back)."""
-    newest = feed.agg(F.max("file_name").alias("file_name"))
-    return feed.join(F.broadcast(newest), on="file_name", how="left_semi")
-
-
 def newest_snapshot_day(feed: DataFrame) -> DataFrame:
     """One row with the ``day`` in the newest stock snapshot's name."""
     newest = files_like(feed, STOCK_PREFIX).agg(F.max("file_name").alias("file_name"))
@@ -86,9 +95,9 @@ def newest_snapshot_day(feed: DataFrame) -> DataFrame:
     return newest.select(F.try_to_timestamp(stamp, F.lit("yyyyMMdd")).cast("date").alias("day"))
 
 
-def stock_rows(feed: DataFrame) -> DataFrame:
+def stock_rows(feed: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Usable rows of every stock snapshot: sku text as written and its stock figure."""
-    rows = usable_rows(feed_rows(feed))
+    rows = usable_rows(feed_rows(feed, headers))
     stock_text = field_by_name(F.col("fields"), F.col("header"), AVAILABLE_STOCK)
     return rows.select("file_name", "line_no",
                        field_by_name(F.col("fields"), F.col("header"), PRODUCT_CODE).alias("sku"),
@@ -96,8 +105,14 @@ def stock_rows(feed: DataFrame) -> DataFrame:
 
 
 def stock_snapshot(feed: DataFrame) -> DataFrame:
-    """The newest snapshot as one ``(sku, warehouse_stock, line_no)`` row per sku."""
-    rows = stock_rows(newest_file(files_like(feed, STOCK_PREFIX)))
+    """The newest snapshot as one ``(sku, warehouse_stock, line_no)`` row per sku.
+
+    The newest file's name and header are looked up first, so that only its lines are read.
+    """
+    stock, first = files_like(feed, STOCK_PREFIX), F.col("line_no") == 1
+    newest = stock.agg(F.max(F.struct("file_name", first.alias("first"), F.when(first, F.col("line")).alias("line")))).first()[0]
+    header = _sent_headers(feed, [(newest.file_name, newest.line)] if newest and newest.first else [])
+    rows = stock_rows(stock.filter(F.col("file_name") == F.lit(newest and newest.file_name)), header)
     rows = rows.filter(F.col("sku").isNotNull())
     best = F.max_by(F.struct("warehouse_stock", "line_no"), F.col("line_no"))
     return rows.groupBy("sku").agg(best.alias("_b")).select("sku", "_b.warehouse_stock", "_b.line_no")

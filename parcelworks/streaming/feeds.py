@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelworks.operators import catalog as cat
 from parcelworks.operators import inventory as inv
+from parcelworks.session import ensure_lineage_dir
 from parcelworks.sinks.order_versions import OrderVersions, mark_orders
 from parcelworks.sinks.reports import write_stock_report
 from parcelworks.sources import feeds
@@ -34,6 +35,13 @@ LINES = "order_lines"
 RESULTS = "results"
 REPORTS = "reports"
 RECONCILED = "reconciled"
+STATE = "state"
+SHOP = "shop_stock"
+WAITING = "waiting_lines"
+STATE_SCHEMAS = {
+    SHOP: "product_id bigint, option_id string, product_sku string, variant_sku string, sku string, stock bigint",
+    WAITING: "order_id string, line_no int, product_id string, quantity bigint",
+}
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, prefix: str,
@@ -95,16 +103,44 @@ def publish_dispatches(spark: SparkSession, out_dir: str, lines: DataFrame) -> D
     return mark_orders(versions, lines, refs, "is_dispatched", progress=last)
 
 
+def _publish_state(spark: SparkSession, out_dir: str, table: str, rows: DataFrame) -> None:
+    folder = os.path.join(out_dir, STATE, table)
+    last = read_if_present(spark, folder, f"{STATE_SCHEMAS[table]}, version bigint").agg(F.max("version")).first()[0]
+    rows.write.parquet(os.path.join(folder, f"version={0 if last is None else last + 1}"))
+
+
+def _state(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    versions = read_if_present(spark, os.path.join(out_dir, STATE, table), f"{STATE_SCHEMAS[table]}, version bigint")
+    return versions.filter(F.col("version") == versions.agg(F.max("version")).scalar()).drop("version")
+
+
+def update_stock_state(spark: SparkSession, out_dir: str, changed: DataFrame, values: DataFrame,
+                       variants: DataFrame) -> None:
+    """Store the shop's stock levels, and the lines of waiting orders after some orders changed.
+
+    ``changed`` holds all lines of the new and changed orders; the lines of other orders
+    stay as they are stored.  The first call takes the lines of all orders.  An order that
+    did not change keeps its place even if the catalog now calls its product digital.
+    """
+    shop = inv.shop_stock_levels(cat.product_variants(cat.assemble_products(values), variants))
+    _publish_state(spark, out_dir, SHOP, shop)
+    waiting = inv.waiting_order_lines(changed, cat.physical_product_ids(values), ["product_id", "quantity"])
+    kept = _state(spark, out_dir, WAITING).join(changed.select("order_id"), on="order_id", how="left_anti")
+    _publish_state(spark, out_dir, WAITING, kept.unionByName(waiting))
+
+
 def start_stock_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        lines: DataFrame, values: DataFrame, variants: DataFrame,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Reconcile every stock snapshot that lands and write its dated report.
 
     Results are kept per snapshot file name, late and older ones too; the newest name is
-    current.
+    current.  The shop's stock and the waiting orders are worked out from the tables at the
+    first start only; ``update_stock_state`` keeps them up to date.
     """
-    shop = inv.shop_stock_levels(cat.product_variants(cat.assemble_products(values), variants))
-    pending = inv.pending_quantities(lines, cat.physical_product_ids(values))
+    ensure_lineage_dir(spark)
+    if _state(spark, out_dir, WAITING).isEmpty() and _state(spark, out_dir, SHOP).isEmpty():
+        update_stock_state(spark, out_dir, lines, values, variants)
 
     def reconcile(batch: DataFrame, batch_id: int) -> None:
         # One name per day's snapshot: a short list however large the files are.
@@ -112,8 +148,9 @@ def start_stock_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
             reconcile_file(batch, row["file_name"])
 
     def reconcile_file(batch: DataFrame, name: str) -> None:
-        snapshot = feeds.stock_snapshot(batch.filter(F.col("file_name") == F.lit(name)))
-        matched = inv.feed_matched_items(shop, snapshot)
+        snapshot = feeds.stock_snapshot(batch.filter(F.col("file_name") == F.lit(name))).checkpoint()
+        matched = inv.feed_matched_items(_state(spark, out_dir, SHOP), snapshot)
+        pending = inv.quantity_per_product(_state(spark, out_dir, WAITING))
         found = inv.stock_discrepancies(inv.stock_manifest(snapshot, matched, pending))
         stem = name.rsplit("/", 1)[-1].removesuffix(".csv")
         target = os.path.join(out_dir, RESULTS, f"snapshot={stem}")
@@ -121,7 +158,7 @@ def start_stock_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
         found.withColumn("snapshot_file", F.lit(name)).write.mode("overwrite").parquet(target)
         written = spark.read.parquet(target).drop("snapshot_file")
         write_stock_report(inv.report_blocks(written), os.path.join(out_dir, REPORTS, stem),
-                           snapshot_day(stem), mode="overwrite")
+                           snapshot_day(stem), replace=True)
         # Marked last: a snapshot counts as reconciled only once all of the above exists.
         marker = spark.createDataFrame([(name,)], "snapshot_file string")
         marker.write.mode("overwrite").parquet(os.path.join(out_dir, RECONCILED, f"snapshot={stem}"))

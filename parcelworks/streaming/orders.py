@@ -8,7 +8,9 @@ apart, as the warehouse has not seen them.
 
 Every batch writes folders named after itself and reads those of the batch before
 it, so a replayed batch rewrites its own output and stops, restarts and retries
-neither lose nor repeat an order.
+neither lose nor repeat an order.  The newest ``open_lines`` folder and all ``exported``
+folders must stay for that; older folders of open lines can go.  An order whose header
+comes late goes out with the next batch, that is when any other line lands.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from parcelworks.operators import catalog as cat
 from parcelworks.operators import documents as docs
 from parcelworks.operators import orders as ops
 from parcelworks.sinks.xml_batches import write_order_batch
-from parcelworks.sources.tables import SCHEMAS
+from parcelworks.sources.tables import SCHEMAS, read_if_present
 
 OPEN = "open_lines"
 LEDGER = "exported"
@@ -36,15 +38,6 @@ _COLUMNS = SCHEMAS["order_lines"].fieldNames()
 _PROGRESS = ["is_dispatched", "is_sent", "is_exported", "is_approved", "date_added"]
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def _line_hash() -> Column:
     return F.xxhash64(*_COLUMNS)
 
@@ -64,7 +57,8 @@ def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: st
     """Export approved, unexported orders with a physical item as their lines land.
 
     Work per batch follows the landed lines and the orders still open.  Of past exports
-    only the ledger is read: order ids and a hash per line.
+    only the ledger is read: order ids and a hash per line.  A batch fails if the folders
+    that earlier ones left for it are gone.
     """
     physical = cat.physical_product_ids(values)
 
@@ -72,12 +66,16 @@ def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: st
         def folder(kind: str, number: int = batch_id) -> str:
             return os.path.join(out_dir, kind, f"batch_id={number}")
 
-        ledger = (_read(spark, os.path.join(out_dir, LEDGER), LEDGER_SCHEMA)
+        def earlier(path: str, schema) -> DataFrame:
+            """What earlier batches wrote.  Only the first batch may find nothing; a missing folder stops the stream."""
+            return spark.read.schema(schema).parquet(path) if batch_id else spark.createDataFrame([], schema)
+
+        ledger = (earlier(os.path.join(out_dir, LEDGER), LEDGER_SCHEMA)
                   .filter(F.col("batch_id") < F.lit(batch_id)).select("order_id", "lines"))
         landed = batch.select(*_COLUMNS).distinct()
         (landed.join(ledger, on="order_id").filter(~F.array_contains("lines", _line_hash())).select(*_COLUMNS)
          .write.mode("overwrite").parquet(folder(LATE)))
-        carried = _read(spark, folder(OPEN, batch_id - 1), SCHEMAS["order_lines"])
+        carried = earlier(folder(OPEN, batch_id - 1), SCHEMAS["order_lines"])
         fresh = landed.join(ledger.select("order_id"), on="order_id", how="left_anti")
         work = os.path.join(out_dir, "work", f"batch_id={batch_id}")
         newest_versions(carried, fresh).write.mode("overwrite").parquet(work)
@@ -104,10 +102,10 @@ def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: st
 
 def exported_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(order_id, batches)``: every exported order and how many batches carried it."""
-    ledger = _read(spark, os.path.join(out_dir, LEDGER), LEDGER_SCHEMA)
+    ledger = read_if_present(spark, os.path.join(out_dir, LEDGER), LEDGER_SCHEMA)
     return ledger.groupBy("order_id").agg(F.countDistinct("batch_id").alias("batches"))
 
 
 def late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Lines that landed, or landed with other values, after their order was exported."""
-    return _read(spark, os.path.join(out_dir, LATE), SCHEMAS["order_lines"])
+    return read_if_present(spark, os.path.join(out_dir, LATE), SCHEMAS["order_lines"])

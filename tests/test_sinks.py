@@ -4,11 +4,11 @@ All values are made up for the tests.
 """
 
 import datetime as dt
-import glob
 from decimal import Decimal
 import os
 from xml.etree import ElementTree
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelworks.operators import documents as docs
@@ -23,6 +23,9 @@ def test_catalog_csv_round_trip_keeps_order_quotes_and_spaces(spark, tmp_path):
         [(3, " padded  ", 'say "hi", twice', None), (1, "plain", "", "x"), (2, "a,b", "line", "y")],
         "row_no bigint, description string, note string, other string")
     path = write_catalog(rows.repartition(3), str(tmp_path / "catalog"))
+    written = open(path, encoding="utf-8").read().splitlines()
+    assert written[0] == "row_no,description,note,other" and len(written) == 4
+    assert os.listdir(tmp_path) == ["catalog"] or sorted(os.listdir(tmp_path)) == [".catalog.crc", "catalog"]
     back = (spark.read.option("header", "true").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .schema(rows.schema).csv(path))
@@ -37,9 +40,12 @@ def test_stock_report_text_and_no_file_when_clean(spark, tmp_path):
     day = dt.date(2018, 7, 31)
     path = write_stock_report(blocks, str(tmp_path / "r"), day)
     assert path.endswith(report_name(day)) and report_name(day) == "stock_level_report_2018-07-31.log"
-    text = "".join(open(f).read() for f in sorted(glob.glob(os.path.join(path, "part-*"))))
-    assert text.splitlines() == [REPORT_HEADER.format(n=2), "Warning:", "A-1 - y", "---",
+    assert open(path).read().splitlines() == [REPORT_HEADER.format(n=2), "Warning:", "A-1 - y", "---",
                                  "Warning:", "B-2 - x", "---"]
+    with pytest.raises(FileExistsError):
+        write_stock_report(blocks, str(tmp_path / "r"), day)
+    write_stock_report(blocks.filter("sku = 'A-1'"), str(tmp_path / "r"), day, replace=True)
+    assert len(open(path).read().splitlines()) == 4
     assert write_stock_report(blocks.limit(0), str(tmp_path / "clean"), day) is None
     assert not os.path.exists(tmp_path / "clean")
 
@@ -90,5 +96,4 @@ def test_many_batches_written_at_once(spark, tmp_path):
 def test_catalog_html_rows_escape_markup(spark, tmp_path):
     rows = spark.createDataFrame([(1, "Pen & Ink <b>")], "row_no bigint, description string")
     path = write_catalog(rows, str(tmp_path / "html"), "html")
-    text = "".join(open(f).read() for f in sorted(glob.glob(os.path.join(path, "part-*"))))
-    assert text.strip() == "<tr><td>1</td><td>Pen &amp; Ink &lt;b&gt;</td></tr>"
+    assert open(path).read().strip() == "<tr><td>1</td><td>Pen &amp; Ink &lt;b&gt;</td></tr>"

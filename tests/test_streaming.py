@@ -7,6 +7,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from parcelworks.sources.tables import SCHEMAS
@@ -122,6 +124,13 @@ def test_order_with_a_late_header_is_exported_when_the_header_arrives(spark, tmp
     assert _exported(spark, out) == {"O1": 1}
 
 
+def test_order_stream_stops_when_the_open_orders_are_gone(spark, tmp_path):
+    out = _export(spark, tmp_path, 0, _lines(spark, [("O1", 1, "101", False)]), [])
+    os.rename(os.path.join(out, order_streams.OPEN, "batch_id=0"), str(tmp_path / "aside"))
+    with pytest.raises(StreamingQueryException, match="PATH_NOT_FOUND"):
+        _export(spark, tmp_path, 1, _lines(spark, [("O2", 1, "101", False)]), ["O1"])
+
+
 def test_a_line_that_lands_again_approved_is_charged_once(spark, tmp_path):
     approved = _lines(spark, [("O1", 1, "101", False)])
     _export(spark, tmp_path, 0, approved.withColumn("is_approved", F.lit(False)), ["O1"])
@@ -129,3 +138,25 @@ def test_a_line_that_lands_again_approved_is_charged_once(spark, tmp_path):
     assert _exported(spark, out) == {"O1": 1}
     text = "".join(r.value for r in spark.read.option("recursiveFileLookup", "true").text(os.path.join(out, order_streams.OUTBOX)).collect())
     assert text.count("<product>") == 1
+
+
+def test_a_second_snapshot_uses_the_stored_stock(spark, tmp_path):
+    landing, out, ckpt, orders = (str(tmp_path / x) for x in ("landing", "out", "ckpt", "orders"))
+    values = spark.createDataFrame([(p, f, v, None) for p, sku in ((1, "PEN-1"), (2, "INK-1"))
+                                    for f, v in ((75, "x"), (1849, sku), (764, "5"), (1675, "no"))], SCHEMAS["field_values"])
+    variants = spark.createDataFrame([], SCHEMAS["variants"])
+    _lines(spark, [("A", 1, "1", False), ("B", 1, "2", False)]).write.parquet(orders)
+    lines = spark.read.parquet(orders)
+
+    def land(day, pens, inks):
+        feed = {f"stock/ProductStock_201807{day}.csv": ["Product Code,Available Stock", f"PEN-1,{pens}", f"INK-1,{inks}"]}
+        _feed(spark, feed).write.parquet(os.path.join(landing, day))
+        streams.start_stock_stream(spark, f"{landing}/*", out, ckpt, lines, values, variants).awaitTermination()
+        return sorted((r.sku, r.pending) for r in streams.current_discrepancies(spark, out).collect())
+
+    assert land("01", 6, 7) == [("INK-1", 1)]
+    os.rename(orders, str(tmp_path / "aside"))  # the order lines may not be read again
+    assert land("02", 7, 6) == [("PEN-1", 1)]
+    sent_and_new = _lines(spark, [("A", 1, "1", True), ("C", 1, "2", False)])
+    streams.update_stock_state(spark, out, sent_and_new, values, variants)
+    assert land("03", 6, 6) == [("INK-1", 2), ("PEN-1", None)]
