@@ -1,9 +1,10 @@
 """Byte-pair encoding of many short pieces at once, on ragged numpy arrays.
 
 The merge list and vocabulary come from a public tokenizer's JSON text.  In each
-round every piece applies its own lowest-ranked pair (the leftmost of equals), all
-pieces at the same time, until no piece has a pair left to merge.  That is the order
-in which the tokenizer itself merges, so the ids are the same.
+round every piece applies its own lowest-ranked pair wherever it stands, all pieces at
+the same time, until no piece has a pair left to merge.  The tokenizer itself merges the
+lowest-ranked pair from left to right.  The ids are the same because a merged symbol is
+part of later merges only.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ class PairMerges:
     def __init__(self, model: dict):
         vocab, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        made = {a + b: rank for rank, (a, b) in reversed([*enumerate(pairs)])}
+        if any(made.get(part, -1) >= rank for rank, pair in enumerate(pairs) for part in pair):
+            raise ValueError("a merge uses a symbol that only a later merge makes")
         characters = byte_characters()
         self.inner = np.array([vocab[c] for c in characters], np.int64)
         self.last = np.array([vocab[c + suffix] for c in characters], np.int64)
@@ -79,15 +83,18 @@ class PairMerges:
         finished = []
         while len(ids):
             starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-            best = np.minimum.reduceat(rank * len(ids) + np.arange(len(ids)), starts)
-            at, merges = best % len(ids), best // len(ids) < _NONE
+            size, lowest = np.diff(starts, append=len(ids)), np.minimum.reduceat(rank, starts)
+            merges = lowest < _NONE
             if not merges.all():
-                live = np.repeat(merges, np.diff(starts, append=len(ids)))
+                live = np.repeat(merges, size)
                 finished.append((owner[~live], ids[~live]))
-                at = (np.cumsum(live) - 1)[at[merges]]
-                ids, owner, rank = ids[live], owner[live], rank[live]
+                ids, owner, rank, size, lowest = ids[live], owner[live], rank[live], size[merges], lowest[merges]
                 if not len(ids):
                     break
+            at = np.flatnonzero(rank == np.repeat(lowest, size))
+            begins = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+            if len(begins) < len(at):  # of overlapping pairs, as in a run of one symbol, every other one merges
+                at = at[(at - np.repeat(at[begins], np.diff(begins, append=len(at)))) % 2 == 0]
             ids[at] = self.merged[rank[at]]
             keep = np.ones(len(ids), bool)
             keep[at + 1] = False

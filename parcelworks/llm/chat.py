@@ -37,14 +37,15 @@ def unescape(text: str) -> str:
 def fold_events(events: DataFrame) -> DataFrame:
     """Final messages (conv_id, position, role, text), ``position`` being a message's first seq.
 
-    Null texts add nothing.  Ties in seq are folded in order of event, role and text.
+    Null texts add nothing.  Ties in seq are folded in order of event, role and text, so an
+    edit replaces what a delta of the same seq added.
     """
     steps = F.array_sort(F.collect_list(F.struct("seq", "event", "role", F.coalesce("text", F.lit("")).alias("text"))))
-    last = F.array_max(F.transform(F.filter("steps", lambda s: s["event"] != "delta"), lambda s: s["seq"]))
+    last = F.array_max(F.transform("steps", lambda s, k: F.when(s["event"] != "delta", k)))
     return (events.groupBy("conv_id", "message").agg(steps.alias("steps")).withColumn("last", last)
             .select("conv_id", F.col("steps")[0]["seq"].alias("position"),
                     F.try_element_at(F.filter("steps", lambda s: s["role"].isNotNull()), F.lit(1))["role"].alias("role"),
-                    F.array_join(F.transform(F.filter("steps", lambda s: F.col("last").isNull() | (s["seq"] >= F.col("last"))),
+                    F.array_join(F.transform(F.filter("steps", lambda s, k: k >= F.coalesce("last", F.lit(0))),
                                              lambda s: s["text"]), "").alias("text")))
 
 
@@ -66,17 +67,17 @@ def read_back(rendered: DataFrame) -> DataFrame:
     """Per conversation: turns, characters and digests of what its rendered messages hold.
 
     Messages are read in order as they stream by, so a conversation of any length takes no
-    more memory than one message.
+    more memory than one message.  Messages without a conv_id form one conversation.
     """
     schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
                         ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conv, rows = None, []
+        conv, all_turns, rows = None, None, []
         for batch in batches:
             for own, text, start, end in zip(*(batch[c].to_pylist() for c in ("conv_id", "formatted", "loss_start", "loss_end"))):
-                if own != conv:
-                    if conv is not None:
+                if own != conv or not all_turns:
+                    if all_turns:
                         rows.append((conv, turns, all_turns.hexdigest(), trained, loss.hexdigest(), size))
                     conv, turns, trained, size = own, 0, 0, 0
                     all_turns, loss = hashlib.sha256(), hashlib.sha256()
@@ -88,7 +89,7 @@ def read_back(rendered: DataFrame) -> DataFrame:
             if rows:
                 yield pa.record_batch([*map(pa.array, zip(*rows))], schema=schema)
                 rows = []
-        if conv is not None:
+        if all_turns:
             yield pa.record_batch([[conv], [turns], [all_turns.hexdigest()], [trained], [loss.hexdigest()], [size]], schema=schema)
 
     return (rendered.repartition("conv_id").sortWithinPartitions("conv_id", "position")

@@ -17,8 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelworks.llm.textbatch import LOWER, hash_spans, mixed, split_words, text_slices
+from parcelworks.session import ensure_lineage_dir
 
 WINDOW = 8
+#: Shorter items, such as "Yes" or "The sun", are ordinary words of any text and prove no copy.
+LEAST_WORDS = 3
 #: Share of an item's windows that one copy must hold.
 LEAST_COVERAGE = 0.5
 NUMBER, UNIT, NAME = 1, 2, 3
@@ -86,7 +89,8 @@ def template_windows(docs: DataFrame, key: str, size: int, wanted: bytes | None
 
     Windows in which over half the tokens are placeholders say too little as templates, and
     texts shorter than a window have none; these are hashed by their own words instead, and
-    ``literal`` is then the number of words (else 0).  Texts to search are given those numbers
+    ``literal`` is then the number of words (else 0); those of fewer than LEAST_WORDS are not
+    searched.  Texts to search are given those numbers
     in ``literal``, and all their runs of so many words are hashed.  ``wanted`` holds the
     filter from :func:`window_filter`.
     """
@@ -97,7 +101,7 @@ def template_windows(docs: DataFrame, key: str, size: int, wanted: bytes | None
                 tokens, kind, own, bounds = template_tokens(part.data, part.offsets)
                 slots = np.concatenate(([0], np.cumsum(kind > 0)))
                 values = np.concatenate((np.where(kind > 0, own, 0).view(np.int64), np.zeros(size, np.int64)))
-                for words in (0, *(range(1, size + 1) if literal is None else literal)):
+                for words in (0, *(range(LEAST_WORDS, size + 1) if literal is None else literal)):
                     hashes, at = window_hashes(~own if words else tokens, bounds, words or size)
                     if bits is not None:
                         bit = (hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
@@ -144,6 +148,7 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, size: int = WIN
     the other windows does not need them.  Null and empty texts match nothing; repeated rows
     change no figure but are each part of the search.
     """
+    ensure_lineage_dir(docs.sparkSession)
     items = template_windows(benchmark.dropDuplicates(["item_id", "text"]), "item_id", size)
     literal = sorted(r["literal"] for r in items.where("literal > 0").select("literal").distinct().collect())
     found = template_windows(docs, "doc_id", size, window_filter(items), literal).drop("literal")
@@ -155,7 +160,8 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, size: int = WIN
     pairs = (found.join(items, "window")
              .withColumn("shift", F.col("position") - F.col("item_position"))
              .withColumn("changed", F.col("slot_values") != F.col("item_values"))
-             .dropDuplicates([*alignment, "item_position", "changed"]))
+             .dropDuplicates([*alignment, "item_position", "changed"])
+             .checkpoint())  # read twice below; the texts are read once
     mixed_up = (pairs.select(*alignment, F.explode(F.arrays_zip("item_values", "slot_values")).alias("slot"))
                 .where("slot.item_values <> 0")
                 .groupBy(*alignment, "slot.item_values")
@@ -181,7 +187,10 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, size: int = WIN
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a copy of a benchmark item."""
+    """``docs`` without the documents that hold a copy of a benchmark item.
+
+    Rows under one doc_id are one document; those without an id stay.
+    """
     return docs.join(find_benchmark_copies(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
 
 

@@ -65,19 +65,13 @@ _CAUSAL = np.where(np.arange(-CONTEXT, SCORED) > np.arange(SCORED)[:, None], np.
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    x /= x.sum(axis=-1, keepdims=True)
+    """Shares of the last axis, in place.  One shift for the whole array keeps its exponentials finite."""
+    x -= max(np.float32(0), x.max() - np.float32(80))
+    np.exp(x, out=x)
+    x *= (1 / (x @ np.ones(x.shape[-1], np.float32) + np.float32(1e-30)))[..., None]
     return x
 
 
-def _attend(asked: np.ndarray, key: np.ndarray, nearness: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """Attention of each prediction to the ids up to it; ``opens`` marks windows without earlier context."""
-    match = asked @ key.transpose(0, 2, 1)
-    match += nearness + _CAUSAL
-    match[opens, :, :CONTEXT] = -1e9
-    return _softmax(match)
-
-
 def score_ids(model: Model, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The log10 probability of each text, its end included.
 
@@ -96,13 +90,13 @@ def score_ids(model: Model, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     for k in range(0, len(text), 128):
         at = asks[k:k + 128]
         now, seen = ids[at], ids[sees[k:k + 128]]
-        match = asked[now] @ key[seen].transpose(0, 2, 1)
+        match = asked.take(now, axis=0) @ key.take(seen, axis=0).transpose(0, 2, 1)
         match += nearness
         match[at[:, 0] == edges[text[k:k + 128]], :, :CONTEXT] = -1e9
         np.exp(match, out=match)
-        state = match @ value[seen]
+        state = match @ value.take(seen, axis=0)
         state = state[..., :-1] / state[..., -1:]
-        state += own[now]
+        state += own.take(now, axis=0)
         np.tanh(state, out=state)
         logits = state.reshape(-1, WIDTH) @ model["out"]
         logits += model["bias"]
@@ -124,7 +118,7 @@ def add_neighbours(total: np.ndarray, ids: np.ndarray, code: np.ndarray) -> None
     for column, own, near in ((1, ids[:-1], ids[1:]), (1 + CODE, ids[1:], ids[:-1])):
         order = np.argsort(own.astype(np.min_scalar_type(len(total))), kind="stable")
         first = np.flatnonzero(np.diff(own[order], prepend=-1))
-        total[own[order][first], column:column + CODE] += np.add.reduceat(code[near[order]], first, axis=0, dtype=np.int32)
+        total[own[order][first], column:column + CODE] += np.add.reduceat(code.take(near[order], axis=0), first, axis=0, dtype=np.int32)
 
 
 def token_classes(total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,33 +155,54 @@ def fit_windows(model: Model, memory: Model, group: np.ndarray, ids: np.ndarray,
     """
     ids, edges = framed(ids, bounds)
     asks, sees, text, counts = windows_of(edges)
-    order = random.permutation(len(text)) if steps is None else random.integers(len(text), size=steps * BATCH) if len(text) else text
-    for k in range(0, len(order), BATCH):
-        chosen = order[k:k + BATCH]
+    small = np.min_scalar_type(len(group))  # 16 bits are sorted faster
+
+    def flat(a: np.ndarray) -> np.ndarray:
+        return a.reshape(-1, a.shape[-1])
+
+    shuffled = random.permutation(len(text)) if steps is None else random.integers(len(text), size=steps * BATCH) if len(text) else text
+    for k in range(0, len(shuffled), BATCH):
+        chosen = shuffled[k:k + BATCH]
         at, held = asks[chosen], counts[chosen]
-        now, seen, following = ids[at], ids[sees[chosen]], group[ids[np.minimum(at + 1, len(ids) - 1)]]
-        x, z = model["embedding"][now], model["embedding"][seen]
+        seen, following = ids[sees[chosen]], group[ids[np.minimum(at + 1, len(ids) - 1)]]
+        # What asks is also seen, after the context.
+        z = model["embedding"].take(seen, axis=0)  # much faster than indexing
+        x = np.ascontiguousarray(z[:, CONTEXT:])
         asked, key, value = x @ model["ask"], z @ model["key"], z @ model["value"]
-        weight = _attend(asked, key, model["nearness"], at[:, 0] == edges[text[chosen]])
-        state = np.tanh(weight @ value + x @ model["own"])
-        wrong = _softmax(state @ model["out"] + model["bias"])
-        np.put_along_axis(wrong, following[..., None], np.take_along_axis(wrong, following[..., None], 2) - 1, 2)
-        wrong *= held[..., None] / np.float32(held.sum())
-        back = (wrong @ model["out"].T) * (1 - state ** 2)
-        to_weight = back @ value.transpose(0, 2, 1)
-        to_match = weight * (to_weight - (weight * to_weight).sum(axis=-1, keepdims=True))
+        weight = asked @ key.transpose(0, 2, 1)
+        weight += model["nearness"] + _CAUSAL
+        weight[at[:, 0] == edges[text[chosen]], :, :CONTEXT] = -1e9  # no earlier context
+        _softmax(weight)
+        state = weight @ value
+        state += x @ model["own"]
+        np.tanh(state, out=state)
+        wrong = flat(state) @ model["out"]
+        wrong += model["bias"]
+        _softmax(wrong)
+        wrong[np.arange(len(wrong)), following.ravel()] -= 1
+        wrong *= (held / np.float32(held.sum())).astype(np.float32).reshape(-1, 1)
+        back = (wrong @ model["out"].T).reshape(state.shape)
+        back *= 1 - state ** 2
+        to_match = back @ value.transpose(0, 2, 1)
+        to_match -= np.einsum("bij,bij->bi", weight, to_match)[..., None]
+        to_match *= weight
         to_asked, to_key = to_match @ key, to_match.transpose(0, 2, 1) @ asked
         to_value = weight.transpose(0, 2, 1) @ back
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        slope = {"out": flat(state).T @ flat(wrong), "bias": wrong.sum(axis=(0, 1)), "nearness": to_match.sum(axis=0),
-                 "ask": flat(x).T @ flat(to_asked), "own": flat(x).T @ flat(back),
-                 "key": flat(z).T @ flat(to_key), "value": flat(z).T @ flat(to_value)}
-        to_x = to_asked @ model["ask"].T + back @ model["own"].T
-        to_z = to_key @ model["key"].T + to_value @ model["value"].T
-        used, place = np.unique(np.concatenate((now.ravel(), seen.ravel())), return_inverse=True)
-        own = row_sums(place, np.concatenate((flat(to_x), flat(to_z))), len(used))
-        memory["embedding"][used] += own ** 2
-        model["embedding"][used] -= rate * own / np.sqrt(memory["embedding"][used])
+        to_x, to_z = (flat(np.concatenate(pair, axis=2)) for pair in ((to_asked, back), (to_key, to_value)))
+        (ask, own), (key, value) = (np.split(flat(a).T @ b, 2, axis=1) for a, b in ((x, to_x), (z, to_z)))
+        slope = {"out": flat(state).T @ wrong, "bias": np.ones(len(wrong), np.float32) @ wrong, "nearness": to_match.sum(axis=0),
+                 "ask": ask, "own": own, "key": key, "value": value}
+        to_z = (to_z @ np.concatenate((model["key"], model["value"]), axis=1).T).reshape(z.shape)
+        to_z[:, CONTEXT:] += (to_x @ np.concatenate((model["ask"], model["own"]), axis=1).T).reshape(x.shape)
+        places = seen.ravel().astype(small)
+        order = np.argsort(places, kind="stable")
+        places = places.take(order)
+        first = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
+        used = places[first].astype(np.int64)
+        own = np.add.reduceat(flat(to_z).take(order, axis=0), first, axis=0)
+        past = memory["embedding"].take(used, axis=0) + own ** 2
+        memory["embedding"][used] = past
+        model["embedding"][used] = model["embedding"].take(used, axis=0) - rate * own / np.sqrt(past)
         for name, own in slope.items():
             memory[name] += own ** 2
             model[name] -= rate * own / np.sqrt(memory[name])

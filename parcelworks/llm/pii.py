@@ -98,7 +98,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     for start in numbers:  # a match can only begin where a run of digits does
         if start >= done and (match := _IP.match(text, start)):
             done = match.end()
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match[0].split("."))):
                 found.append(("ip", start, done, 1.0))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 14:

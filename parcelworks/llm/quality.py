@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm.textbatch import LOWER, hash_spans, mixed, run_sums, split_words, text_slices
+from parcelworks.llm.textbatch import LOWER, TextSlice, hash_spans, mixed, run_sums, split_words, text_slices
 
 FEATURE_BITS = 18
 #: Labelled documents to learn from, the first by a hash of their ids.
@@ -100,6 +100,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "qualit
     return fit_weights(features, sample["label"].to_numpy())
 
 
+def _scores(part: TextSlice, weights: np.ndarray) -> np.ndarray:
+    features, bounds = ngram_features(part.data, part.offsets)
+    total = run_sums(weights[features], bounds) * SCALE / np.maximum(np.diff(bounds), 1) + weights[-1]
+    return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """A score from 0 to 1 for each text of ``docs`` (doc_id, text).
 
@@ -108,9 +114,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                features, bounds = ngram_features(part.data, part.offsets)
-                total = run_sums(weights[features], bounds) * SCALE / np.maximum(np.diff(bounds), 1) + weights[-1]
-                yield pa.record_batch([batch["doc_id"][part.first:part.last], pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))), pa.float64())],
+                yield pa.record_batch([batch["doc_id"][part.first:part.last], pa.array(_scores(part, weights), pa.float64())],
                                       names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double")
@@ -122,10 +126,15 @@ def held_out() -> Column:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that score under KEEP_SCORE."""
+    """``docs`` without the rows that score under KEEP_SCORE, each judged by its own text."""
     weights = train_quality_model(docs, labels.where(~held_out()))
-    low = score_quality(docs, weights).where(F.col("score") < KEEP_SCORE)
-    return docs.join(low.select("doc_id"), "doc_id", "left_anti")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                yield batch.slice(part.first, part.last - part.first).filter(pa.array(_scores(part, weights) >= KEEP_SCORE))
+
+    return docs.mapInArrow(kept, docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,21 +185,28 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int
 
     ``component_id`` is the smallest doc_id reachable over fingerprints that differ in at
     most ``most_bits`` bits.  Equal fingerprints are compared once, so copies cost
-    nothing.  Texts without words, null ones too, share the fingerprint zero.
+    nothing.  Texts without words, null ones too, share the fingerprint zero.  Documents
+    without an id link nothing; their component is null unless another document has their
+    fingerprint.
     """
     ensure_lineage_dir(docs.sparkSession)
     marked = fingerprints(docs, words).checkpoint()
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("node")).checkpoint()
+    distinct = marked.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("node")).checkpoint()
     components = connected_components(fingerprint_links(distinct, most_bits))
     return (marked.join(distinct.join(components, "node", "left")
-                        .select("bits", F.coalesce("component_id", "node").alias("component_id")), "bits")
+                        .select("bits", F.coalesce("component_id", "node").alias("component_id")), "bits", "left")
             .select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the first document, by doc_id, of each component."""
+    """``docs`` with only the first document, by doc_id, of each component.
+
+    Of rows repeated under one doc_id one stays.  All documents without an id stay, as
+    there is nothing to tell them apart by.
+    """
     kept = near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return first.unionByName(docs.where("doc_id is null"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,7 +203,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
 
     A toxic text's example is the window with the word that speaks most for toxic texts, going
     by the other texts.  Half of the clean examples are the windows that score too high.
-    Unless there are texts of both kinds the model stays untrained.
+    Unless there are texts with words of both kinds the model stays untrained.
     """
     parts = [training_sample(docs, labels.where(F.col(label) == value), label, rows).toArrow() for value in (0, 1)]
     sample = pa.concat_tables(parts).combine_chunks()
@@ -238,6 +238,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
     order = np.lexsort((-worst[places].max(axis=1), text))
     best = order[np.flatnonzero(np.diff(text[order], prepend=-1))]
     bad, clean = best[toxic[text[best]]], np.flatnonzero(~toxic[text])
+    if not len(bad) or not len(clean):
+        return model
     hard = clean
     for step in range(ROUNDS * BATCHES):
         if step and step % BATCHES == 0:
