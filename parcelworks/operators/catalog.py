@@ -254,11 +254,12 @@ def decimal_or_null(c: str, scale_type: str = "decimal(12,3)") -> Column:
     return plain_decimal(c, 12, 3).cast(scale_type)
 
 
-def catalog_rows(items: DataFrame) -> DataFrame:
-    """The 26 warehouse catalog columns from numbered items joined with names."""
+def catalog_rows(items: DataFrame, kept: list[str] | None = None) -> DataFrame:
+    """The 26 warehouse catalog columns from numbered items joined with names, after the columns ``kept``."""
     brand = brand_or_house(F.col("brand_name"))
     code = brand_code(brand)
     return items.select(
+        *(kept or []),
         F.col("row_no").cast("bigint"),
         F.col("product_id"),
         F.col("item_option_id").alias("option_id"),
@@ -325,3 +326,22 @@ def price_changes(before: DataFrame, now: DataFrame) -> DataFrame:
     return both.filter(~same).select(
         "product_id", "old_price", "new_price", "old_ex_vat_price", "new_ex_vat_price", "old_is_vat_free",
         "new_is_vat_free")
+
+
+def catalog_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Items of two catalogs that were added, removed or changed, with the names of the changed columns.
+
+    Both hold ``product_id, source_option_id`` and the catalog columns; ``row_no`` is not
+    compared, as any new item shifts it.
+    """
+    keys = ["product_id", "source_option_id"]
+    compared = [c for c in now.columns if c not in ("source_option_id", "row_no")]
+    old, new = (df.select(F.struct(*keys, *[c for c in compared if c not in keys]).alias(side)) for df, side in ((before, "old"), (now, "new")))
+    both = old.join(new, F.col("old.product_id").eqNullSafe(F.col("new.product_id"))
+                    & F.col("old.source_option_id").eqNullSafe(F.col("new.source_option_id")), "full_outer")
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in compared)))
+    action = (F.when(F.col("old").isNull(), F.lit("add")).when(F.col("new").isNull(), F.lit("remove"))
+              .when(F.size("fields") > 0, F.lit("change")))
+    return (both.withColumn("fields", F.when(F.col("old").isNull() | F.col("new").isNull(), F.array().cast("array<string>")).otherwise(differing))
+            .withColumn("action", action).filter(F.col("action").isNotNull())
+            .select(*(F.when(F.col("new").isNull(), F.col(f"old.{k}")).otherwise(F.col(f"new.{k}")).alias(k) for k in keys), "action", "fields"))

@@ -16,7 +16,9 @@ from parcelworks.functions.text import (is_base10_integer, is_blank, is_plain_de
                                         parse_available_from)
 from parcelworks.operators import catalog as cat
 from parcelworks.session import new_run_dir
-from parcelworks.sinks.catalog import CSV, write_catalog
+from parcelworks.sinks.catalog import CSV, csv_lines, write_catalog
+from parcelworks.sinks.single_file import write_single_file
+from parcelworks.sinks.snapshots import publish_version, write_snapshot
 from parcelworks.sources.tables import Tables
 
 
@@ -361,3 +363,53 @@ LATEST_VARIANT_PER_OPTION_SQL = """
 SELECT option_id, row_id, product_id, attr1, attr2, stock, sku, ean FROM (
   SELECT *, row_number() OVER (PARTITION BY option_id ORDER BY row_id DESC) AS rn FROM variants)
 WHERE rn = 1"""
+
+
+#: When the catalog was last exported.
+PREVIOUS_EXPORT = dt.datetime(2018, 6, 1)
+
+
+def export_catalog_changes_job(t: Tables, out_dir: str, as_of: dt.datetime = cat.AS_OF,
+                               previous: dt.datetime = PREVIOUS_EXPORT) -> DataFrame:
+    """Compare the catalog with that of the previous export and write what the warehouse needs to know.
+
+    ``changed.csv`` holds the added and changed items with their catalog columns,
+    ``removed`` the ids of those withdrawn.
+    """
+    def catalog(values: DataFrame, moment: dt.datetime) -> DataFrame:
+        products = cat.available_products(cat.assemble_products(values), moment)
+        items = cat.resolve_relations(cat.catalog_items(cat.product_variants(products, t.variants)), values)
+        items = items.select("*", *cat.catalog_price_columns(), F.lit(None).alias("row_no"))
+        return cat.catalog_rows(items, ["source_option_id"]).drop("row_no")
+
+    now = publish_version(catalog(t.field_values, as_of), out_dir, "catalog")
+    changes = publish_version(cat.catalog_changes(catalog(t.field_values_before, previous), now), out_dir, "changes")
+    new = changes.filter(F.col("action") != F.lit("remove")).select(
+        F.col("product_id").alias("_product"), F.col("source_option_id").alias("_option"))
+    same_item = F.col("product_id").eqNullSafe(F.col("_product")) & F.col("source_option_id").eqNullSafe(F.col("_option"))
+    changed = now.join(new, same_item, "left_semi").orderBy("product_id", "source_option_id").drop("source_option_id")
+    write_single_file(changed.select(csv_lines(changed.columns)), f"{out_dir}/changed.csv", ",".join(changed.columns))
+    write_snapshot(changes.filter(F.col("action") == F.lit("remove")).select("product_id", "source_option_id"), out_dir, "removed")
+    return changes
+
+
+def export_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog items added, changed or withdrawn since the previous export."""
+    return export_catalog_changes_job(Tables(spark, data_dir), new_run_dir(spark, "export_catalog_changes"))
+
+
+_SQL_KEYED_CATALOG = EXPORT_CATALOG_SQL.replace("SELECT row_no, product_id,", "SELECT source_option_id, product_id,")
+_SQL_CATALOG_BEFORE = _SQL_KEYED_CATALOG.replace("field_values", "field_values_before").replace("2018-07-01", "2018-06-01")
+_SQL_COMPARED = [
+    "product_id", "option_id", "sku", "description", "stock_control_group", "vat_code", "ex_vat_price", "price", "supplier_code",
+    "supplier_name", "cost_price", "supplier_currency", "supplier_product_code", "ean", "carton_quantity", "weight_grams", "height",
+    "width", "depth", "classification_code", "category", "brand_code", "brand", "manufacturer_code", "manufacturer_name"]
+
+EXPORT_CATALOG_CHANGES_SQL = f"""
+WITH o AS (SELECT *, true AS there FROM ({_SQL_CATALOG_BEFORE})), n AS (SELECT *, true AS there FROM ({_SQL_KEYED_CATALOG})),
+j AS (SELECT coalesce(n.product_id, o.product_id) AS product_id, coalesce(n.source_option_id, o.source_option_id) AS source_option_id,
+  CASE WHEN o.there IS NULL THEN 'add' WHEN n.there IS NULL THEN 'remove' ELSE 'change' END AS action,
+  CASE WHEN o.there AND n.there THEN list_filter([{", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _SQL_COMPARED)}],
+    lambda x: x IS NOT NULL) ELSE [] END AS fields
+  FROM o FULL JOIN n ON o.product_id = n.product_id AND o.source_option_id IS NOT DISTINCT FROM n.source_option_id)
+SELECT * FROM j WHERE action <> 'change' OR len(fields) > 0"""

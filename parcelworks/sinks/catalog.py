@@ -8,7 +8,7 @@ row; the Parquet form is a folder of parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.sinks.single_file import write_single_file
@@ -25,6 +25,11 @@ def _html_text(c):
     return c
 
 
+def csv_lines(columns: list[str]) -> Column:
+    """Each row's ``columns`` as a line of delimited text; values are written as they are, without trimming."""
+    return F.to_csv(F.struct(*columns), {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+
+
 def _ordered(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("row_no").sortWithinPartitions("row_no")
 
@@ -33,9 +38,7 @@ def write_catalog(rows: DataFrame, path: str, fmt: str = CSV) -> str:
     """Write catalog ``rows`` (with ``row_no``) to ``path`` as CSV, Parquet or HTML rows."""
     ordered = _ordered(rows)
     if fmt == CSV:
-        # Values are written as they are, without trimming.
-        options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-        write_single_file(ordered.select(F.to_csv(F.struct(*rows.columns), options)), path, ",".join(rows.columns))
+        write_single_file(ordered.select(csv_lines(rows.columns)), path, ",".join(rows.columns))
     elif fmt == PARQUET:
         ordered.write.mode("errorifexists").parquet(path)
     elif fmt == HTML:
