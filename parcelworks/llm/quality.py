@@ -94,9 +94,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "qualit
 
     sample = (training_sample(docs, labels, label, rows)
               .mapInArrow(counted, "label int, features array<int>, counts array<int>").toArrow())
-    constant = 1 << FEATURE_BITS
-    features = [(np.append(f.values.to_numpy(), constant), np.append(SCALE * n.values.to_numpy() / max(1, n.values.to_numpy().sum()), 1.0))
-                for f, n in zip(sample["features"], sample["counts"])]
+    constant, features = np.int32(1 << FEATURE_BITS), []
+    for f, n in zip(sample["features"], sample["counts"]):
+        count = n.values.to_numpy()
+        features.append((np.append(f.values.to_numpy(), constant),
+                         np.append(count * np.float32(SCALE / max(1, count.sum())), np.float32(1))))
     return fit_weights(features, sample["label"].to_numpy())
 
 
