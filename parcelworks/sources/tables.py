@@ -68,7 +68,11 @@ SCHEMAS: dict[str, StructType] = {
         ("file_name", StringType()), ("line_no", LongType()), ("line", StringType())),
     "batch_files": _struct(
         ("path", StringType()), ("location", StringType()), ("listed_at", TimestampNTZType())),
+    "contact_points": _struct(("order_id", StringType()), ("kind", StringType()), ("value", StringType())),
 }
+# What the shop changed in its order lines: the values after each change.
+SCHEMAS["order_changes"] = StructType([StructField("change_id", LongType()), StructField("change_type", StringType()),
+                                       *SCHEMAS["order_lines"]])
 # The catalog as it stood at the previous export.
 SCHEMAS["field_values_before"] = SCHEMAS["field_values"]
 

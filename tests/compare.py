@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["order_lines", "order_headers", "field_values", "field_registry", "variants", "shipments",
           "countries", "rates", "rate_labels", "feed_lines", "batch_files",
-          "batch_documents", "field_values_before"]
+          "batch_documents", "field_values_before", "order_changes", "contact_points"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
