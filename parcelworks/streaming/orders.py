@@ -11,6 +11,9 @@ it, so a replayed batch rewrites its own output and stops, restarts and retries
 neither lose nor repeat an order.  The newest ``open_lines`` folder and all ``exported``
 folders must stay for that; older folders of open lines can go.  An order whose header
 comes late goes out with the next batch, that is when any other line lands.
+
+Past exports are kept by the month in an order's header, and a batch reads only the months of
+the orders that land.  A header must therefore stay, with its date, once its order is exported.
 """
 
 from __future__ import annotations
@@ -32,7 +35,8 @@ LEDGER = "exported"
 LATE = "late_lines"
 OUTBOX = "outbox"
 
-LEDGER_SCHEMA = "order_id string, lines array<bigint>, batch_id bigint"
+MONTH = "order_month"
+LEDGER_SCHEMA = f"order_id string, lines array<bigint>, batch_id bigint, {MONTH} string"
 _COLUMNS = SCHEMAS["order_lines"].fieldNames()
 #: Of two versions that land together, the one further through the warehouse is the newer.
 _PROGRESS = ["is_dispatched", "is_sent", "is_exported", "is_approved", "date_added"]
@@ -57,10 +61,11 @@ def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: st
     """Export approved, unexported orders with a physical item as their lines land.
 
     Work per batch follows the landed lines and the orders still open.  Of past exports
-    only the ledger is read: order ids and a hash per line.  A batch fails if the folders
-    that earlier ones left for it are gone.
+    only the ledger is read, order ids and a hash per line, for the months of the landed
+    orders.  A batch fails if the folders that earlier ones left for it are gone.
     """
     physical = cat.physical_product_ids(values)
+    months = headers.select("order_id", F.coalesce(F.date_format("date_added", "yyyy-MM"), F.lit("none")).alias(MONTH))
 
     def export(batch: DataFrame, batch_id: int) -> None:
         def folder(kind: str, number: int = batch_id) -> str:
@@ -70,9 +75,10 @@ def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: st
             """What earlier batches wrote.  Only the first batch may find nothing; a missing folder stops the stream."""
             return spark.read.schema(schema).parquet(path) if batch_id else spark.createDataFrame([], schema)
 
-        ledger = (earlier(os.path.join(out_dir, LEDGER), LEDGER_SCHEMA)
-                  .filter(F.col("batch_id") < F.lit(batch_id)).select("order_id", "lines"))
         landed = batch.select(*_COLUMNS).distinct()
+        touched = [r[MONTH] for r in months.join(batch, on="order_id", how="left_semi").select(MONTH).distinct().collect()]
+        ledger = (earlier(os.path.join(out_dir, LEDGER), LEDGER_SCHEMA)
+                  .filter((F.col("batch_id") < F.lit(batch_id)) & F.col(MONTH).isin(touched)).select("order_id", "lines"))
         (landed.join(ledger, on="order_id").filter(~F.array_contains("lines", _line_hash())).select(*_COLUMNS)
          .write.mode("overwrite").parquet(folder(LATE)))
         carried = earlier(folder(OPEN, batch_id - 1), SCHEMAS["order_lines"])
@@ -80,11 +86,11 @@ def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: st
         work = os.path.join(out_dir, "work", f"batch_id={batch_id}")
         newest_versions(carried, fresh).write.mode("overwrite").parquet(work)
         lines = spark.read.schema(SCHEMAS["order_lines"]).parquet(work)
-        cohort = ops.select_orders(lines, physical).join(headers.select("order_id"), on="order_id", how="left_semi")
-        (lines.join(cohort.select("order_id"), on="order_id", how="left_semi")
-         .groupBy("order_id").agg(F.collect_list(_line_hash()).alias("lines"))
-         .write.mode("overwrite").parquet(folder(LEDGER)))
-        chosen = spark.read.parquet(folder(LEDGER)).select("order_id")
+        cohort = (ops.select_orders(lines, physical).select("order_id").join(months, on="order_id")
+                  .groupBy("order_id").agg(F.min(MONTH).alias(MONTH)))
+        (lines.join(cohort, on="order_id").groupBy("order_id", MONTH).agg(F.collect_list(_line_hash()).alias("lines"))
+         .hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(folder(LEDGER)))
+        chosen = spark.read.schema(LEDGER_SCHEMA).parquet(folder(LEDGER)).select("order_id")
         (lines.join(chosen, on="order_id", how="left_anti").write.mode("overwrite").parquet(folder(OPEN)))
         if chosen.isEmpty():
             return

@@ -88,13 +88,17 @@ def test_two_snapshots_in_one_batch_each_get_a_report(spark, tmp_path):
 
 
 def _export(spark, tmp_path, number, lines, headers):
-    """Land one more drop, run the order stream over it with the headers known by then, return the output folder."""
+    """Land one more drop, run the order stream over it with the headers known by then, return the output folder.
+
+    ``headers`` lists order ids of January 2018, or gives each id its date.
+    """
     landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
     values = spark.createDataFrame([(101, 75, "Pen", None), (101, 1675, "no", None)], SCHEMAS["field_values"])
     countries = spark.createDataFrame([("GB", "United Kingdom", "1")], SCHEMAS["countries"])
     address = F.struct(*[F.lit("x").alias(f) for f in (
         "forenames", "surname", "line1", "line2", "line3", "city", "county", "postcode", "country", "phone")])
-    known = spark.createDataFrame([(h, dt.datetime(2018, 1, 1)) for h in headers],
+    dates = headers if isinstance(headers, dict) else dict.fromkeys(headers, dt.datetime(2018, 1, 1))
+    known = spark.createDataFrame(list(dates.items()),
                                   "order_id string, date_added timestamp_ntz").select(
         "order_id", "date_added", F.lit("a@example.com").alias("email"), F.lit("card").alias("payment_method"),
         F.lit("t").alias("transaction_id"), address.alias("billing"), address.alias("delivery"))
@@ -124,6 +128,19 @@ def test_order_with_a_late_header_is_exported_when_the_header_arrives(spark, tmp
     assert _exported(spark, out) == {"O1": 1}
 
 
+def test_order_stream_reads_past_exports_of_the_landed_months_only(spark, tmp_path):
+    dates = {"O1": dt.datetime(2018, 1, 31), "O2": dt.datetime(2018, 2, 1)}
+    out = _export(spark, tmp_path, 0, _lines(spark, [("O1", 1, "101", False)]), dates)
+    [january] = (tmp_path / "out" / order_streams.LEDGER).glob("batch_id=0/order_month=2018-01/*.parquet")
+    whole = january.read_bytes()
+    january.write_bytes(b"unreadable")  # damaged by the test: reading it would stop the stream
+    _export(spark, tmp_path, 1, _lines(spark, [("O2", 1, "101", False)]), dates)
+    january.write_bytes(whole)
+    _export(spark, tmp_path, 2, _lines(spark, [("O1", 2, "101", False), ("O2", 1, "101", False)]), dates)
+    assert _exported(spark, out) == {"O1": 1, "O2": 1}
+    assert [(r.order_id, r.line_no) for r in order_streams.late_lines(spark, out).collect()] == [("O1", 2)]
+
+
 def test_order_stream_stops_when_the_open_orders_are_gone(spark, tmp_path):
     out = _export(spark, tmp_path, 0, _lines(spark, [("O1", 1, "101", False)]), [])
     os.rename(os.path.join(out, order_streams.OPEN, "batch_id=0"), str(tmp_path / "aside"))
