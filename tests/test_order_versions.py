@@ -7,6 +7,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from parcelworks.operators import orders as ops
 from parcelworks.sinks.order_versions import OrderVersions, mark_orders
 from parcelworks.sources.tables import SCHEMAS
 from parcelworks.streaming import feeds as streams
@@ -80,3 +81,13 @@ def test_publishing_reads_new_references_only(spark, tmp_path):
     for _ in range(2):
         assert _marked(streams.publish_dispatches(spark, out, lines), "is_dispatched") == [("A", 1), ("B", 1)]
     assert OrderVersions(spark, os.path.join(out, streams.LINES)).current() == 1
+
+
+def test_more_lines_are_shared_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ops, "LINES_PER_TASK", 10)
+    versions = OrderVersions(spark, str(tmp_path / "lines"))
+    source = _lines(spark, [(str(o), 1, 1) for o in range(1000)])
+    assert ops.mark_lines(source, source, "is_sent", ops.task_count(source)).rdd.getNumPartitions() == 100
+    assert mark_orders(versions, source, source.filter("order_id < '5'"), "is_sent").count() == 1000
+    files = spark.read.parquet(os.path.join(versions.root, "lines")).groupBy("_metadata.file_path").count().collect()
+    assert len(files) > 4 and max(f["count"] for f in files) < 500  # no task wrote the whole month
