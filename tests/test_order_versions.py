@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 from parcelworks.operators import orders as ops
+from parcelworks.plans.orders import export_cohort
 from parcelworks.sinks.order_versions import OrderVersions, mark_orders
 from parcelworks.sources.tables import SCHEMAS
 from parcelworks.streaming import feeds as streams
@@ -91,3 +92,10 @@ def test_more_lines_are_shared_by_more_tasks(spark, tmp_path, monkeypatch):
     assert mark_orders(versions, source, source.filter("order_id < '5'"), "is_sent").count() == 1000
     files = spark.read.parquet(os.path.join(versions.root, "lines")).groupBy("_metadata.file_path").count().collect()
     assert len(files) > 4 and max(f["count"] for f in files) < 500  # no task wrote the whole month
+
+
+def test_header_ids_are_not_broadcast_to_find_the_orders_due(spark, tmp_path):
+    for name in ("order_lines", "order_headers", "field_values"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    plan = export_cohort(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [order_id" in plan and "BroadcastHashJoin [order_id" not in plan
