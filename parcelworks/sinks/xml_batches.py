@@ -3,7 +3,8 @@
 A batch is a folder named ``orders-yyyy-MM-dd-HH-mm-ss`` (hyphens, not
 colons, so every file system and XML reader accepts it).  Spark's XML writer
 puts one ``web_orders`` root per part file with one ``web_order`` element
-per order, so a batch of any size is written in parallel.
+per order, so a batch of any size is written in parallel.  The files are not
+indented, as that would take up a third of them.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def write_order_batch(documents: DataFrame, outbox_dir: str, run_ts: dt.datetime
     """
     path = os.path.join(outbox_dir, name or batch_name(run_ts))
     (documents.drop("order_id").write.format("xml").option("rootTag", ROOT_TAG)
-     .option("rowTag", ROW_TAG).mode(mode).save(path))
+     .option("rowTag", ROW_TAG).option("indent", "").mode(mode).save(path))
     return path
 
 
@@ -42,5 +43,5 @@ def write_order_batches(documents: DataFrame, outbox_dir: str) -> str:
     all written by one parallel job.
     """
     (documents.drop("order_id").write.partitionBy("batch").format("xml").option("rootTag", ROOT_TAG)
-     .option("rowTag", ROW_TAG).mode("errorifexists").save(outbox_dir))
+     .option("rowTag", ROW_TAG).option("indent", "").mode("errorifexists").save(outbox_dir))
     return outbox_dir

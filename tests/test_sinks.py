@@ -97,3 +97,9 @@ def test_catalog_html_rows_escape_markup(spark, tmp_path):
     rows = spark.createDataFrame([(1, "Pen & Ink <b>")], "row_no bigint, description string")
     path = write_catalog(rows, str(tmp_path / "html"), "html")
     assert open(path).read().strip() == "<tr><td>1</td><td>Pen &amp; Ink &lt;b&gt;</td></tr>"
+
+
+def test_xml_batch_is_not_indented(spark, tmp_path):
+    batch = write_order_batch(_documents(spark, ["1"]), str(tmp_path / "outbox"), dt.datetime(2018, 5, 4))
+    text = "".join(r.value + "\n" for r in spark.read.text(batch).collect())
+    assert "<order_id>1</order_id>" in text and "\n " not in text
