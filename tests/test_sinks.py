@@ -6,6 +6,7 @@ All values are made up for the tests.
 import datetime as dt
 from decimal import Decimal
 import os
+import re
 from xml.etree import ElementTree
 
 import pytest
@@ -103,3 +104,14 @@ def test_xml_batch_is_not_indented(spark, tmp_path):
     batch = write_order_batch(_documents(spark, ["1"]), str(tmp_path / "outbox"), dt.datetime(2018, 5, 4))
     text = "".join(r.value + "\n" for r in spark.read.text(batch).collect())
     assert "<order_id>1</order_id>" in text and "\n " not in text
+
+
+def test_xml_batch_writes_an_empty_element_as_one_tag(spark, tmp_path):
+    documents = _documents(spark, ["1"])
+    batch = write_order_batch(documents, str(tmp_path / "outbox"), dt.datetime(2018, 5, 4))
+    text = "".join(open(os.path.join(batch, f), encoding="utf-8").read() for f in os.listdir(batch) if f.startswith("part"))
+    assert "<notes/>" in text and not re.search(r"<(\w+)></\1>", text)
+    # Besides that, the file holds the document's elements and texts as they are.
+    written = ElementTree.fromstring(text).find("web_order")
+    expected = ElementTree.fromstring(docs.document_text(documents).first().document)
+    assert [(e.tag, e.text or "") for e in written.iter()] == [(e.tag, (e.text or "").strip()) for e in expected.iter()]
