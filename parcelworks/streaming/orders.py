@@ -62,10 +62,15 @@ def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: st
 
     Work per batch follows the landed lines and the orders still open.  Of past exports
     only the ledger is read, order ids and a hash per line, for the months of the landed
-    orders.  A batch fails if the folders that earlier ones left for it are gone.
+    orders.  Documents take their headers from the months of the exported orders, as whole
+    headers are the most that a batch has to move.  A batch fails if the folders that earlier ones left for it are gone.
     """
     physical = cat.physical_product_ids(values)
-    months = headers.select("order_id", F.coalesce(F.date_format("date_added", "yyyy-MM"), F.lit("none")).alias(MONTH))
+    month = F.coalesce(F.date_format("date_added", "yyyy-MM"), F.lit("none"))
+    months = headers.select("order_id", month.alias(MONTH))
+
+    def months_of(orders: DataFrame) -> list[str]:
+        return [r[MONTH] for r in months.join(orders, on="order_id", how="left_semi").select(MONTH).distinct().collect()]
 
     def export(batch: DataFrame, batch_id: int) -> None:
         def folder(kind: str, number: int = batch_id) -> str:
@@ -75,10 +80,9 @@ def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: st
             """What earlier batches wrote.  Only the first batch may find nothing; a missing folder stops the stream."""
             return spark.read.schema(schema).parquet(path) if batch_id else spark.createDataFrame([], schema)
 
-        landed = batch.select(*_COLUMNS).distinct()
-        touched = [r[MONTH] for r in months.join(batch, on="order_id", how="left_semi").select(MONTH).distinct().collect()]
+        landed = ops.distinct_lines(batch.select(*_COLUMNS))
         ledger = (earlier(os.path.join(out_dir, LEDGER), LEDGER_SCHEMA)
-                  .filter((F.col("batch_id") < F.lit(batch_id)) & F.col(MONTH).isin(touched)).select("order_id", "lines"))
+                  .filter((F.col("batch_id") < F.lit(batch_id)) & F.col(MONTH).isin(months_of(batch))).select("order_id", "lines"))
         (landed.join(ledger, on="order_id").filter(~F.array_contains("lines", _line_hash())).select(*_COLUMNS)
          .write.mode("overwrite").parquet(folder(LATE)))
         carried = earlier(folder(OPEN, batch_id - 1), SCHEMAS["order_lines"])
@@ -94,8 +98,8 @@ def start_order_export_stream(spark: SparkSession, landing_dir: str, out_dir: st
         (lines.join(chosen, on="order_id", how="left_anti").write.mode("overwrite").parquet(folder(OPEN)))
         if chosen.isEmpty():
             return
-        documents = docs.build_documents(chosen, lines.join(chosen, on="order_id", how="left_semi"),
-                                         headers, countries, values, variants)
+        documents = docs.build_documents(chosen, lines, headers.filter(month.isin(months_of(chosen))),
+                                         countries, values, variants)
         write_order_batch(documents, os.path.join(out_dir, OUTBOX), None,
                           name=f"orders-stream-{batch_id:08d}", mode="overwrite")
 

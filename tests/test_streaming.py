@@ -141,6 +141,19 @@ def test_order_stream_reads_past_exports_of_the_landed_months_only(spark, tmp_pa
     assert [(r.order_id, r.line_no) for r in order_streams.late_lines(spark, out).collect()] == [("O1", 2)]
 
 
+def test_order_documents_take_headers_of_the_exported_months_only(spark, tmp_path, monkeypatch):
+    taken, build = [], order_streams.docs.build_documents
+
+    def noting(cohort, lines, headers, *rest):
+        taken.append(sorted(r.order_id for r in headers.select("order_id").collect()))
+        return build(cohort, lines, headers, *rest)
+
+    monkeypatch.setattr(order_streams.docs, "build_documents", noting)
+    dates = {"O1": dt.datetime(2018, 1, 31), "O2": dt.datetime(2018, 2, 1), "O3": dt.datetime(2018, 1, 1)}
+    out = _export(spark, tmp_path, 0, _lines(spark, [("O1", 1, "101", False)]), dates)
+    assert _exported(spark, out) == {"O1": 1} and taken == [["O1", "O3"]]
+
+
 def test_order_stream_stops_when_the_open_orders_are_gone(spark, tmp_path):
     out = _export(spark, tmp_path, 0, _lines(spark, [("O1", 1, "101", False)]), [])
     os.rename(os.path.join(out, order_streams.OPEN, "batch_id=0"), str(tmp_path / "aside"))
