@@ -25,9 +25,10 @@ def identify_customers_job(tables: Tables, out_dir: str) -> DataFrame:
     """Write the customer of each order as ``order_customers`` under ``out_dir``; return what each customer bought."""
     ensure_lineage_dir(tables.spark)
     customers = publish_version(sales.order_customers(tables.contact_points), out_dir, "order_customers")
-    bought = ops.distinct_lines(tables.order_lines, [*ops.TOTAL_COLUMNS, "date_added"]).groupBy("order_id").agg(
+    tasks = ops.task_count(tables.order_lines)
+    bought = ops.distinct_lines(tables.order_lines, [*ops.TOTAL_COLUMNS, "date_added"], tasks).groupBy("order_id").agg(
         F.min("date_added").alias("ordered"), *ops.order_total_columns())
-    return customers.join(bought, "order_id", "left").groupBy("customer_id").agg(
+    return ops.place_by_order(customers, tasks).join(bought, "order_id", "left").groupBy("customer_id").agg(
         F.count("*").alias("orders"),
         F.coalesce(F.sum("order_total"), F.lit(0)).cast("decimal(18,2)").alias("spent"),
         F.min("ordered").alias("first_order"), F.max("ordered").alias("last_order"))

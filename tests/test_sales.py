@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from parcelworks.operators import orders as ops
 from parcelworks.operators import sales
 from parcelworks.operators.orders import distinct_lines
 from parcelworks.plans.sales import forecast_demand, identify_customers_job
@@ -37,6 +39,15 @@ def test_customer_of_each_order_is_written(spark, tmp_path):
     assert written.select("customer_id").distinct().count() == found.count()
 
 
+def test_more_order_lines_are_totalled_for_customers_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ops, "LINES_PER_TASK", 10)
+    lines = spark.createDataFrame([order_line(f"{k:03}", 1, "1") for k in range(1000)], SCHEMAS["order_lines"])
+    contacts = spark.createDataFrame([(f"{k:03}", "email", f"{k // 2}@example.com") for k in range(1000)], SCHEMAS["contact_points"])
+    found = identify_customers_job(Tables(spark, "", order_lines=lines, contact_points=contacts), str(tmp_path / "run"))
+    assert re.search(r"hashpartitioning\(order_id#\d+, 100\)", found._jdf.queryExecution().executedPlan().toString())
+    assert found.count() == 500 and found.where("orders = 2").count() == 500
+
+
 def test_related_products_prefer_the_closer_pair(spark):
     baskets = [["bread", "milk"]] * 3 + [["bread", "jam"]] * 3 + [["milk"]] * 9 + [["jam", "tea"]] * 2 + [["bread", "shipping"]] * 4
     lines = [order_line(f"o{k}", n, p) for k, basket in enumerate(baskets) for n, p in enumerate(basket + basket[:1], 1)]
